@@ -77,8 +77,9 @@ def page_view_running_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def periodic_page_view_report(spark: SparkSession, folder: str, period_ms: int = HOUR_MS) -> DataFrame:
     """Running counts on every click and cumulative totals at hourly ticks anchored at each user's first click."""
+    until_ms = page_views(spark, folder).agg(F.max("event_ms")).first()[0]
     v = views_with_user(spark, folder).select("user_name", "event_ms", "view_id")
-    report = periodic_report(v, "user_name", "event_ms", "view_id", period_ms)
+    report = periodic_report(v, "user_name", "event_ms", "view_id", period_ms, until_ms)
     out = job_folder(spark, "periodic_page_view_report")
     write_labelled(report, "kind", out)
     return read_labelled(spark, out).select("kind", "user_name", "at_ms", "views", "view_id")
