@@ -72,6 +72,16 @@ def match_patterns(actions: DataFrame, rules: DataFrame, key: str = "user_id", a
     pairs = with_prev.filter(F.col("_prev").isNotNull()).select(
         key, order, time, F.col(f"_prev.{order}").alias(f"prev_{order}"),
         F.col(f"_prev.{action}").alias("_a1"), F.col(action).alias("_a2"))
+    return match_pairs(pairs, rules, key, order, time)
+
+
+def match_pairs(pairs: DataFrame, rules: DataFrame, key: str = "user_id", order: str = "action_id",
+                time: str = "action_ts") -> DataFrame:
+    """Keep the action pairs (``_a1`` previous, ``_a2`` current) equal to the pair of the rule in force.
+
+    The rules table is broadcast once its row count is checked against
+    ``MAX_BROADCAST_RULES``; a larger one is joined by shuffle on the pair.
+    """
     timed = rules_in_force(rules.select("rule_id", "valid_from", "action1", "action2"))
     if rules.count() <= MAX_BROADCAST_RULES:
         timed = F.broadcast(timed)

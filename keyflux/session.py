@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs and checkpoints")
         root = tempfile.mkdtemp(prefix="keyflux-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -62,3 +64,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     if current != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back, cutting its lineage."""
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

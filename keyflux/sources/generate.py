@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflux.session import materialize
+
 
 def ranked(values: DataFrame, col: str, name: str = "rank") -> DataFrame:
     """Distinct non-null ``col`` values with their 0-based rank in sorted order.
@@ -18,7 +20,9 @@ def ranked(values: DataFrame, col: str, name: str = "rank") -> DataFrame:
     Ranks are exact and dense without a single-partition window: the sorted
     values are range-partitioned, each partition counts its rows, and a
     partition's offset is the sum of the counts before it (one small row
-    per partition).
+    per partition), whose size is bounded by the partition count, so it
+    is broadcast.  The ranks are written out once so that every later
+    use, including a streaming join, sees the same numbering.
     """
     sorted_vals = values.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col)
     tagged = sorted_vals.select(col, F.spark_partition_id().alias("_p"),
@@ -27,7 +31,7 @@ def ranked(values: DataFrame, col: str, name: str = "rank") -> DataFrame:
     offsets = counts.select("_p", "_m0", (F.sum("_c").over(Window.orderBy("_p")) - F.col("_c")).alias("_off"))
     out = tagged.join(F.broadcast(offsets), "_p").select(
         col, (F.col("_off") + F.col("_m") - F.col("_m0")).alias(name))
-    return out
+    return materialize(out, "ranked_" + col)
 
 
 def _pick(seed: int, i, salt: str, k: int):
