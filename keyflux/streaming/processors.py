@@ -329,8 +329,7 @@ class PeriodicTicks(StatefulProcessor):
         self.anchor.update((int(f), int(next_k), int(total)))
         self.pending.clear()
         self.pending.put(list(pending.items()))
-        yield pd.DataFrame({self.key: [], "at_ms": [], "views": []}).astype(
-            {"at_ms": "int64", "views": "int64"})
+        return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         f, next_k, total = self.anchor.get()
@@ -346,7 +345,8 @@ class PeriodicTicks(StatefulProcessor):
         if pending:
             self.pending.put(list(pending.items()))
         self.handle.registerTimer(f + next_k * self.period)
-        yield pd.DataFrame(out, columns=[self.key, "at_ms", "views"]).astype({"at_ms": "int64", "views": "int64"})
+        if out:
+            yield pd.DataFrame(out, columns=[self.key, "at_ms", "views"]).astype({"at_ms": "int64", "views": "int64"})
 
     def close(self) -> None:
         pass
