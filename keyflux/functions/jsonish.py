@@ -42,9 +42,12 @@ def json_object(text) -> Column:
 
 
 def json_field(obj: Column, key: str) -> Column:
-    """Text of the last occurrence of ``key`` in a parsed object; null when missing or JSON null."""
-    matches = F.filter(F.map_entries(obj), lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    """Text of the last occurrence of ``key`` in a parsed object; null when missing or JSON null.
+
+    Built from array functions only (no lambdas), so it stays inside
+    whole-stage code generation.
+    """
+    return json_field_of(obj, F.lit(key))
 
 
 def json_key_count(obj: Column) -> Column:
@@ -61,8 +64,9 @@ def json_last_entries(obj: Column) -> Column:
 
 
 def json_field_of(obj: Column, key: Column) -> Column:
-    matches = F.filter(F.map_entries(obj), lambda e: e["key"] == key)
-    return F.try_element_at(matches, F.lit(-1))["value"]
+    keys = F.map_keys(obj)
+    from_end = F.array_position(F.reverse(keys), key)
+    return F.when(from_end > 0, F.try_element_at(F.map_values(obj), (F.size(keys) - from_end + 1).cast("int")))
 
 
 def int32_from_text(text: Column) -> Column:

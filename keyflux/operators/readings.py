@@ -22,14 +22,32 @@ NOT_JSON = "not_json"
 BAD_FIELD = "bad_field"
 
 
+def fence(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pass ``cols`` through a one-row generator so that later operators read them as plain columns.
+
+    The optimizer substitutes a projected expression into every later
+    reference and into filters pushed below it; for costly expressions
+    (JSON parsing, time arithmetic) that repeats the work per reference.
+    A generator's output is never substituted, so each row computes the
+    fenced columns once, in a projection with common-subexpression
+    elimination.
+    """
+    keep = [c for c in df.columns if c not in cols]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
 def with_json(df: DataFrame, col: str = "value", out: str = "_obj") -> DataFrame:
-    """Add the parsed object of ``col`` as a map column (null when the text is not one JSON object)."""
-    return df.withColumn(out, json_object(F.col(col)))
+    """Add the parsed object of ``col`` as a map column (null when the text is not one JSON object).
+
+    Each row is parsed once, however many fields, checks and filters read
+    the map afterwards (see :func:`fence`).
+    """
+    return fence(df.withColumn(out, json_object(F.col(col))), [out])
 
 
 def validate_json(df: DataFrame, col: str = "value") -> DataFrame:
     """Add ``valid``: true when ``col`` holds exactly one JSON object (loose syntax allowed)."""
-    return df.withColumn("valid", json_object(F.col(col)).isNotNull())
+    return with_json(df, col).withColumn("valid", F.col("_obj").isNotNull()).drop("_obj")
 
 
 def split_valid_json(df: DataFrame, col: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -56,7 +74,8 @@ def classify_readings(df: DataFrame, col: str = "value") -> DataFrame:
     parsed = with_json(df, col)
     obj = F.col("_obj")
     sensor_id, num, _, reading_time = _typed_fields(obj)
-    typed = parsed.select("*", sensor_id.alias("_sid"), num.alias("_num"), reading_time.alias("_rt"))
+    typed = fence(parsed.select("*", sensor_id.alias("_sid"), num.alias("_num"), reading_time.alias("_rt")),
+                  ["_sid", "_num", "_rt"])
     ok = F.col("_sid").isNotNull() & F.col("_num").isNotNull() & F.col("_rt").isNotNull()
     status = (F.when(F.col("_obj").isNull(), F.lit(NOT_JSON))
               .when(ok, F.lit(READING)).otherwise(F.lit(BAD_FIELD)))
@@ -94,17 +113,17 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 
 def filter_json_equals(df: DataFrame, field: str, value: str, col: str = "value") -> DataFrame:
     """Rows whose JSON ``field``, as text, equals ``value`` exactly; invalid lines and missing fields drop."""
-    return df.filter(json_field(json_object(F.col(col)), field) == F.lit(value))
+    return with_json(df, col).filter(json_field(F.col("_obj"), field) == F.lit(value)).drop("_obj")
 
 
 def json_key_counts(df: DataFrame, col: str = "value") -> DataFrame:
     """Add ``key_count``: distinct top-level keys of ``col``, 0 for text that is not a JSON object."""
-    return df.withColumn("key_count", json_key_count(json_object(F.col(col))))
+    return with_json(df, col).withColumn("key_count", json_key_count(F.col("_obj"))).drop("_obj")
 
 
 def json_entries(df: DataFrame, col: str = "value", sep: str = "_") -> DataFrame:
     """One row per distinct top-level key: ``entry_key`` and ``entry`` = key + sep + value text."""
-    exploded = df.select("*", F.explode(json_last_entries(json_object(F.col(col)))).alias("_e"))
+    exploded = with_json(df, col).select(*df.columns, F.explode(json_last_entries(F.col("_obj"))).alias("_e"))
     return (exploded.withColumn("entry_key", F.col("_e.key"))
             .withColumn("entry", F.concat(F.col("_e.key"), F.lit(sep), F.col("_e.value")))
             .drop("_e"))

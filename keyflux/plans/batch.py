@@ -256,8 +256,7 @@ def json_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_report_items(df: DataFrame, value: str = MATCH_ID) -> DataFrame:
     """The three report branches of every message from one parse: key_count, entry and match rows."""
-    obj = json_object(F.col("value"))
-    parsed = df.select("msg_id", "value", obj.alias("_o"))
+    parsed = rd.with_json(df.select("msg_id", "value"), "value", "_o")
     o = F.col("_o")
     key_count = F.array(F.struct(F.lit("key_count").alias("branch"), jsonish.json_key_count(o).cast("string").alias("item")))
     entries = F.coalesce(F.transform(json_last_entries(o), lambda e: F.struct(
@@ -281,7 +280,8 @@ def json_line_report(spark: SparkSession, folder: str, value: str = MATCH_ID) ->
 def normalize_reading_times(spark: SparkSession, folder: str) -> DataFrame:
     """Device time text of every valid message with a time field, and its timestamp (null when unparseable)."""
     from keyflux.functions.times import device_time_to_timestamp
-    m = messages(spark, folder).select("msg_id", json_field(json_object(F.col("value")), "time").alias("time_text"))
+    m = rd.with_json(messages(spark, folder).select("msg_id", "value")).select(
+        "msg_id", json_field(F.col("_obj"), "time").alias("time_text"))
     return m.filter(F.col("time_text").isNotNull()).select(
         "msg_id", "time_text", device_time_to_timestamp(F.col("time_text")).alias("reading_time"))
 
