@@ -17,7 +17,9 @@ consecutive arrivals, whatever the key.
    partitioned on those columns, so only the small side moves.
 
 Order columns are assumed to be arrival sequences (dense, rising
-integers), which is what bounds a piece.  Keys must be non-null.
+integers), which is what bounds a piece.  Rows with a null key or a null
+first order column belong to no sequence and are skipped; callers filter
+them first where they matter.
 """
 
 from __future__ import annotations
@@ -47,6 +49,20 @@ def order_bucket(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
+def _partitioned(df: DataFrame, keys: list[str], order: list[str], width: int) -> DataFrame:
+    """Rows with a non-null key and order, tagged with their bucket.
+
+    The input is read twice: once for the piece scans (shuffled by key and
+    bucket) and once, pruned to the key, order and measure columns, for the
+    piece totals, which combine map-side before their small shuffle.  Jobs
+    whose input is costly to compute write it out first.
+    """
+    present = F.col(order[0]).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.filter(present).withColumn(BUCKET, order_bucket(order[0], width))
+
+
 def _local_window(keys, order, exclusive):
     w = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(o) for o in order])
     if exclusive:
@@ -73,7 +89,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Mea
     for m in measures:
         if m.kind not in _PIECE_AGG:
             raise ValueError(f"unknown measure kind {m.kind!r}")
-    staged = df.withColumn(BUCKET, order_bucket(order[0], width))
+    staged = _partitioned(df, keys, order, width)
     w_local = _local_window(keys, order, exclusive)
     local = staged.select(
         "*", *[_PIECE_AGG[m.kind](m.expr).over(w_local).alias(f"_kf_l_{m.name}") for m in measures])
@@ -86,7 +102,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Mea
         *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_before).alias(f"_kf_o_{m.name}") for m in measures],
         *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_all).alias(f"{m.name}_total")
           for m in measures if m.name in totals])
-    joined = local.join(offsets, on=[*keys, BUCKET], how="left")
+    joined = local.join(offsets, on=[*keys, BUCKET], how="inner")
     out = joined.select(
         *[c for c in df.columns],
         *[_combine(m.kind, F.col(f"_kf_l_{m.name}"), F.col(f"_kf_o_{m.name}")).alias(m.name) for m in measures],
@@ -106,7 +122,7 @@ def with_position(df: DataFrame, keys: list[str], order: list[str], name: str =
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str], name: str = "prev",
                   width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``name``: a struct of ``cols`` from the key's previous row in ``order``, null for the first row."""
-    staged = df.withColumn(BUCKET, order_bucket(order[0], width))
+    staged = _partitioned(df, keys, order, width)
     row = F.struct(*[F.col(c) for c in cols])
     w_local = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(o) for o in order])
     local = staged.select("*", F.lag(row).over(w_local).alias("_kf_lag"))
@@ -114,5 +130,5 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
         F.max_by(row, F.struct(*[F.col(o) for o in order])).alias("_kf_last"))
     offsets = pieces.select(
         *keys, BUCKET, F.lag("_kf_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_kf_prev_piece"))
-    joined = local.join(offsets, on=[*keys, BUCKET], how="left")
+    joined = local.join(offsets, on=[*keys, BUCKET], how="inner")
     return joined.select(*df.columns, F.coalesce("_kf_lag", "_kf_prev_piece").alias(name))

@@ -32,7 +32,7 @@ from keyflux.operators.sketches import approx_distinct_per_window
 from keyflux.operators.windows import (count_window_min_by, sliding_count_window_min_by, tumbling_count,
                                        tumbling_min_by)
 from keyflux.operators.words import running_word_count, tokenize, word_count
-from keyflux.session import job_folder
+from keyflux.session import job_folder, materialize
 from keyflux.sinks.files import read_labelled, write_full_chunks, write_labelled, write_table
 from keyflux.sinks.hashstore import LocalHashStore, read_local_hash, write_hash
 from keyflux.sinks.topic import publish
@@ -63,6 +63,11 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return rd.valid_readings(messages(spark, folder))
 
 
+def parsed_once(df: DataFrame, job: str) -> DataFrame:
+    """Write parsed rows once for a job whose branches all read them; parsing is the costly step."""
+    return materialize(df, job + "_parsed")
+
+
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 
@@ -225,7 +230,8 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_clean_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every message classified; readings go to a clean table, the rest with raw value to quarantine."""
-    classified = rd.classify_readings(messages(spark, folder).select("msg_id", "value"))
+    classified = parsed_once(rd.classify_readings(messages(spark, folder).select("msg_id", "value")),
+                             "readings_clean_with_quarantine")
     out = job_folder(spark, "readings_clean_with_quarantine")
     write_table(classified.filter(F.col("status") == rd.READING).select("msg_id", "sensor_id", "reading_time", "num"),
                 f"{out}/clean")
@@ -293,7 +299,8 @@ def render_reading_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_relay_to_topic(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Parse, render and publish valid readings to the output topic; invalid messages are set aside."""
-    classified = rd.classify_readings(messages(spark, folder).select("msg_id", "value"))
+    classified = parsed_once(rd.classify_readings(messages(spark, folder).select("msg_id", "value")),
+                             "readings_relay_to_topic")
     out = job_folder(spark, "readings_relay_to_topic")
     write_table(classified.filter(F.col("status") != rd.READING).select("msg_id", "status", "value"),
                 f"{out}/rejected")
@@ -332,7 +339,7 @@ def label_projection(spark: SparkSession, folder: str, threshold: int = THRESHOL
 
 def union_all_branches(spark: SparkSession, folder: str, threshold: int = THRESHOLD) -> DataFrame:
     """High, low and all valid readings in one union that keeps duplicates."""
-    r = readings(spark, folder).select("msg_id", "sensor_id", "reading_time", "num")
+    r = parsed_once(readings(spark, folder).select("msg_id", "sensor_id", "reading_time", "num"), "union_all_branches")
     return union_all(r.filter(F.col("num") >= threshold).withColumn("branch", F.lit("high")),
                      r.filter(F.col("num") < threshold).withColumn("branch", F.lit("low")),
                      r.withColumn("branch", F.lit("all")))
@@ -348,7 +355,7 @@ def readings_split_merge(spark: SparkSession, folder: str, threshold: int = THRE
 
 def readings_repartition(spark: SparkSession, folder: str, partitions: int = 16) -> DataFrame:
     """Valid readings spread evenly, grouped by sensor and gathered, each tagged with its partition."""
-    r = readings(spark, folder).select("msg_id", "sensor_id")
+    r = parsed_once(readings(spark, folder).select("msg_id", "sensor_id"), "readings_repartition")
     return union_all(
         tag_partition(spread(r, partitions)).withColumn("branch", F.lit("spread")),
         tag_partition(partition_by_key(r, "sensor_id", partitions)).withColumn("branch", F.lit("by_key")),
@@ -358,7 +365,8 @@ def readings_repartition(spark: SparkSession, folder: str, partitions: int = 16)
 
 def running_max_row_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """For every reading, the whole reading with the largest num its sensor has had so far."""
-    r = readings(spark, folder).select("sensor_id", "msg_id", "reading_time", "num")
+    r = parsed_once(readings(spark, folder).select("sensor_id", "msg_id", "reading_time", "num"),
+                    "running_max_row_by_sensor")
     out = running_max_by(r, "sensor_id", "num", "msg_id", READING_FIELDS)
     return out.select("sensor_id", "n", "msg_id", "best_msg_id", F.col("best_reading_time").alias("best_time"),
                       "best_num")
@@ -366,7 +374,8 @@ def running_max_row_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_max_latest_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """For every reading, its own id and time with the largest num its sensor has had so far."""
-    r = readings(spark, folder).select("sensor_id", "msg_id", "reading_time", "num")
+    r = parsed_once(readings(spark, folder).select("sensor_id", "msg_id", "reading_time", "num"),
+                    "running_max_latest_by_sensor")
     out = running_max_latest(r, "sensor_id", "num", "msg_id", "max_num")
     return out.select("sensor_id", "n", "msg_id", "reading_time", "max_num")
 
@@ -385,21 +394,21 @@ def offset_tumbling_min_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_window_min_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the smallest reading of each complete block of five."""
-    r = readings(spark, folder)
+    r = parsed_once(readings(spark, folder), "count_window_min_reading")
     return count_window_min_by(r, "sensor_id", "num", "msg_id", READING_FIELDS, 5).select(
         "sensor_id", "block_no", *READING_FIELDS)
 
 
 def sliding_count_window_min_reading(spark: SparkSession, folder: str) -> DataFrame:
     """At every second reading of a sensor, the smallest of its last ten."""
-    r = readings(spark, folder)
+    r = parsed_once(readings(spark, folder), "sliding_count_window_min_reading")
     return sliding_count_window_min_by(r, "sensor_id", "num", "msg_id", READING_FIELDS, 10, 2).select(
         "sensor_id", "n", *READING_FIELDS)
 
 
 def reading_window_minimums(spark: SparkSession, folder: str) -> DataFrame:
     """Four window branches over valid readings, each written to its own labelled output."""
-    r = readings(spark, folder)
+    r = parsed_once(readings(spark, folder), "reading_window_minimums")
     t15 = tumbling_min_by(r, "sensor_id", "num", "msg_id", "broker_ts", READING_FIELDS, "15 seconds")
     t15o = tumbling_min_by(r, "sensor_id", "num", "msg_id", "broker_ts", READING_FIELDS, "15 seconds", "5 seconds")
     c5 = count_window_min_by(r, "sensor_id", "num", "msg_id", READING_FIELDS, 5)
