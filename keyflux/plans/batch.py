@@ -219,7 +219,7 @@ def validate_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     flagged = rd.validate_json(messages(spark, folder).select("msg_id", "value"))
     out = job_folder(spark, "validate_json_lines")
     write_labelled(flagged, "valid", out)
-    return read_labelled(spark, out).select("msg_id", "value", "valid")
+    return read_labelled(spark, out).select("msg_id", "value", F.col("valid").cast("boolean"))
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:

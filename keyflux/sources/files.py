@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 LINE_BREAK = r"\r\n|\r|\n"
 
 
-def _root_uri(spark: SparkSession, folder: str) -> str:
+def _root_path(spark: SparkSession, folder: str) -> str:
+    """The path part of ``folder`` as the file system qualifies it, ending in a slash."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
 
 
 def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
@@ -25,10 +26,12 @@ def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFr
     """
     reader = spark.readStream if stream else spark.read
     raw = (reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-           .load(folder).select(F.col("value").alias("_text"), F.col("_metadata.file_path").alias("_path")))
-    root = _root_uri(spark, folder)
-    rel = F.when(F.col("_path").startswith(root), F.expr(f"substring(_path, {len(root) + 1})")).otherwise(F.col("_path"))
+           .load(folder).select(F.col("value").alias("_text"), F.col("_metadata.file_path").alias("_path"),
+                                F.lit(_root_path(spark, folder)).alias("_root")))
+    path = F.url_decode(F.col("_path"))
+    at = F.instr(path, F.col("_root"))
+    rel = F.when(at > 0, path.substr(at + F.length(F.col("_root")), F.lit(1 << 30)))
     body = F.regexp_replace(F.col("_text"), r"(\r\n|\r|\n)\z", "")
     lines = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK, -1))
-    return raw.select(F.url_decode(rel).alias("file_name"), F.posexplode(lines).alias("_i", "value")).select(
+    return raw.select(F.coalesce(rel, path).alias("file_name"), F.posexplode(lines).alias("_i", "value")).select(
         "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
