@@ -167,3 +167,61 @@ BY_JOB = {
     "periodic_page_view_report": PERIODIC_PAGE_VIEW_REPORT,
     "read_text_lines": READ_TEXT_LINES,
 }
+
+
+# The statements below read a view `readings` (msg_id, broker_ts, sensor_id, reading_time, num) of the valid
+# readings, since parsing loose JSON is not something plain SQL states.
+
+_POSITIONS = """
+WITH p AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY msg_id) AS n FROM readings)
+"""
+
+# Smallest reading per sensor and 15-second window of arrival time; the smaller msg_id wins ties.
+TUMBLING_MIN_READING = """
+SELECT sensor_id, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 15000) * 1000) AS window_end,
+       arg_min(msg_id, num::HUGEINT * 10000000000000 + msg_id) AS msg_id,
+       arg_min(reading_time, num::HUGEINT * 10000000000000 + msg_id) AS reading_time, min(num) AS num
+FROM (SELECT *, epoch_ms(broker_ts) - epoch_ms(broker_ts) % 15000 AS s FROM readings) GROUP BY sensor_id, s
+"""
+
+# The same with windows starting 5 seconds past each 15-second mark.
+OFFSET_TUMBLING_MIN_READING = TUMBLING_MIN_READING.replace(
+    "epoch_ms(broker_ts) - epoch_ms(broker_ts) % 15000", "epoch_ms(broker_ts) - (epoch_ms(broker_ts) - 5000) % 15000")
+
+# Smallest reading of each complete block of five positions.
+COUNT_WINDOW_MIN_READING = _POSITIONS + """
+SELECT sensor_id, (n - 1) // 5 AS block_no, arg_min(msg_id, num::HUGEINT * 10000000000 + n) AS msg_id,
+       arg_min(reading_time, num::HUGEINT * 10000000000 + n) AS reading_time, min(num) AS num
+FROM p GROUP BY sensor_id, (n - 1) // 5 HAVING count(*) = 5
+"""
+
+# At every even position, the smallest of the last ten readings.
+SLIDING_COUNT_WINDOW_MIN_READING = _POSITIONS + """
+SELECT a.sensor_id, a.n, arg_min(b.msg_id, b.num::HUGEINT * 10000000000 + b.n) AS msg_id,
+       arg_min(b.reading_time, b.num::HUGEINT * 10000000000 + b.n) AS reading_time, min(b.num) AS num
+FROM p a JOIN p b ON a.sensor_id = b.sensor_id AND b.n BETWEEN a.n - 9 AND a.n
+WHERE a.n % 2 = 0 GROUP BY a.sensor_id, a.n
+"""
+
+# Running maximum of num per sensor beside each reading's own id and time.
+RUNNING_MAX_LATEST_BY_SENSOR = _POSITIONS + """
+SELECT sensor_id, n, msg_id, reading_time, max(num) OVER (PARTITION BY sensor_id ORDER BY n) AS max_num FROM p
+"""
+
+# Running best reading per sensor; the earliest position wins ties.
+RUNNING_MAX_ROW_BY_SENSOR = _POSITIONS + """
+SELECT a.sensor_id, a.n, a.msg_id,
+       arg_max(b.msg_id, b.num::HUGEINT * 10000000000 - b.n) AS best_msg_id,
+       arg_max(b.reading_time, b.num::HUGEINT * 10000000000 - b.n) AS best_time, max(b.num) AS best_num
+FROM p a JOIN p b ON a.sensor_id = b.sensor_id AND b.n <= a.n GROUP BY a.sensor_id, a.n, a.msg_id
+"""
+
+OVER_READINGS = {
+    "tumbling_min_reading": TUMBLING_MIN_READING,
+    "offset_tumbling_min_reading": OFFSET_TUMBLING_MIN_READING,
+    "count_window_min_reading": COUNT_WINDOW_MIN_READING,
+    "sliding_count_window_min_reading": SLIDING_COUNT_WINDOW_MIN_READING,
+    "running_max_latest_by_sensor": RUNNING_MAX_LATEST_BY_SENSOR,
+    "running_max_row_by_sensor": RUNNING_MAX_ROW_BY_SENSOR,
+}
