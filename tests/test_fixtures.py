@@ -15,7 +15,7 @@ from keyflux.operators.running import latest_by_key
 from keyflux.operators.windows import sliding_count_window_min_by, tumbling_min_by
 from keyflux.operators.words import running_word_count, word_count
 
-HELLO = ["hello world", "hello flink", "hello spark", "hello java"]
+HELLO = ["hello world", "hello lake", "hello spark", "hello java"]
 
 TOPIC = [
     (1, 0, "2022-04-20 11:57:41.0928", 88), (2, 1, "2022-04-21 11:57:42.0919", 46),
@@ -40,7 +40,7 @@ def test_token_edge_cases(spark):
 def test_word_counts(spark):
     lines = spark.createDataFrame([(i + 1, s) for i, s in enumerate(HELLO)], "line_id bigint, value string")
     counts = {r.word: r["count"] for r in word_count(lines).collect()}
-    assert counts == {"hello": 4, "world": 1, "flink": 1, "spark": 1, "java": 1}
+    assert counts == {"hello": 4, "world": 1, "lake": 1, "spark": 1, "java": 1}
     running = running_word_count(lines, "line_id", width=1).filter("word = 'hello'").orderBy("line_id")
     assert [r["count"] for r in running.collect()] == [1, 2, 3, 4]
 
