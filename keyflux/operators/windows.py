@@ -70,7 +70,13 @@ def sliding_count_window_min_by(df: DataFrame, key: str, value: str, order: str,
     return out.select(key, "n", *[F.col(f"_b.{f}").alias(f) for f in fields])
 
 
-def tumbling_count(df: DataFrame, key: str, time: str, size: str = "10 seconds", name: str = "count") -> DataFrame:
-    """Rows per key and tumbling window of ``time``: ``window_start``, ``window_end`` and ``name``."""
-    out = df.groupBy(key, F.window(time, size).alias("w")).agg(F.count(F.lit(1)).alias(name))
+def tumbling_count(df: DataFrame, key: str, time: str, size: str = "10 seconds", name: str = "count",
+                   slide: str | None = None) -> DataFrame:
+    """Rows per key and window of ``time``: ``window_start``, ``window_end`` and ``name``.
+
+    Windows tumble unless ``slide`` is given; a sliding window counts each
+    row in ``size / slide`` windows.
+    """
+    win = F.window(time, size, slide) if slide else F.window(time, size)
+    out = df.groupBy(key, win.alias("w")).agg(F.count(F.lit(1)).alias(name))
     return out.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name)

@@ -106,6 +106,12 @@ def url_views_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sliding_url_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per url in 10-second windows of event time that slide every 5 seconds."""
+    v = with_event_time(page_views(spark, folder).filter(F.col("url").isNotNull()), "event_ms")
+    return tumbling_count(v, "url", "event_time", "10 seconds", "views", slide="5 seconds")
+
+
 def url_views_with_late_refires(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts per url as a per-row timer job emits them, with the partial counts late rows re-fire."""
     v = page_views(spark, folder).select("view_id", "url", "event_ms")

@@ -30,6 +30,15 @@ SELECT url, make_timestamp((event_ms // 10000 * 10000) * 1000) AS window_start,
 FROM page_views WHERE url IS NOT NULL GROUP BY ALL
 """
 
+# Views per url in 10-second windows sliding every 5 seconds: each view counts in two windows.
+SLIDING_URL_VIEWS = """
+SELECT url, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 1000) AS window_end,
+       count(*) AS views
+FROM (SELECT url, unnest([event_ms // 5000 * 5000, event_ms // 5000 * 5000 - 5000]) AS s
+      FROM page_views WHERE url IS NOT NULL)
+GROUP BY ALL
+"""
+
 # Window counts with late re-firings: rows arriving after the greatest earlier event time passed the window end.
 URL_VIEWS_WITH_LATE_REFIRES = """
 WITH m AS (
@@ -153,6 +162,7 @@ BY_JOB = {
     "click_time_average_every_five": CLICK_TIME_AVERAGE_EVERY_FIVE,
     "url_views_per_window": URL_VIEWS_PER_WINDOW,
     "url_views_with_late_refires": URL_VIEWS_WITH_LATE_REFIRES,
+    "sliding_url_views": SLIDING_URL_VIEWS,
     "two_stream_history_join": TWO_STREAM_HISTORY_JOIN,
     "two_stream_join_time_bounded": TWO_STREAM_JOIN_TIME_BOUNDED,
     "action_pattern_alerts": ACTION_PATTERN_ALERTS,

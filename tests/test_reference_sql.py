@@ -12,6 +12,7 @@ JOBS = {
     "click_time_average_every_five": batch.click_time_average_every_five,
     "url_views_per_window": batch.url_views_per_window,
     "url_views_with_late_refires": batch.url_views_with_late_refires,
+    "sliding_url_views": batch.sliding_url_views,
     "two_stream_history_join": batch.two_stream_history_join,
     "two_stream_join_time_bounded": batch.two_stream_join_time_bounded,
     "action_pattern_alerts": batch.action_pattern_alerts,
