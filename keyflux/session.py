@@ -71,3 +71,17 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = job_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Stateful processors, ``mapInPandas`` functions and sink clients are
+    defined here.  Registering the package with cloudpickle makes Spark send
+    their code with each task (and to the driver-side runner that prepares
+    stateful processors), so executors need only pyspark, pandas and numpy.
+    """
+    import keyflux
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(keyflux)

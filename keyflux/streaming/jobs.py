@@ -23,7 +23,7 @@ from keyflux.operators.joins import history_join, match_pairs
 from keyflux.operators.running import latest_by_key
 from keyflux.operators.windows import tumbling_count
 from keyflux.operators.words import tokenize, word_count
-from keyflux.session import use_rocksdb_state
+from keyflux.session import ship_package, use_rocksdb_state
 from keyflux.sinks.hashstore import write_hash
 from keyflux.sinks.topic import publish
 from keyflux.streaming import processors as p
@@ -50,6 +50,7 @@ def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
 
 def _stateful(df: DataFrame, key: str, processor, schema: str, time_mode: str = "None") -> DataFrame:
     use_rocksdb_state(df.sparkSession)
+    ship_package(df.sparkSession)
     return df.groupBy(key).transformWithStateInPandas(processor, schema, "Append", time_mode)
 
 
