@@ -9,6 +9,39 @@ from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, with_previous
 
 # Largest rules table that is broadcast to every task.
 MAX_BROADCAST_RULES = 100_000
+# A key with at least this many rows on the large side of a join is split over several tasks.
+HOT_KEY_ROWS = 1 << 20
+# Most tasks one hot key is split over.
+MAX_SALTS = 1024
+# Largest table of hot keys that is broadcast (there are at most rows / HOT_KEY_ROWS of them).
+MAX_BROADCAST_HOT_KEYS = 1_000_000
+
+
+def skew_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
+              max_salts: int = MAX_SALTS) -> DataFrame:
+    """Inner equi-join on ``key`` that splits each hot key of ``big`` over several tasks.
+
+    Keys with at least ``hot_rows`` rows in ``big`` get ``ceil(rows /
+    hot_rows)`` salts (at most ``max_salts``): their ``big`` rows take one
+    salt each by a hash of the row and their ``small`` rows are copied once
+    per salt, so every pair still meets exactly once.  Other keys join as
+    usual.  The hot-key table is counted before it is broadcast.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") >= hot_rows).select(
+        key, F.least(F.ceil(F.col("_n") / hot_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return big.join(small, key, "inner")
+    if n_hot <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    b = big.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
+    s = small.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+                           .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
+    return b.drop("_salts").join(s.drop("_salts"), [key, "_salt"], "inner").drop("_salt")
 
 
 def _sides(left: DataFrame, right: DataFrame, key: str, cols: list[str]):
@@ -17,15 +50,16 @@ def _sides(left: DataFrame, right: DataFrame, key: str, cols: list[str]):
     return l, r
 
 
-def history_join(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
+def history_join(left: DataFrame, right: DataFrame, key: str, cols: list[str],
+                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every left row paired with every right row of an equal, non-null key, over the whole history.
 
     Output: ``join_key`` and ``left_<c>``, ``right_<c>`` for each of
-    ``cols``.  A hot key's pairs grow with the product of both sides; AQE
-    splits the skewed partition of the larger side at run time.
+    ``cols``.  A hot key's pairs grow with the product of both sides, so
+    its left rows are split over several tasks (:func:`skew_join`).
     """
     l, r = _sides(left, right, key, cols)
-    return l.join(r, "join_key", "inner")
+    return skew_join(l.filter(F.col("join_key").isNotNull()), r, "join_key", hot_rows)
 
 
 def time_bounded_join(left: DataFrame, right: DataFrame, key: str, time_ms: str, cols: list[str],

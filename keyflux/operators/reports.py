@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflux.operators.joins import HOT_KEY_ROWS, skew_join
 from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, with_position
 
 
 def periodic_counts(df: DataFrame, key: str, time_ms: str, order: str, period_ms: int,
-                    until_ms: int | None = None) -> DataFrame:
+                    until_ms: int | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per key, ticks at ``f + k*period_ms`` (k = 1, 2, ... while not after ``until_ms``).
 
     ``f`` is the time of the key's first row in ``order``.  Ticks go on
@@ -18,8 +19,10 @@ def periodic_counts(df: DataFrame, key: str, time_ms: str, order: str, period_ms
     ``until_ms`` defaults to the greatest time in ``df``.  Output: ``key``,
     ``at_ms``, ``views``.
 
-    Rows are first counted per key and tick (partial aggregation), so the
-    running sum runs over at most ``span / period_ms`` rows per key.
+    Rows meet their key's first time through a join that splits hot keys
+    over several tasks, are counted per key and tick (partial
+    aggregation), and the running sum runs over at most ``span /
+    period_ms`` rows per key.
     """
     if until_ms is None:
         until_ms = df.agg(F.max(time_ms)).first()[0]
@@ -29,7 +32,7 @@ def periodic_counts(df: DataFrame, key: str, time_ms: str, order: str, period_ms
     last_k = F.floor((F.lit(until_ms) - F.col("_f")) / period_ms).cast("bigint")
     first_k = F.greatest(F.lit(1).cast("bigint"),
                          F.ceil((F.col(time_ms) - F.col("_f")) / period_ms).cast("bigint"))
-    per_tick = (df.select(key, time_ms).join(firsts, key)
+    per_tick = (skew_join(df.select(key, time_ms), firsts, key, hot_rows)
                 .select(key, first_k.alias("_k"), last_k.alias("_last"))
                 .filter(F.col("_k") <= F.col("_last"))
                 .groupBy(key, "_k").agg(F.count(F.lit(1)).alias("_c")))

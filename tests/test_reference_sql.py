@@ -33,3 +33,15 @@ JOBS = {
 def test_job_matches_reference_sql(spark, name, sf):
     folder = data_dir(sf)
     assert_same(JOBS[name](spark, folder), duck(folder, BY_JOB[name]))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_history_join_with_split_hot_keys(spark, sf):
+    from keyflux.operators.joins import history_join
+    from keyflux.plans.reference_sql import TWO_STREAM_HISTORY_JOIN
+    folder = data_dir(sf)
+    out = history_join(spark.read.parquet(f"{folder}/left_events.parquet"),
+                       spark.read.parquet(f"{folder}/right_events.parquet"), "join_key", ["row_id", "event_ms"],
+                       hot_rows=5)
+    assert_same(out.select("join_key", "left_row_id", "left_event_ms", "right_row_id", "right_event_ms"),
+                duck(folder, TWO_STREAM_HISTORY_JOIN))

@@ -126,3 +126,22 @@ def test_window_firings_refire_late_rows(spark):
     out = window_firings(spark.createDataFrame(pdf), "url", "seq", "ms", 10_000, width=2).toPandas()
     got = sorted(zip(out["window_start"].astype("int64") // 10**6, out["firing"], out["count"]))
     assert got == [(0, 0, 2), (0, 1, 2), (10000, 0, 1), (20000, 0, 1)]
+
+
+@pytest.mark.parametrize("hot_rows", [3, 1 << 20])
+def test_salted_join_equals_plain_join(spark, rows, hot_rows):
+    from keyflux.operators.joins import skew_join
+    big = spark.createDataFrame(rows)
+    small = spark.createDataFrame(pd.DataFrame({"k": ["hot", "hot", "a", "zz"], "w": [1, 2, 3, 4]}))
+    got = sorted(tuple(r) for r in skew_join(big, small, "k", hot_rows).select("k", "o", "v", "w").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").select("k", "o", "v", "w").collect())
+    assert got == want
+
+
+def test_periodic_counts_with_split_hot_keys(spark, rows):
+    from keyflux.operators.reports import periodic_counts
+    df = spark.createDataFrame(rows)
+    a = periodic_counts(df, "k", "t", "o", 5000, hot_rows=2).toPandas()
+    b = periodic_counts(df, "k", "t", "o", 5000).toPandas()
+    key = ["k", "at_ms"]
+    assert a.sort_values(key, ignore_index=True).equals(b.sort_values(key, ignore_index=True))
