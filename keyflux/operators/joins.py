@@ -25,8 +25,11 @@ def skew_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int = HOT_KE
     hot_rows)`` salts (at most ``max_salts``): their ``big`` rows take one
     salt each by a hash of the row and their ``small`` rows are copied once
     per salt, so every pair still meets exactly once.  Other keys join as
-    usual.  The hot-key table is counted before it is broadcast.
+    usual.  The hot-key table is counted before it is broadcast.  Streams
+    join as usual: their state is kept per key by the stream-stream join.
     """
+    if big.isStreaming or small.isStreaming:
+        return big.join(small, key, "inner")
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") >= hot_rows).select(
         key, F.least(F.ceil(F.col("_n") / hot_rows), F.lit(max_salts)).cast("int").alias("_salts"))
