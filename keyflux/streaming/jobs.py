@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import with_event_time
@@ -48,10 +49,11 @@ def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
     return writer.start()
 
 
-def _stateful(df: DataFrame, key: str, processor, schema: str, time_mode: str = "None") -> DataFrame:
+def _stateful(df: DataFrame, key: str, processor, schema: str, event_time: bool = False) -> DataFrame:
     use_rocksdb_state(df.sparkSession)
     ship_package(df.sparkSession)
-    return df.groupBy(key).transformWithStateInPandas(processor, schema, "Append", time_mode)
+    timeout = GroupStateTimeout.EventTimeTimeout if event_time else GroupStateTimeout.NoTimeout
+    return df.groupBy(key).applyInPandasWithState(processor, schema, processor.state_schema, "append", timeout)
 
 
 def _valid_readings(messages: DataFrame) -> DataFrame:
@@ -204,7 +206,7 @@ def chunk_writer(views: DataFrame, out: str, checkpoint: str, threshold: int = 1
     v = views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "url", "event_ms")
     res = _stateful(v, "user_name",
                     p.ChunkBuffer("view_id", "user_name", ["view_id", "url", "event_ms"],
-                                  "view_id long, url string, event_ms long", threshold),
+                                  ["long", "string", "long"], threshold),
                     "user_name string, pos long, chunk_no long, view_id long, url string, event_ms long")
     return _start(res, out, checkpoint, trigger)
 
@@ -225,7 +227,7 @@ def periodic_ticks(views: DataFrame, out: str, checkpoint: str, period_ms: int =
     v = with_event_time(views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "event_ms"),
                         "event_ms", delay=delay)
     res = _stateful(v, "user_name", p.PeriodicTicks("view_id", "event_ms", "user_name", period_ms),
-                    "user_name string, at_ms long, views long", time_mode="EventTime")
+                    "user_name string, at_ms long, views long", event_time=True)
     return _start(res, out, checkpoint, trigger)
 
 

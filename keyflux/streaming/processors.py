@@ -1,13 +1,14 @@
-"""Stateful processors for the running per-key operators on streams.
+"""Stateful per-key functions for the running operators on streams.
 
 Streams reject analytic windows, so the per-row running operators keep a
-small state per key in Spark's state store (RocksDB) through
-``transformWithStateInPandas``.  Within a micro-batch a key's rows arrive
-in chunks in no particular order; each processor concatenates and sorts
-them by the order columns, so results equal the batch operators when
-micro-batches follow arrival order.  State per key is constant, except
-for the sliding window (at most ``size`` rows) and the chunk buffer (at
-most ``threshold - 1`` rows).
+small state per key in Spark's state store through
+``applyInPandasWithState``: each processor is called once per key and
+micro-batch with that key's rows (in chunks, in no particular order) and
+its saved state, which travels with the Arrow batches.  Each processor
+concatenates and sorts the rows by the order columns, so results equal
+the batch operators when micro-batches follow arrival order.  State per
+key is constant, except for the sliding window (at most ``size`` rows) and
+the chunk buffer (at most ``threshold - 1`` rows).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState
 
 
 def _sorted(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -28,79 +29,70 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return pd.to_datetime(ts, utc=True).astype("int64").to_numpy() // 1000
 
 
-def _ts(micros) -> pd.Series:
-    return pd.to_datetime(pd.Series(micros, dtype="int64"), unit="us")
+def _ts(micros) -> np.ndarray:
+    return pd.to_datetime(pd.Series(micros, dtype="int64"), unit="us").to_numpy()
 
 
-class RunningCount(StatefulProcessor):
+def _saved(state: GroupState, default: tuple) -> tuple:
+    return tuple(state.get) if state.exists else default
+
+
+class RunningCount:
     """Adds ``name``: the key's 1-based position; state is one counter per key."""
 
+    state_schema = "n long"
+
     def __init__(self, order: list[str], out_cols: list[str], name: str = "n"):
         self.order, self.out_cols, self.name = order, out_cols, name
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, self.order)
-        n0 = self.count.get()[0] if self.count.exists() else 0
+        (n0,) = _saved(state, (0,))
         pdf[self.name] = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
-        self.count.update((int(n0 + len(pdf)),))
+        state.update((int(n0 + len(pdf)),))
         yield pdf[self.out_cols]
 
-    def close(self) -> None:
-        pass
 
-
-class RunningMaxLatest(StatefulProcessor):
+class RunningMaxLatest:
     """Adds ``n`` and ``max_name``: the greatest ``value`` so far; state is the position and the maximum."""
 
+    state_schema = "n long, mx long"
+
     def __init__(self, order: list[str], value: str, out_cols: list[str], max_name: str = "max_value"):
         self.order, self.value, self.out_cols, self.max_name = order, value, out_cols, max_name
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("max", "n long, mx long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, self.order)
-        n0, mx0 = self.state.get() if self.state.exists() else (0, None)
+        n0, mx0 = _saved(state, (0, None))
         cm = np.maximum.accumulate(pdf[self.value].to_numpy(dtype="int64"))
         if mx0 is not None:
             cm = np.maximum(cm, mx0)
         pdf["n"] = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
         pdf[self.max_name] = cm.astype("int32")
-        self.state.update((int(n0 + len(pdf)), int(cm[-1])))
+        state.update((int(n0 + len(pdf)), int(cm[-1])))
         yield pdf[self.out_cols]
 
-    def close(self) -> None:
-        pass
-
 
-class RunningBestRow(StatefulProcessor):
+class RunningBestRow:
     """Adds ``n`` and the row with the greatest ``value`` so far (earliest wins ties) as ``best_*`` columns.
 
     State is the position and the best row: its value, id and time.
     """
 
+    state_schema = "n long, v long, id long, t long"
+
     def __init__(self, order: str, value: str, row_id: str, time: str, out_cols: list[str]):
         self.order, self.value, self.row_id, self.time, self.out_cols = order, value, row_id, time, out_cols
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("best", "n long, v long, id long, t long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, [self.order])
         k = len(pdf)
         vals = pdf[self.value].to_numpy(dtype="int64")
         ids = pdf[self.row_id].to_numpy(dtype="int64")
         times = _micros(pdf[self.time])
-        if self.state.exists():
-            n0, v0, id0, t0 = self.state.get()
-        else:
-            n0, v0, id0, t0 = 0, None, None, None
+        n0, v0, id0, t0 = _saved(state, (0, None, None, None))
         floor = np.iinfo("int64").min if v0 is None else v0
-        before = np.concatenate([[floor], np.maximum.accumulate(vals)[:-1]])
-        before = np.maximum(before, floor)
+        before = np.maximum(np.concatenate([[floor], np.maximum.accumulate(vals)[:-1]]), floor)
         is_new = vals > before
         if v0 is None:
             is_new[0] = True
@@ -110,61 +102,52 @@ class RunningBestRow(StatefulProcessor):
         pdf["n"] = np.arange(n0 + 1, n0 + 1 + k, dtype="int64")
         pdf["best_" + self.row_id] = np.where(from_state, id0 if id0 is not None else 0, ids[safe])
         pdf["best_" + self.value] = np.where(from_state, v0 if v0 is not None else 0, vals[safe]).astype("int32")
-        pdf["best_time"] = _ts(np.where(from_state, t0 if t0 is not None else 0, times[safe])).to_numpy()
+        pdf["best_time"] = _ts(np.where(from_state, t0 if t0 is not None else 0, times[safe]))
         last = idx[-1]
         if last >= 0:
-            self.state.update((int(n0 + k), int(vals[last]), int(ids[last]), int(times[last])))
+            state.update((int(n0 + k), int(vals[last]), int(ids[last]), int(times[last])))
         else:
-            self.state.update((int(n0 + k), int(v0), int(id0), int(t0)))
+            state.update((int(n0 + k), int(v0), int(id0), int(t0)))
         yield pdf[self.out_cols]
 
-    def close(self) -> None:
-        pass
-
 
-class CumulativeAverage(StatefulProcessor):
+class CumulativeAverage:
     """At every ``every``-th row: ``n`` and the floor of the mean of ``value`` over all rows so far.
 
     State is the count and the exact sum (kept as text, so it never overflows).
     """
 
+    state_schema = "n long, s string"
+
     def __init__(self, order: list[str], value: str, out_cols: list[str], every: int = 5, name: str = "avg"):
         self.order, self.value, self.out_cols, self.every, self.name = order, value, out_cols, every, name
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("sum", "n long, s string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, self.order)
-        n0, s0 = self.state.get() if self.state.exists() else (0, "0")
+        n0, s0 = _saved(state, (0, "0"))
         sums = np.cumsum(np.concatenate([[int(s0)], pdf[self.value].astype(object).to_numpy()]))[1:]
         n = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
         pdf["n"] = n
         pdf[self.name] = [int(s) // int(c) for s, c in zip(sums, n)]
-        self.state.update((int(n[-1]), str(sums[-1])))
+        state.update((int(n[-1]), str(sums[-1])))
         out = pdf[pdf["n"] % self.every == 0]
-        out = out.assign(**{self.name: out[self.name].astype("int64")})
-        yield out[self.out_cols]
+        yield out.assign(**{self.name: out[self.name].astype("int64")})[self.out_cols]
 
-    def close(self) -> None:
-        pass
 
-
-class CountWindowMin(StatefulProcessor):
+class CountWindowMin:
     """Emits the smallest row of each complete block of ``size`` positions when the block fills.
 
     State is the position and the best row of the open block.
     """
 
+    state_schema = "n long, has boolean, v long, pos long, id long, t long"
+
     def __init__(self, order: str, value: str, row_id: str, time: str, key: str, size: int = 5):
         self.order, self.value, self.row_id, self.time, self.key, self.size = order, value, row_id, time, key, size
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("open", "n long, has boolean, v long, pos long, id long, t long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, [self.order])
-        n0, has, v0, p0, id0, t0 = self.state.get() if self.state.exists() else (0, False, 0, 0, 0, 0)
+        n0, has, v0, p0, id0, t0 = _saved(state, (0, False, 0, 0, 0, 0))
         cand = pd.DataFrame({"v": pdf[self.value].astype("int64"), "pos": np.arange(n0 + 1, n0 + 1 + len(pdf)),
                              "id": pdf[self.row_id].astype("int64"), "t": _micros(pdf[self.time])})
         if has:
@@ -177,40 +160,34 @@ class CountWindowMin(StatefulProcessor):
         done, rest = best[best["block"] < full], best[best["block"] >= full]
         if len(rest):
             r = rest.iloc[0]
-            self.state.update((int(n), True, int(r["v"]), int(r["pos"]), int(r["id"]), int(r["t"])))
+            state.update((int(n), True, int(r["v"]), int(r["pos"]), int(r["id"]), int(r["t"])))
         else:
-            self.state.update((int(n), False, 0, 0, 0, 0))
-        yield pd.DataFrame({self.key: pdf[self.key].iloc[:1].repeat(len(done)).to_numpy(),
+            state.update((int(n), False, 0, 0, 0, 0))
+        yield pd.DataFrame({self.key: np.repeat(key[0], len(done)),
                             "block_no": done["block"].astype("int64").to_numpy(),
-                            self.row_id: done["id"].to_numpy(), self.time: _ts(done["t"].to_numpy()).to_numpy(),
+                            self.row_id: done["id"].to_numpy(), self.time: _ts(done["t"].to_numpy()),
                             self.value: done["v"].astype("int32").to_numpy()})
 
-    def close(self) -> None:
-        pass
-
 
-class SlidingCountWindowMin(StatefulProcessor):
+class SlidingCountWindowMin:
     """At every ``slide``-th position n: the smallest row among positions max(1, n-size+1)..n.
 
     State is the position and the last ``size`` rows of the key.
     """
 
+    state_schema = "n long, v array<long>, pos array<long>, id array<long>, t array<long>"
+
     def __init__(self, order: str, value: str, row_id: str, time: str, key: str, size: int = 10, slide: int = 2):
         self.order, self.value, self.row_id, self.time, self.key = order, value, row_id, time, key
         self.size, self.slide = size, slide
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-        self.recent = handle.getListState("recent", "v long, pos long, id long, t long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, [self.order])
-        n0 = self.count.get()[0] if self.count.exists() else 0
-        kept = list(self.recent.get()) if n0 else []
+        n0, *kept = _saved(state, (0, [], [], [], []))
+        held = pd.DataFrame({c: np.asarray(list(x), dtype="int64") for c, x in zip(["v", "pos", "id", "t"], kept)})
         new = pd.DataFrame({"v": pdf[self.value].astype("int64"), "pos": np.arange(n0 + 1, n0 + 1 + len(pdf)),
                             "id": pdf[self.row_id].astype("int64"), "t": _micros(pdf[self.time])})
-        allrows = pd.concat([pd.DataFrame(kept, columns=["v", "pos", "id", "t"]), new], ignore_index=True)
-        allrows = allrows.astype("int64").sort_values("pos", ignore_index=True)
+        allrows = pd.concat([held, new], ignore_index=True).astype("int64")
         v, pos = allrows["v"].to_numpy(), allrows["pos"].to_numpy()
         out = []
         first_target = n0 + 1 + (-(n0 + 1)) % self.slide
@@ -220,133 +197,97 @@ class SlidingCountWindowMin(StatefulProcessor):
             j = lo + int(np.lexsort((pos[lo:hi], v[lo:hi]))[0])
             out.append((p, int(allrows["id"].iat[j]), int(allrows["t"].iat[j]), int(v[j])))
         tail = allrows.iloc[-self.size:]
-        self.recent.clear()
-        self.recent.put([tuple(int(x) for x in r) for r in tail[["v", "pos", "id", "t"]].itertuples(index=False)])
-        self.count.update((int(n),))
+        state.update((int(n), *[[int(x) for x in tail[c]] for c in ["v", "pos", "id", "t"]]))
         res = pd.DataFrame(out, columns=["n", self.row_id, "_t", self.value])
-        yield pd.DataFrame({self.key: pdf[self.key].iloc[:1].repeat(len(res)).to_numpy(),
-                            "n": res["n"].astype("int64").to_numpy(), self.row_id: res[self.row_id].to_numpy(),
-                            self.time: _ts(res["_t"].to_numpy()).to_numpy(),
+        yield pd.DataFrame({self.key: np.repeat(key[0], len(res)), "n": res["n"].astype("int64").to_numpy(),
+                            self.row_id: res[self.row_id].astype("int64").to_numpy(), self.time: _ts(res["_t"]),
                             self.value: res[self.value].astype("int32").to_numpy()})
 
-    def close(self) -> None:
-        pass
 
-
-class PreviousRow(StatefulProcessor):
+class PreviousRow:
     """Adds ``prev_<c>`` for each of ``cols``: the key's previous row, across micro-batches.
 
     State is the key's last row.  The first row of a key has a null previous row.
     """
 
     def __init__(self, order: list[str], cols: list[str], out_cols: list[str], schema: str):
-        self.order, self.cols, self.out_cols, self.schema = order, cols, out_cols, schema
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", self.schema)
+        self.order, self.cols, self.out_cols, self.state_schema = order, cols, out_cols, schema
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, self.order)
-        first = self.last.get() if self.last.exists() else None
+        first = tuple(state.get) if state.exists else None
         for i, c in enumerate(self.cols):
             prev = pdf[c].shift(1).astype(object)
             prev.iat[0] = first[i] if first is not None else None
             pdf["prev_" + c] = prev
         lastrow = pdf.iloc[-1]
-        self.last.update(tuple(None if pd.isna(lastrow[c]) else lastrow[c] for c in self.cols))
+        state.update(tuple(None if pd.isna(lastrow[c]) else lastrow[c] for c in self.cols))
         yield pdf[self.out_cols]
 
-    def close(self) -> None:
-        pass
 
-
-class ChunkBuffer(StatefulProcessor):
+class ChunkBuffer:
     """Releases a key's rows in chunks of exactly ``threshold``; the short tail waits in state.
 
     State is the position counter and the pending rows (fewer than ``threshold``).
     """
 
-    def __init__(self, order: str, key: str, cols: list[str], schema: str, threshold: int = 10):
-        self.order, self.key, self.cols, self.schema, self.threshold = order, key, cols, schema, threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-        self.pending = handle.getListState("pending", "pos long, " + self.schema)
+    def __init__(self, order: str, key: str, cols: list[str], types: list[str], threshold: int = 10):
+        self.order, self.key, self.cols, self.threshold = order, key, cols, threshold
+        self.state_schema = "n long, pos array<long>, " + ", ".join(f"{c} array<{t}>" for c, t in zip(cols, types))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, [self.order])
-        n0 = self.count.get()[0] if self.count.exists() else 0
-        held = pd.DataFrame(list(self.pending.get()) if n0 else [], columns=["pos", *self.cols])
+        n0, pos0, *held0 = _saved(state, (0, [], *[[] for _ in self.cols]))
+        held = pd.DataFrame({"pos": list(pos0), **{c: list(x) for c, x in zip(self.cols, held0)}})
         new = pdf[self.cols].assign(pos=np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64"))[["pos", *self.cols]]
         allrows = pd.concat([held, new], ignore_index=True) if len(held) else new
         full = len(allrows) // self.threshold * self.threshold
         out, rest = allrows.iloc[:full].copy(), allrows.iloc[full:]
-        self.pending.clear()
-        if len(rest):
-            self.pending.put([tuple(None if pd.isna(x) else x for x in r) for r in rest.itertuples(index=False)])
-        self.count.update((int(n0 + len(pdf)),))
+        state.update((int(n0 + len(pdf)), [int(x) for x in rest["pos"]],
+                      *[[None if pd.isna(x) else x for x in rest[c]] for c in self.cols]))
         out["pos"] = out["pos"].astype("int64")
         out["chunk_no"] = (out["pos"] - 1) // self.threshold
         out[self.key] = key[0]
         yield out[[self.key, "pos", "chunk_no", *self.cols]]
 
-    def close(self) -> None:
-        pass
-
 
-class PeriodicTicks(StatefulProcessor):
+class PeriodicTicks:
     """Cumulative row counts per key at ticks ``f + k*period`` anchored at the key's first row.
 
-    Runs in event time: a timer at the next tick fires once the watermark
-    passes it; the handler emits every tick up to the watermark (also while
-    the key is idle) and arms the next one.  State is the anchor, the next
-    tick, the count emitted so far and the counts of rows waiting for
-    future ticks.
+    Runs in event time: the key's timeout is set to its next tick, and once
+    the watermark passes it every tick up to the watermark is emitted (also
+    while the key is idle) before the next one is armed.  Rows behind the
+    watermark are late and dropped.  State is the anchor, the next tick, the
+    count emitted so far and the counts of rows waiting for future ticks.
     """
 
+    state_schema = "f long, next_k long, total long, ks array<long>, cs array<long>"
+
     def __init__(self, order: str, time_ms: str, key: str, period_ms: int):
         self.order, self.time_ms, self.key, self.period = order, time_ms, key, period_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.anchor = handle.getValueState("anchor", "f long, next_k long, total long")
-        self.pending = handle.getListState("pending", "k long, c long")
-
-    def _pending(self) -> dict[int, int]:
-        return {int(k): int(c) for k, c in self.pending.get()} if self.anchor.exists() else {}
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, [self.order])
-        if self.anchor.exists():
-            f, next_k, total = self.anchor.get()
+    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        if state.exists:
+            f, next_k, total, ks, cs = state.get
+            pending = {int(k): int(c) for k, c in zip(ks, cs)}
         else:
-            f, next_k, total = int(pdf[self.time_ms].iat[0]), 1, 0
-            self.handle.registerTimer(f + self.period)
-        pending = self._pending()
-        ks = np.maximum(np.ceil((pdf[self.time_ms].to_numpy(dtype="int64") - f) / self.period).astype("int64"), next_k)
-        for k, c in zip(*np.unique(ks, return_counts=True)):
-            pending[int(k)] = pending.get(int(k), 0) + int(c)
-        self.anchor.update((int(f), int(next_k), int(total)))
-        self.pending.clear()
-        self.pending.put(list(pending.items()))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        f, next_k, total = self.anchor.get()
-        pending = self._pending()
-        wm = timerValues.getCurrentWatermarkInMs()
+            f, next_k, total, pending = None, 1, 0, {}
+        if not state.hasTimedOut:
+            pdf = _sorted(rows, [self.order])
+            if f is None:
+                f = int(pdf[self.time_ms].iat[0])
+            times = pdf[self.time_ms].to_numpy(dtype="int64")
+            times = times[times >= wm] if wm > 0 else times
+            ks_new = np.maximum(np.ceil((times - f) / self.period).astype("int64"), next_k)
+            for k, c in zip(*np.unique(ks_new, return_counts=True)):
+                pending[int(k)] = pending.get(int(k), 0) + int(c)
         out = []
         while f + next_k * self.period <= wm:
             total += pending.pop(next_k, 0)
             out.append((key[0], f + next_k * self.period, total))
             next_k += 1
-        self.anchor.update((int(f), int(next_k), int(total)))
-        self.pending.clear()
-        if pending:
-            self.pending.put(list(pending.items()))
-        self.handle.registerTimer(f + next_k * self.period)
+        state.update((int(f), int(next_k), int(total), list(pending.keys()), list(pending.values())))
+        state.setTimeoutTimestamp(int(f + next_k * self.period))
         if out:
             yield pd.DataFrame(out, columns=[self.key, "at_ms", "views"]).astype({"at_ms": "int64", "views": "int64"})
-
-    def close(self) -> None:
-        pass
