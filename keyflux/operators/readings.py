@@ -147,3 +147,24 @@ def render_readings(df: DataFrame, template: str = "Topic001") -> DataFrame:
                     F.lit(", time="), render_device_time(F.col("reading_time")),
                     F.lit(", num="), F.col("num").cast("string"), F.lit("}"))
     return df.withColumn("text", text)
+
+
+def json_report_items(df: DataFrame, value: str) -> DataFrame:
+    """The three report branches of every message from one parse: ``branch``, ``msg_id``, ``item``.
+
+    'key_count' rows hold each message's distinct key count as text (0 for
+    text that is not a JSON object), 'entry' rows hold ``key_value`` for
+    each top-level entry, and 'match' rows hold the raw text of messages
+    whose ``id`` field equals ``value``.
+    """
+    parsed = with_json(df.select("msg_id", "value"), "value", "_o")
+    o = F.col("_o")
+    key_count = F.array(F.struct(F.lit("key_count").alias("branch"), json_key_count(o).cast("string").alias("item")))
+    entries = F.coalesce(F.transform(json_last_entries(o), lambda e: F.struct(
+        F.lit("entry").alias("branch"), F.concat(e["key"], F.lit("_"), e["value"]).alias("item"))),
+        F.array().cast("array<struct<branch:string,item:string>>"))
+    match = F.when(json_field(o, "id") == F.lit(value),
+                   F.array(F.struct(F.lit("match").alias("branch"), F.col("value").alias("item")))).otherwise(
+        F.array().cast("array<struct<branch:string,item:string>>"))
+    items = parsed.select("msg_id", F.explode(F.concat(key_count, entries, match)).alias("_b"))
+    return items.select(F.col("_b.branch").alias("branch"), "msg_id", F.col("_b.item").alias("item"))

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.functions import jsonish
-from keyflux.functions.jsonish import json_field, json_last_entries, json_object
+from keyflux.functions.jsonish import json_field
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import late_rows, window_firings, with_event_time
 from keyflux.operators.joins import history_join, match_patterns, time_bounded_join
@@ -266,24 +265,9 @@ def json_entries(spark: SparkSession, folder: str) -> DataFrame:
     return rd.json_entries(messages(spark, folder).select("msg_id", "value")).select("msg_id", "entry_key", "entry")
 
 
-def json_report_items(df: DataFrame, value: str = MATCH_ID) -> DataFrame:
-    """The three report branches of every message from one parse: key_count, entry and match rows."""
-    parsed = rd.with_json(df.select("msg_id", "value"), "value", "_o")
-    o = F.col("_o")
-    key_count = F.array(F.struct(F.lit("key_count").alias("branch"), jsonish.json_key_count(o).cast("string").alias("item")))
-    entries = F.coalesce(F.transform(json_last_entries(o), lambda e: F.struct(
-        F.lit("entry").alias("branch"), F.concat(e["key"], F.lit("_"), e["value"]).alias("item"))),
-        F.array().cast("array<struct<branch:string,item:string>>"))
-    match = F.when(json_field(o, "id") == F.lit(value),
-                   F.array(F.struct(F.lit("match").alias("branch"), F.col("value").alias("item")))).otherwise(
-        F.array().cast("array<struct<branch:string,item:string>>"))
-    items = parsed.select("msg_id", F.explode(F.concat(key_count, entries, match)).alias("_b"))
-    return items.select(F.col("_b.branch").alias("branch"), "msg_id", F.col("_b.item").alias("item"))
-
-
 def json_line_report(spark: SparkSession, folder: str, value: str = MATCH_ID) -> DataFrame:
     """Key counts, flattened entries and matching lines from one pass, each written under its label."""
-    items = json_report_items(messages(spark, folder).select("msg_id", "value"), value)
+    items = rd.json_report_items(messages(spark, folder).select("msg_id", "value"), value)
     out = job_folder(spark, "json_line_report")
     write_labelled(items, "branch", out)
     return read_labelled(spark, out).select("branch", "msg_id", "item")

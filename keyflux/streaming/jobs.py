@@ -94,10 +94,8 @@ def ingest_readings(messages: DataFrame, out: str, checkpoint: str, trigger: dic
 def json_report(messages: DataFrame, out: str, checkpoint: str, value: str = "7",
                 trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's key_count, entry and match rows once, under ``out/batch_id=N/branch=B``."""
-    from keyflux.plans.batch import json_report_items
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        (json_report_items(batch.select("msg_id", "value"), value).withColumn("batch_id", F.lit(batch_id))
+        (rd.json_report_items(batch.select("msg_id", "value"), value).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "branch")
          .parquet(out))
 
