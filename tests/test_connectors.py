@@ -83,3 +83,35 @@ def test_read_lines_positions_and_terminators(spark):
     got = sorted((r.file_name, r.line_no, r.value) for r in read_lines(spark, root).collect())
     assert got == [("b.txt", 1, "x"), ("d/a.txt", 1, "one"), ("d/a.txt", 2, "two"), ("d/a.txt", 3, "three"),
                    ("d/a.txt", 4, ""), ("d/a.txt", 5, "  "), ("d/a.txt", 6, "last")]
+
+
+def test_read_lines_numbers_lines_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="keyflux-split-lines-")
+    lines = [("w" * (i % 37)) + f" line {i}" for i in range(3000)]
+    terminators = ["\n", "\r\n", "\r"]
+    with open(os.path.join(root, "big.txt"), "w", newline="") as fh:
+        fh.write("".join(l + terminators[i % 3] for i, l in enumerate(lines)))
+    with open(os.path.join(root, "small.txt"), "w", newline="") as fh:
+        fh.write("a\n\nb")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_lines(spark, root)
+        assert df.rdd.getNumPartitions() > 5
+        got = sorted((r.file_name, r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted([("big.txt", i + 1, l) for i, l in enumerate(lines)] +
+                  [("small.txt", 1, "a"), ("small.txt", 2, ""), ("small.txt", 3, "b")])
+    assert got == want
+
+
+def test_read_lines_as_a_stream(spark):
+    root = tempfile.mkdtemp(prefix="keyflux-stream-lines-")
+    with open(os.path.join(root, "a.txt"), "w", newline="") as fh:
+        fh.write("one\r\ntwo\n\n")
+    out = tempfile.mkdtemp(prefix="keyflux-stream-lines-out-")
+    q = (read_lines(spark, root, stream=True).writeStream.format("parquet").option("path", f"{out}/o")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.value) for r in spark.read.parquet(f"{out}/o").collect())
+    assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, "")]
