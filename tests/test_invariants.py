@@ -1,6 +1,5 @@
 """Jobs whose exact output is open: placement, approximate counts, generated rows, task tags."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from keyflux.plans import batch

@@ -8,7 +8,6 @@ the same offsets, as after a crash between writing and committing.
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from keyflux.operators import readings as rd
