@@ -29,16 +29,19 @@ def _col(c) -> Column:
 
 
 def json_object(text) -> Column:
-    """``map<string,string>`` of the top-level entries when ``text`` is one JSON object, else null.
+    """``map<string,string>`` of the top-level entries when ``text`` is exactly one JSON object, else null.
 
     Surrounding white space is ignored.  Blank text, syntax errors, truncated
-    text, top-level arrays, numbers, strings and ``null`` give null; ``{}``
-    gives an empty map.  Repeated keys stay in the map in text order, so
-    lookups go through :func:`json_field`, which takes the last one.
+    text, top-level arrays, numbers, strings and ``null`` give null, and so
+    does anything after the object: the text is parsed as the only element
+    of a JSON array, so a second value is a syntax error.  ``{}`` gives an
+    empty map.  Repeated keys stay in the map in text order, so lookups go
+    through :func:`json_field`, which takes the last one.
     """
     t = _col(text)
-    parsed = F.from_json(t, "map<string,string>", LOOSE_JSON_OPTIONS)
-    return F.when(t.rlike(r"\}\s*$"), parsed)
+    parsed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<map<string,string>>", LOOSE_JSON_OPTIONS)
+    one = F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
+    return F.when(t.rlike(r"\}\s*$"), one)
 
 
 def json_field(obj: Column, key: str) -> Column:

@@ -107,7 +107,8 @@ def test_render_twelve_hour_clock(spark):
 
 @pytest.mark.parametrize("text,valid", [
     ("", False), (" ", False), ("{bad", False), ("12", False), ("[1]", False), ("null", False), ('"num":59', False),
-    (None, False), ('{"a":1} trailing', False),
+    (None, False), ('{"a":1} trailing', False), ('{"a":1}{"b":2}', False), ('{"a":1}, {"b":2}', False),
+    ('[{"a":1}]', False), ('{"a":1}]', False), (' {"a":{"b":[1,2]}} ', True),
     ("{}", True), ("{'a':1}", True), ("{a:1}", True), ('{"a":null}', True), ('{"a":1}\n', True),
 ])
 def test_json_validity(spark, text, valid):
