@@ -1,0 +1 @@
+"""Column expressions: loose JSON objects, device clock text, space tokens."""

@@ -1,0 +1 @@
+"""Inputs: text files as numbered lines, Kafka topics, repeatable synthetic clicks."""
