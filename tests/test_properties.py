@@ -58,3 +58,23 @@ def test_positions_match_model(spark, rows, width):
     got = sorted(zip(out["k"], out["o"], out["n"]))
     exp = pdf.sort_values(["k", "o"], kind="stable").assign(n=lambda d: d.groupby("k").cumcount() + 1)
     assert got == sorted(zip(exp["k"], exp["o"], exp["n"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(-3, 3)), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=7))
+def test_count_windows_match_model(spark, rows, width):
+    from keyflux.operators.windows import count_window_min_by, sliding_count_window_min_by
+    pdf = pd.DataFrame([(k, i + 1, v) for i, (k, v) in enumerate(rows)], columns=["k", "o", "v"])
+    df = spark.createDataFrame(pdf)
+    model_blocks, model_slides = set(), set()
+    for k, g in pdf.groupby("k"):
+        seq = list(zip(g["v"], g["o"]))
+        for b in range(len(seq) // 5):
+            model_blocks.add((k, b, min(seq[5 * b:5 * b + 5])[1]))
+        for n in range(2, len(seq) + 1, 2):
+            model_slides.add((k, n, min(seq[max(0, n - 10):n])[1]))
+    blocks = {(r.k, r.block_no, r.o) for r in count_window_min_by(df, "k", "v", "o", ["o"], 5, width).collect()}
+    slides = {(r.k, r.n, r.o) for r in sliding_count_window_min_by(df, "k", "v", "o", ["o"], 10, 2, width).collect()}
+    assert blocks == model_blocks
+    assert slides == model_slides
