@@ -78,3 +78,22 @@ def test_count_windows_match_model(spark, rows, width):
     slides = {(r.k, r.n, r.o) for r in sliding_count_window_min_by(df, "k", "v", "o", ["o"], 10, 2, width).collect()}
     assert blocks == model_blocks
     assert slides == model_slides
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["k", "k", "j", None]), st.sampled_from([0, 1, 599_999, 600_000, 600_001,
+                                                                                   1_200_000, 1_799_999])),
+                min_size=1, max_size=25),
+       st.lists(st.tuples(st.sampled_from(["k", "j", " k"]), st.sampled_from([0, 600_000, 1_200_000, 1_200_001])),
+                min_size=1, max_size=25))
+def test_time_bounded_join_matches_model(spark, left, right):
+    from keyflux.operators.joins import time_bounded_join
+    lp = pd.DataFrame([(i, k, t) for i, (k, t) in enumerate(left)], columns=["row_id", "join_key", "event_ms"])
+    rp = pd.DataFrame([(100 + i, k, t) for i, (k, t) in enumerate(right)], columns=["row_id", "join_key", "event_ms"])
+    schema = "row_id long, join_key string, event_ms long"
+    out = time_bounded_join(spark.createDataFrame(lp, schema), spark.createDataFrame(rp, schema), "join_key",
+                            "event_ms", ["row_id"], 600_000)
+    got = sorted((r.left_row_id, r.right_row_id) for r in out.collect())
+    want = sorted((a.row_id, b.row_id) for a in lp.itertuples() for b in rp.itertuples()
+                  if a.join_key is not None and a.join_key == b.join_key and abs(a.event_ms - b.event_ms) <= 600_000)
+    assert got == want
