@@ -8,7 +8,6 @@ checkpoints or labelled outputs place them under the folder named by
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +37,14 @@ def build_session(master: str | None = None, app_name: str = "keyflux", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or by ``setCheckpointDir`` where that is unset.
 
-    A cluster must name one.  Only a local-mode session without the setting
-    gets a fresh folder of its own, recorded in the session for later jobs.
+    Raises ``RuntimeError`` when neither names one: a folder of one machine's own would hide files from the others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs and checkpoints")
-        root = tempfile.mkdtemp(prefix="keyflux-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs and checkpoints "
+                           "when the session is built")
     return root.rstrip("/")
 
 
