@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,22 @@ def bucket_pairs(entries: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """An Arrow column of lists of the given lengths, from their values one after another."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), pa.array(values))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets overlap in at least ``percent`` of their union.
+
+    ``sets`` has ``item`` and ``shingles``, an array of distinct numbers.
+    """
+    both = F.size(F.array_intersect("in_a", "in_b"))
+    return pairs.join(sets.select(F.col("item").alias("a"), F.col("shingles").alias("in_a")), "a").join(
+        sets.select(F.col("item").alias("b"), F.col("shingles").alias("in_b")), "b").where(
+        100 * both >= percent * (F.size("in_a") + F.size("in_b") - both)).select("a", "b")
+
+
 def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """The component of every linked item: rows ``(item, component)`` from links ``(a, b)``.
 

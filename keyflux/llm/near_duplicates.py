@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, shingle_sets, slot_minima
-from keyflux.llm.links import bucket_pairs, connected_components
+from keyflux.llm.links import bucket_pairs, connected_components, list_column, similar_pairs
 from keyflux.session import materialize
 
 CHUNKS, CHUNK_SLOTS = 8, 4
@@ -36,10 +36,6 @@ def chunk_buckets(signature: np.ndarray) -> np.ndarray:
     return mix(total - weighted + left_out).reshape(len(signature), -1).view(np.int64)
 
 
-def _list_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), pa.array(values))
-
-
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
@@ -54,7 +50,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_shingles": sizes,
             "sum_hash": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
             "xor_hash": np.array([np.bitwise_xor.reduce(mix(s)) for s in sets], np.uint64).view(np.int64),
-            "buckets": _list_column(buckets.ravel(), np.where(sizes > 0, CHUNKS * CHUNK_SLOTS, 0)),
+            "buckets": list_column(buckets.ravel(), np.where(sizes > 0, CHUNKS * CHUNK_SLOTS, 0)),
         })
 
 
@@ -64,16 +60,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
-            "shingles": _list_column(values.view(np.int64), np.array([len(s) for s in sets], np.int64)),
+            "shingles": list_column(values.view(np.int64), np.array([len(s) for s in sets], np.int64)),
         })
 
 
-def similar_enough(a: str, b: str, percent: int):
-    """Whether two array columns of distinct values overlap in at least ``percent`` of their union."""
-    both = F.size(F.array_intersect(a, b))
-    return 100 * both >= percent * (F.size(a) + F.size(b) - both)
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose texts are near-equal: ``doc_id, n_shingles, component_id, kept`` for every row.
 
@@ -100,9 +90,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, shingles array<bigint>"), "near-duplicates")
-    links = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a") \
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b") \
-        .where(similar_enough("in_a", "in_b", percent)).select("a", "b")
+    links = similar_pairs(pairs, sets.withColumnRenamed("doc_id", "item"), percent)
     # Rows of one id with different texts belong to several classes, which their id ties together.
     ties = filled.join(classes, content).where("doc_id <> class_id").groupBy("doc_id").agg(
         F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a <> b").select("a", "b")
