@@ -81,6 +81,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "near-duplicates")
     content = ["n_shingles", "sum_hash", "xor_hash"]
     filled = signed.where("n_shingles > 0 and doc_id is not null")
+    # Joins with whole texts or sets are merge joins at every size, so that a small run shows what a large one costs.
     # Equal sets form one class, named by its smallest id; only classes are compared.
     classes = materialize(filled.groupBy(content).agg(F.min("doc_id").alias("class_id")), "near-duplicates")
     entries = signed.join(classes, [*content]).where("doc_id = class_id").select(
@@ -88,7 +89,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     pairs = materialize(bucket_pairs(entries), "near-duplicates")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets = materialize(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _sets, "doc_id bigint, shingles array<bigint>"), "near-duplicates")
     links = similar_pairs(pairs, sets.withColumnRenamed("doc_id", "item"), percent)
     # Rows of one id with different texts belong to several classes, which their id ties together.
@@ -111,4 +112,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     its columns; rows with a null id stay.
     """
     gone = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti")
