@@ -121,10 +121,11 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>"), "fuzzy-lines")
     pairs = materialize(bucket_pairs(lines.select(F.col("line").alias("item"), F.explode("bands").alias("bucket"))), "fuzzy-lines")
 
+    # Joins with texts and bands are merge joins at every size, so that a small run shows what a large one costs.
     compared = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    wanted = lines.where(F.size("bands") > 0).select("line", "row_key").join(compared, "line").groupBy("line").agg(
+    wanted = lines.where(F.size("bands") > 0).select("line", "row_key").join(compared.hint("merge"), "line").groupBy("line").agg(
         F.min("row_key").alias("row_key")).groupBy("row_key").agg(F.collect_list("line").alias("wanted"))
-    sets = materialize(keyed.join(wanted, "row_key").select("text", "wanted").mapInArrow(
+    sets = materialize(keyed.join(wanted.hint("merge"), "row_key").select("text", "wanted").mapInArrow(
         _line_sets, "item bigint, shingles array<bigint>"), "fuzzy-lines")
     groups = connected_components(similar_pairs(pairs, sets.dropDuplicates(["item"]), percent))
 
@@ -152,5 +153,5 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     gone = repeated_lines(docs, percent).where("not kept").groupBy("row_key").agg(F.collect_set("line_no").alias("_gone"))
     cut = F.pandas_udf(_without_lines, "string")("text", "_gone")
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(gone, F.col("_key") == F.col("row_key"), "left").select(
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(gone.hint("merge"), F.col("_key") == F.col("row_key"), "left").select(
         *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else c for c in docs.columns])

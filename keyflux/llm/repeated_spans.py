@@ -86,8 +86,9 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "row_key", "at")
     first = runs.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "not first <=> last").select("span", "first")
-    gone = runs.join(first, "span").where(~F.col("first").eqNullSafe(place)).groupBy("row_key").agg(
+    # Joins with spans and texts are merge joins at every size, so that a small run shows what a large one costs.
+    gone = runs.join(first.hint("merge"), "span").where(~F.col("first").eqNullSafe(place)).groupBy("row_key").agg(
         F.collect_set(F.struct("at", "n")).alias("_gone"))
-    cut = keyed.join(gone, F.col("_key") == F.col("row_key"), "left").withColumn("_cut", F.pandas_udf(_cut, "text string, removed int")("text", "_gone"))
+    cut = keyed.join(gone.hint("merge"), F.col("_key") == F.col("row_key"), "left").withColumn("_cut", F.pandas_udf(_cut, "text string, removed int")("text", "_gone"))
     names = [c for c in docs.columns if c != "removed"]
     return cut.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in names], "_cut.removed")
