@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, slot_minima
-from keyflux.llm.links import bucket_pairs, connected_components, list_column, similar_pairs
+from keyflux.llm.links import bucket_pairs, connected_components, list_column
 from keyflux.session import materialize
 
 BANDS, BAND_SLOTS = 10, 3
@@ -85,19 +85,17 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(places, fresh)
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, sets = [], []
-        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-            wanted = set(wanted)
-            for line in text.split("\n"):
-                if len(plain := plain_line(line)) >= LEAST_CHARS and (key := line_hash(plain)) in wanted:
-                    wanted.discard(key)
-                    items.append(key)
-                    sets.append(np.unique(run_hashes([plain])[0]))
-        values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-        yield pa.RecordBatch.from_pydict({"item": pa.array(items, pa.int64()), "shingles": list_column(
-            values.view(np.int64), np.array([len(s) for s in sets], np.int64))})
+def _resemble(percent: int):
+    """A function that tells whether lines side by side overlap in at least ``percent`` of their runs."""
+    def resemble(left: pd.Series, right: pd.Series) -> pd.Series:
+        sets = {line: np.unique(run_hashes([plain_line(line)])[0]) for line in {*left, *right}}
+        out = []
+        for a, b in zip(left, right):
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            out.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
+        return pd.Series(out, dtype=bool)
+
+    return F.pandas_udf(resemble, "boolean")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -119,15 +117,24 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     keyed = _keyed(docs.select("doc_id", "text").where("text is not null"))
     lines = materialize(keyed.select("doc_id", "row_key", "text").mapInArrow(
         _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>"), "fuzzy-lines")
-    pairs = materialize(bucket_pairs(lines.select(F.col("line").alias("item"), F.explode("bands").alias("bucket"))), "fuzzy-lines")
+    # Dealt out once, the entries serve both the count of each bucket and the join with it.
+    entries = lines.select(F.col("line").alias("item"), F.explode("bands").alias("bucket")).repartition("bucket")
+    pairs = materialize(bucket_pairs(entries), "fuzzy-lines")
 
-    # Joins with texts and bands are merge joins at every size, so that a small run shows what a large one costs.
+    # Joins with texts are merge joins at every size, so that a small run shows what a large one costs.
     compared = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    wanted = lines.where(F.size("bands") > 0).select("line", "row_key").join(compared.hint("merge"), "line").groupBy("line").agg(
-        F.min("row_key").alias("row_key")).groupBy("row_key").agg(F.collect_list("line").alias("wanted"))
-    sets = materialize(keyed.join(wanted.hint("merge"), "row_key").select("text", "wanted").mapInArrow(
-        _line_sets, "item bigint, shingles array<bigint>"), "fuzzy-lines")
-    groups = connected_components(similar_pairs(pairs, sets.dropDuplicates(["item"]), percent))
+    wanted = lines.select("line", "row_key", "line_no").join(compared.hint("merge"), "line").groupBy("line").agg(
+        F.min(F.struct("row_key", "line_no")).alias("at")).groupBy("at.row_key").agg(
+        F.collect_list(F.struct("line", "at.line_no")).alias("wanted"))
+    # A one-element array binds the lines to a name, so that the text is split once.
+    found = F.transform(F.array(F.split("text", "\n")), lambda own: F.transform("wanted", lambda w: F.struct(
+        w["line"].alias("item"), F.get(own, w["line_no"]).alias("text"))))
+    texts = materialize(keyed.join(wanted.hint("merge"), "row_key").select(F.inline(F.get(found, F.lit(0)))).dropDuplicates(
+        ["item"]), "fuzzy-lines")
+    links = pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("in_a")), "a").join(
+        texts.select(F.col("item").alias("b"), F.col("text").alias("in_b")), "b").where(
+        _resemble(percent)("in_a", "in_b")).select("a", "b")
+    groups = connected_components(links)
 
     placed = lines.select("doc_id", "row_key", "line_no", "line").join(
         groups.withColumnRenamed("item", "line"), "line", "left").select(

@@ -132,12 +132,10 @@ def slot_minima(values: np.ndarray, starts: np.ndarray, slots: int, seed: int =
     values, one row for each segment.
     """
     short = (values >> _U64(32)).astype(np.uint32)
-    low = values.astype(np.uint32)
+    hashed = np.empty_like(short)
     out = np.empty((len(starts), slots), np.uint32)
     for i, m in enumerate(multipliers(slots, seed)):
-        # Two halves with a multiplier each make the functions independent of one another.
-        hashed = short * np.uint32(int(m) & 0xFFFFFFFF | 1) + low * np.uint32(int(m) >> 33 << 1)
-        hashed ^= hashed >> np.uint32(15)
-        hashed *= np.uint32(0x2C1B3C6D)
+        np.bitwise_xor(short, np.uint32(int(m) & 0xFFFFFFFF), out=hashed)
+        np.multiply(hashed, np.uint32(int(m) >> 32 | 1), out=hashed)
         out[:, i] = np.minimum.reduceat(hashed, starts)
     return out

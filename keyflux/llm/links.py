@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyflux.session import materialize
 
 SMALL_BUCKET = 16
-HUBS = 3
+HUBS = 4
 
 
 def bucket_pairs(entries: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
