@@ -24,7 +24,8 @@ from keyflux.session import materialize
 BANDS, BAND_SLOTS = 10, 3
 RUN_CHARS = 12
 LEAST_CHARS = 20
-_GROUP_CHARS = 1 << 19
+_GROUP_CHARS = 1 << 17
+_CHAR_VALUES = mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
 
 
 def plain_line(line: str) -> str:
@@ -39,11 +40,11 @@ def line_hash(plain: str) -> int:
 def run_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of twelve characters in ``lines`` (each at least that long), and where each line's begin."""
     k = [np.uint64(pow(0x9E3779B97F4A7C15, n, 1 << 64)) for n in (1, 2, 4, 8)]
-    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    one = mix(chars + np.uint64(1))
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    one = _CHAR_VALUES[chars & 0xFFFF] + (chars >> 16)
     two = one[:-1] * k[0] + one[1:]
     four = two[:-2] * k[1] + two[2:]
-    runs = mix((four[:-8] * k[2] + four[4:-4]) * k[2] + four[8:])
+    runs = (four[:-8] * k[2] + four[4:-4]) * k[2] + four[8:]
     sizes = np.array([len(s) for s in lines])
     starts = np.cumsum(sizes) - sizes
     # Runs that reach into the next line are left out.
@@ -88,7 +89,9 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _resemble(percent: int):
     """A function that tells whether lines side by side overlap in at least ``percent`` of their runs."""
     def resemble(left: pd.Series, right: pd.Series) -> pd.Series:
-        sets = {line: np.unique(run_hashes([plain_line(line)])[0]) for line in {*left, *right}}
+        lines = list({*left, *right})
+        runs, starts = run_hashes([plain_line(line) for line in lines]) if lines else ([], [])
+        sets = {line: np.unique(s) for line, s in zip(lines, np.split(runs, starts[1:]))}
         out = []
         for a, b in zip(left, right):
             both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
@@ -118,7 +121,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     lines = materialize(keyed.select("doc_id", "row_key", "text").mapInArrow(
         _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>"), "fuzzy-lines")
     # Dealt out once, the entries serve both the count of each bucket and the join with it.
-    entries = lines.select(F.col("line").alias("item"), F.explode("bands").alias("bucket")).repartition("bucket")
+    entries = lines.select(F.col("line").alias("item"), F.lit(1).alias("size"), F.explode("bands").alias("bucket")).repartition("bucket")
     pairs = materialize(bucket_pairs(entries), "fuzzy-lines")
 
     # Joins with texts are merge joins at every size, so that a small run shows what a large one costs.

@@ -137,5 +137,7 @@ def slot_minima(values: np.ndarray, starts: np.ndarray, slots: int, seed: int =
     for i, m in enumerate(multipliers(slots, seed)):
         np.bitwise_xor(short, np.uint32(int(m) & 0xFFFFFFFF), out=hashed)
         np.multiply(hashed, np.uint32(int(m) >> 32 | 1), out=hashed)
+        hashed ^= hashed >> np.uint32(15)
+        np.multiply(hashed, np.uint32(0x2C1B3C6D), out=hashed)
         out[:, i] = np.minimum.reduceat(hashed, starts)
     return out

@@ -10,35 +10,39 @@ from pyspark.sql import functions as F
 from keyflux.session import materialize
 
 SMALL_BUCKET = 16
-HUBS = 4
+HUBS = 3
+# Sizes of one step differ by up to an eighth; those of similar sets lie within three steps.
+STEPS, NEAR_STEPS = 8, 3
 
 
 def bucket_pairs(entries: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of items worth comparing, from rows ``(bucket, item)``.
+    """Pairs ``(a, b)``, ``a < b``, of items worth comparing, from rows ``(bucket, item, size)``.
 
     A bucket of at most ``small`` items gives all its pairs.  In a larger one
-    each item is paired with ``HUBS`` hubs.  The bucket's members are dealt into
-    that many parts, and a part's hub is the member that lies in most large
-    buckets: for a crowd of edited copies, the copy closest to what they share.
-    Pairs that resemble each other beyond the hubs' content also share buckets
-    made of that content, and those are small.  The number of pairs thus grows
-    with the entries, not with the square of a crowd.
+    each item is paired with hubs of about its own size, ``HUBS`` for each step of
+    sizes.  A hub is the member that lies in most large buckets: for a crowd of
+    edited copies, the copy closest to what they share.  If two similar items share
+    nothing beyond a hub no larger than they are, both are similar to the hub; if they
+    do, they also share buckets made of that content, and those are small.  The number
+    of pairs thus grows with the entries, not with the square of a crowd.
 
     Rows with a null bucket or item and repeated rows are ignored.
     """
-    entries = entries.select("bucket", "item").dropna()
+    entries = entries.select("bucket", "item", "size").dropna()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("item").alias("lo"),
                                           F.max("item").alias("hi")).where("lo < hi").select("bucket", "members")
     shared = materialize(entries.join(sizes, "bucket"), "shared-buckets")
     few = shared.where(F.col("members") <= small)
     pairs = few.select("bucket", F.col("item").alias("a")).join(
         few.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")
-    crowd = shared.where(F.col("members") > small).select("bucket", "item")
+    crowd = shared.where(F.col("members") > small).select(
+        "bucket", "item", F.floor(F.log(F.greatest("size", F.lit(1))) * STEPS).alias("step"))
     rank = crowd.groupBy("item").agg(F.count("*").alias("crowds"))
     part = F.pmod(F.xxhash64("item", "bucket"), F.lit(HUBS))
-    hubs = crowd.join(rank, "item").groupBy("bucket", part).agg(
-        F.max_by("item", F.struct("crowds", -F.col("item"))).alias("hub")).select("bucket", "hub")
-    stars = crowd.join(hubs, "bucket").where("item <> hub").select(
+    hubs = crowd.join(rank, "item").groupBy("bucket", "step", part).agg(
+        F.max_by("item", F.struct("crowds", -F.col("item"))).alias("hub")).select("bucket", "hub", F.col("step").alias("hub_step"))
+    stars = crowd.join(hubs, "bucket").where("item <> hub").where(
+        F.abs(F.col("step") - F.col("hub_step")) <= NEAR_STEPS).select(
         F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b"))
     return pairs.union(stars).distinct()
 

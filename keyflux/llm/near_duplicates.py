@@ -85,7 +85,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Equal sets form one class, named by its smallest id; only classes are compared.
     classes = materialize(filled.groupBy(content).agg(F.min("doc_id").alias("class_id")), "near-duplicates")
     entries = signed.join(classes, [*content]).where("doc_id = class_id").select(
-        F.col("doc_id").alias("item"), F.explode("buckets").alias("bucket"))
+        F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     pairs = materialize(bucket_pairs(entries), "near-duplicates")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
