@@ -4,8 +4,8 @@ Raw message values are JSON objects written by many device firmwares:
 keys may be unquoted, strings may use single quotes, a key may repeat (the
 last occurrence wins), and some values are not objects at all.  The text is
 parsed once into a ``map<string,string>`` whose values keep the text of
-each field: a string's content, a number as the parser renders it, and
-nested objects or arrays as compact JSON.
+each field: a string's content, a number as written, and nested objects or
+arrays as compact JSON.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ LOOSE_JSON_OPTIONS = {
 
 # Text of a signed decimal integer: optional sign, then digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A number in value position, after any strings, bare words and marks; a number is turned into a marked
+# string before parsing, which keeps its text, and the mark tells it from a string afterwards.
+NUMBER_MARK = "\uf8f5"
+NUMBER_VALUE = (r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[\p{L}_$][\w$]*+|[^"'\w$-]++)*+)"""
+                r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])""")
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -35,11 +40,13 @@ def json_object(text) -> Column:
     text, top-level arrays, numbers, strings and ``null`` give null, and so
     does anything after the object: the text is parsed as the only element
     of a JSON array, so a second value is a syntax error.  ``{}`` gives an
-    empty map.  Repeated keys stay in the map in text order, so lookups go
-    through :func:`json_field`, which takes the last one.
+    empty map.  Repeated keys stay in the map in text order and numbers carry a
+    mark, so lookups go through :func:`json_field`, which takes the last value and
+    removes the mark.
     """
     t = _col(text)
-    parsed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<map<string,string>>", LOOSE_JSON_OPTIONS)
+    marked = F.regexp_replace(t, NUMBER_VALUE, f'$1"{NUMBER_MARK}$2"')
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>", LOOSE_JSON_OPTIONS)
     one = F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
     return F.when(t.rlike(r"\}\s*$"), one)
 
@@ -66,12 +73,24 @@ def json_last_entries(obj: Column) -> Column:
     )
 
 
-def json_field_of(obj: Column, key: Column) -> Column:
+def _last_value(obj: Column, key: Column) -> Column:
     keys = F.map_keys(obj)
     from_end = F.array_position(F.reverse(keys), key)
     return F.when(from_end > 0, F.try_element_at(F.map_values(obj), (F.size(keys) - from_end + 1).cast("int")))
 
 
+def json_field_of(obj: Column, key: Column) -> Column:
+    value = _last_value(obj, key)
+    inner = F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(F.contains(value, F.lit(NUMBER_MARK)), F.ltrim(inner, F.lit(NUMBER_MARK))).otherwise(value)
+
+
+def json_string_field(obj: Column, key: str) -> Column:
+    """As :func:`json_field`, but null where the value is a number."""
+    value = _last_value(obj, F.lit(key))
+    return F.when(~F.startswith(value, F.lit(NUMBER_MARK)), json_field(obj, key))
+
+
 def int32_from_text(text: Column) -> Column:
     """The 32-bit integer written in ``text`` (optional sign, digits only), else null."""
     as_long = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))

@@ -23,6 +23,8 @@ MS_PER_SECOND = 1000
 MS_PER_MINUTE = 60 * MS_PER_SECOND
 MS_PER_HOUR = 60 * MS_PER_MINUTE
 MS_PER_DAY = 24 * MS_PER_HOUR
+# A timestamp counts microseconds in 64 bits.
+MOST_MS = (2 ** 63 - 1) // 1000
 
 
 def _field(text: Column, i: int) -> Column:
@@ -47,7 +49,7 @@ def device_time_to_timestamp(text: Column) -> Column:
                        (s, MS_PER_SECOND), (ms, 1)):
         offset = F.try_add(offset, F.try_multiply(part, F.lit(unit)))
     epoch_ms = F.try_add(F.unix_millis(month_start), offset)
-    in_range = epoch_ms.between(-62135596800000, 253402300799999)
+    in_range = F.abs(epoch_ms) <= MOST_MS
     return F.when(device_time_matches(text) & in_range, F.timestamp_millis(epoch_ms))
 
 

@@ -7,44 +7,33 @@ from pyspark.sql import functions as F
 
 from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, with_previous
 
-# Largest rules table that is broadcast to every task.
-MAX_BROADCAST_RULES = 100_000
 # A key with at least this many rows on the large side of a join is split over several tasks.
 HOT_KEY_ROWS = 1 << 20
-# Most tasks one hot key is split over.
-MAX_SALTS = 1024
-# Largest table of hot keys that is broadcast (there are at most rows / HOT_KEY_ROWS of them).
-MAX_BROADCAST_HOT_KEYS = 1_000_000
-
-
-def skew_join(big: DataFrame, small: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
-              max_salts: int = MAX_SALTS) -> DataFrame:
-    """Inner equi-join on ``key`` that splits each hot key of ``big`` over several tasks.
-
-    Keys with at least ``hot_rows`` rows in ``big`` get ``ceil(rows /
-    hot_rows)`` salts (at most ``max_salts``): their ``big`` rows take one
-    salt each by a hash of the row and their ``small`` rows are copied once
-    per salt, so every pair still meets exactly once.  Other keys join as
-    usual.  The hot-key table is counted before it is broadcast.  Streams
-    join as usual: their state is kept per key by the stream-stream join.
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Inner equi-join on ``keys`` that splits each hot key over several tasks, whichever side it is hot on.
+
+    A key's rows of either side are dealt by a hash into parts of about ``hot_rows``
+    rows, and each part is copied once for every part of the other side, so every
+    pair meets exactly once.  Keys with fewer rows on both sides have one part each
+    and join as usual.  Streams join as usual: their state is kept per key by the
+    stream-stream join.
     """
-    if big.isStreaming or small.isStreaming:
-        return big.join(small, key, "inner")
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") >= hot_rows).select(
-        key, F.least(F.ceil(F.col("_n") / hot_rows), F.lit(max_salts)).cast("int").alias("_salts"))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return big.join(small, key, "inner")
-    if n_hot <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    b = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
-    s = small.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-                           .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
-    return b.drop("_salts").join(s.drop("_salts"), [key, "_salt"], "inner").drop("_salt")
+    keys = [keys] if isinstance(keys, str) else keys
+    if left.isStreaming or right.isStreaming:
+        return left.join(right, keys, "inner")
+    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_l"), F.lit(0).cast("bigint").alias("_r")).unionByName(
+        right.groupBy(*keys).agg(F.lit(0).cast("bigint").alias("_l"), F.count(F.lit(1)).alias("_r")))
+    parts = counts.groupBy(*keys).agg(F.ceil(F.max("_l") / hot_rows).alias("_l"), F.ceil(F.max("_r") / hot_rows).alias("_r"))
+    hot = parts.where("_l > 0 and _r > 0 and _l + _r > 2")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
+        copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1))
+        return side.join(hot, keys, "left").withColumn(own + "p", part).withColumn(other + "p", copies).drop("_l", "_r")
+
+    return dealt(left, "_l", "_r").join(dealt(right, "_r", "_l"), [*keys, "_lp", "_rp"], "inner").drop("_lp", "_rp")
 
 
 def _sides(left: DataFrame, right: DataFrame, key: str, cols: list[str]):
@@ -59,20 +48,21 @@ def history_join(left: DataFrame, right: DataFrame, key: str, cols: list[str],
 
     Output: ``join_key`` and ``left_<c>``, ``right_<c>`` for each of
     ``cols``.  A hot key's pairs grow with the product of both sides, so
-    its left rows are split over several tasks (:func:`skew_join`).
+    both sides' rows are split over several tasks (:func:`skew_join`).
     """
     l, r = _sides(left, right, key, cols)
     return skew_join(l.filter(F.col("join_key").isNotNull()), r, "join_key", hot_rows)
 
 
 def time_bounded_join(left: DataFrame, right: DataFrame, key: str, time_ms: str, cols: list[str],
-                      bound_ms: int) -> DataFrame:
+                      bound_ms: int, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Pairs of an equal non-null key whose ``time_ms`` values differ by at most ``bound_ms``.
 
     The time is part of the join key: left rows fall in buckets of
     ``bound_ms`` and each right row is offered to its own and the two
     neighbouring buckets, so a hot key splits into many small groups and
-    every qualifying pair meets exactly once.
+    every qualifying pair meets exactly once.  A busy bucket is split further
+    (:func:`skew_join`).
     """
     cols = list(dict.fromkeys([time_ms, *cols]))
     l, r = _sides(left, right, key, cols)
@@ -80,7 +70,7 @@ def time_bounded_join(left: DataFrame, right: DataFrame, key: str, time_ms: str,
     l = l.withColumn("_tb", F.floor(lt / bound_ms).cast("bigint"))
     r = r.withColumn("_tb", F.explode(F.sequence(F.floor(rt / bound_ms).cast("bigint") - 1,
                                                  F.floor(rt / bound_ms).cast("bigint") + 1)))
-    return (l.join(r, ["join_key", "_tb"], "inner")
+    return (skew_join(l.filter("join_key is not null"), r, ["join_key", "_tb"], hot_rows)
             .filter(F.abs(lt - rt) <= bound_ms).drop("_tb"))
 
 
@@ -102,7 +92,7 @@ def match_patterns(actions: DataFrame, rules: DataFrame, key: str = "user_id", a
     The previous action is the key's row just before in ``order``, null
     included; the rule in force is the latest by ``valid_from`` not after
     ``time``.  Output: key, ``order``, ``prev_<order>``, rule_id, action1,
-    action2.  The rules table is broadcast once its size is checked.
+    action2.
     """
     with_prev = with_previous(actions.select(key, order, action, time), [key], [order], [order, action],
                               "_prev", width)
@@ -116,12 +106,9 @@ def match_pairs(pairs: DataFrame, rules: DataFrame, key: str = "user_id", order:
                 time: str = "action_ts") -> DataFrame:
     """Keep the action pairs (``_a1`` previous, ``_a2`` current) equal to the pair of the rule in force.
 
-    The rules table is broadcast once its row count is checked against
-    ``MAX_BROADCAST_RULES``; a larger one is joined by shuffle on the pair.
+    Adaptive execution broadcasts the rules if their measured size allows.
     """
     timed = rules_in_force(rules.select("rule_id", "valid_from", "action1", "action2"))
-    if rules.count() <= MAX_BROADCAST_RULES:
-        timed = F.broadcast(timed)
     cond = ((pairs["_a1"] == timed["action1"]) & (pairs["_a2"] == timed["action2"])
             & (timed["valid_from"] <= pairs[time])
             & (timed["valid_until"].isNull() | (pairs[time] < timed["valid_until"])))

@@ -36,25 +36,13 @@ def fence(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Deal a batch input that arrives in fewer partitions than the session has cores over all cores.
-
-    Parsing is CPU-bound; a large input already arrives in many splits and
-    is left alone, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def with_json(df: DataFrame, col: str = "value", out: str = "_obj") -> DataFrame:
     """Add the parsed object of ``col`` as a map column (null when the text is not one JSON object).
 
     Each row is parsed once, however many fields, checks and filters read
     the map afterwards (see :func:`fence`).
     """
-    return fence(spread_small_input(df).withColumn(out, json_object(F.col(col))), [out])
+    return fence(df.withColumn(out, json_object(F.col(col))), [out])
 
 
 def validate_json(df: DataFrame, col: str = "value") -> DataFrame:
@@ -109,9 +97,11 @@ def parse_readings(df: DataFrame, col: str = "value", on_error: str = "drop") ->
     if on_error == "keep":
         return classified
     if on_error == "fail":
-        return classified.withColumn(
-            "status", F.when(F.col("status") == READING, F.col("status"))
-            .otherwise(F.raise_error(F.concat(F.lit("unparseable reading: "), F.coalesce(F.col(col), F.lit("null"))))))
+        # The check sits in every typed column, so it runs whichever of them a job reads.
+        stop = F.raise_error(F.concat(F.lit("unparseable reading: "), F.coalesce(F.col(col), F.lit("null"))))
+        good = F.col("status") == READING
+        return classified.select(*[F.when(good, F.col(c)).otherwise(stop).alias(c) if c in (
+            "status", "sensor_id", "reading_time", "num") else F.col(c) for c in classified.columns])
     if on_error != "drop":
         raise ValueError(f"on_error must be drop, keep or fail, not {on_error!r}")
     return classified.filter(F.col("status") == READING)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.functions.jsonish import json_field
+from keyflux.functions.jsonish import json_string_field
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import late_rows, window_firings, with_event_time
 from keyflux.operators.joins import history_join, match_patterns, time_bounded_join
@@ -86,7 +86,7 @@ def periodic_page_view_report(spark: SparkSession, folder: str, period_ms: int =
     report = periodic_report(v, "user_name", "event_ms", "view_id", period_ms, until_ms)
     out = job_folder(spark, "periodic_page_view_report")
     write_labelled(report, "kind", out)
-    return read_labelled(spark, out).select("kind", "user_name", "at_ms", "views", "view_id")
+    return read_labelled(spark, out, report.schema).select("kind", "user_name", "at_ms", "views", "view_id")
 
 
 def click_time_average_every_five(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +224,7 @@ def validate_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     flagged = rd.validate_json(messages(spark, folder).select("msg_id", "value"))
     out = job_folder(spark, "validate_json_lines")
     write_labelled(flagged, "valid", out)
-    return read_labelled(spark, out).select("msg_id", "value", F.col("valid").cast("boolean"))
+    return read_labelled(spark, out, flagged.schema).select("msg_id", "value", F.col("valid").cast("boolean"))
 
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,14 +270,14 @@ def json_line_report(spark: SparkSession, folder: str, value: str = MATCH_ID) ->
     items = rd.json_report_items(messages(spark, folder).select("msg_id", "value"), value)
     out = job_folder(spark, "json_line_report")
     write_labelled(items, "branch", out)
-    return read_labelled(spark, out).select("branch", "msg_id", "item")
+    return read_labelled(spark, out, items.schema).select("branch", "msg_id", "item")
 
 
 def normalize_reading_times(spark: SparkSession, folder: str) -> DataFrame:
     """Device time text of every valid message with a time field, and its timestamp (null when unparseable)."""
     from keyflux.functions.times import device_time_to_timestamp
     m = rd.with_json(messages(spark, folder).select("msg_id", "value")).select(
-        "msg_id", json_field(F.col("_obj"), "time").alias("time_text"))
+        "msg_id", json_string_field(F.col("_obj"), "time").alias("time_text"))
     return m.filter(F.col("time_text").isNotNull()).select(
         "msg_id", "time_text", device_time_to_timestamp(F.col("time_text")).alias("reading_time"))
 
@@ -318,7 +318,7 @@ def split_by_threshold(spark: SparkSession, folder: str, threshold: int = THRESH
     sided = with_side(readings(spark, folder).select("msg_id", "sensor_id", "reading_time", "num"), "num", threshold)
     out = job_folder(spark, "split_by_threshold")
     write_labelled(sided, "side", out)
-    return read_labelled(spark, out).select("msg_id", "sensor_id", "reading_time", "num", "side")
+    return read_labelled(spark, out, sided.schema).select("msg_id", "sensor_id", "reading_time", "num", "side")
 
 
 def label_projection(spark: SparkSession, folder: str, threshold: int = THRESHOLD) -> DataFrame:
@@ -412,7 +412,7 @@ def reading_window_minimums(spark: SparkSession, folder: str) -> DataFrame:
         c10.select(F.lit("count10_slide2").alias("branch"), "sensor_id", F.col("n").alias("slot"), *READING_FIELDS))
     out = job_folder(spark, "reading_window_minimums")
     write_labelled(branches, "branch", out)
-    return read_labelled(spark, out).select("branch", "sensor_id", "slot", *READING_FIELDS)
+    return read_labelled(spark, out, branches.schema).select("branch", "sensor_id", "slot", *READING_FIELDS)
 
 
 def worker_tagged_readings(spark: SparkSession, folder: str) -> DataFrame:

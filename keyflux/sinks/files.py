@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -23,9 +24,9 @@ def write_labelled(df: DataFrame, label: str, path: str) -> None:
     df.write.mode("overwrite").partitionBy(label).parquet(path)
 
 
-def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a labelled output; the label comes back as a column."""
-    return spark.read.parquet(path)
+def read_labelled(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back a labelled output, written with columns ``schema``; without any rows it is an empty table."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_full_chunks(df: DataFrame, shard: str, pos: str, total: str, path: str, state_path: str,

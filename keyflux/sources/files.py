@@ -18,7 +18,8 @@ def _root_path(spark: SparkSession, folder: str) -> str:
 
 
 def _relative(path: F.Column, root: F.Column) -> F.Column:
-    decoded = F.url_decode(path)
+    # A plus sign in a file name is not an escaped blank.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     at = F.instr(decoded, root)
     return F.coalesce(F.when(at > 0, decoded.substr(at + F.length(root), F.lit(1 << 30))), decoded)
 

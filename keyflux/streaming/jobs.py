@@ -221,9 +221,14 @@ def url_view_windows(views: DataFrame, out: str, checkpoint: str, delay: str = "
 
 def periodic_ticks(views: DataFrame, out: str, checkpoint: str, period_ms: int = 3_600_000,
                    delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """Per user, cumulative view counts at ticks anchored at the user's first view, driven by event-time timers."""
+    """Per user, cumulative view counts at ticks anchored at the user's first view, driven by event-time timers.
+
+    Late views count at their user's next tick.
+    """
     v = with_event_time(views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "event_ms"),
                         "event_ms", delay=delay)
+    # The column keeps its watermark but no values, as Spark drops rows whose event time is behind the watermark.
+    v = v.withColumn("event_time", F.lit(None).cast("timestamp").alias("event_time", metadata=v.schema["event_time"].metadata))
     res = _stateful(v, "user_name", p.PeriodicTicks("view_id", "event_ms", "user_name", period_ms),
                     "user_name string, at_ms long, views long", event_time=True)
     return _start(res, out, checkpoint, trigger)

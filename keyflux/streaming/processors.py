@@ -217,7 +217,7 @@ class PreviousRow:
         pdf = _sorted(rows, self.order)
         first = tuple(state.get) if state.exists else None
         for i, c in enumerate(self.cols):
-            prev = pdf[c].shift(1).astype(object)
+            prev = pdf[c].astype(object).shift(1)
             prev.iat[0] = first[i] if first is not None else None
             pdf["prev_" + c] = prev
         lastrow = pdf.iloc[-1]
@@ -256,8 +256,8 @@ class PeriodicTicks:
 
     Runs in event time: the key's timeout is set to its next tick, and once
     the watermark passes it every tick up to the watermark is emitted (also
-    while the key is idle) before the next one is armed.  Rows behind the
-    watermark are late and dropped.  State is the anchor, the next tick, the
+    while the key is idle) before the next one is armed.  Late rows count at the
+    key's next tick.  State is the anchor, the next tick, the
     count emitted so far and the counts of rows waiting for future ticks.
     """
 
@@ -278,7 +278,6 @@ class PeriodicTicks:
             if f is None:
                 f = int(pdf[self.time_ms].iat[0])
             times = pdf[self.time_ms].to_numpy(dtype="int64")
-            times = times[times >= wm] if wm > 0 else times
             ks_new = np.maximum(np.ceil((times - f) / self.period).astype("int64"), next_k)
             for k, c in zip(*np.unique(ks_new, return_counts=True)):
                 pending[int(k)] = pending.get(int(k), 0) + int(c)

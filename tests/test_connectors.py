@@ -53,7 +53,7 @@ def test_labelled_outputs_and_topic_folder(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "id long, label string")
     write_labelled(df, "label", f"{out}/labels")
     assert {"label=a", "label=b"} <= set(os.listdir(f"{out}/labels"))
-    assert sorted(tuple(r) for r in read_labelled(spark, f"{out}/labels").collect()) == [(1, "a"), (2, "b"), (3, "a")]
+    assert sorted(tuple(r) for r in read_labelled(spark, f"{out}/labels", df.schema).collect()) == [(1, "a"), (2, "b"), (3, "a")]
     publish(df.select("id", F.col("label").alias("value")), "t", folder=f"{out}/topics")
     assert spark.read.parquet(f"{out}/topics/t").count() == 3
 

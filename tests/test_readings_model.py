@@ -23,6 +23,10 @@ class Pairs(list):
     pass
 
 
+class Number(str):
+    """The text of a number."""
+
+
 def parse(value):
     if value is None:
         return None
@@ -31,7 +35,7 @@ def parse(value):
         return None
     t = BARE_KEY.sub(lambda m: f'{m.group(1)}"{m.group(2)}":', t.replace("'", '"'))
     try:
-        obj = json.loads(t, object_pairs_hook=Pairs)
+        obj = json.loads(t, object_pairs_hook=Pairs, parse_int=Number, parse_float=Number)
     except ValueError:
         return None
     return obj if isinstance(obj, Pairs) else None
@@ -44,9 +48,16 @@ def text_of(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    if isinstance(v, (list, dict)):
-        return json.dumps(v, separators=(",", ":"))
-    return json.dumps(v)
+    if isinstance(v, Pairs):
+        return "{" + ",".join(f"{json.dumps(k)}:{inner(x)}" for k, x in v) + "}"
+    return "[" + ",".join(map(inner, v)) + "]"
+
+
+def inner(v):
+    """A value as it stands inside an object or array."""
+    if v is None:
+        return "null"
+    return json.dumps(v, ensure_ascii=False) if isinstance(v, str) and not isinstance(v, Number) else text_of(v)
 
 
 def int32(text):
