@@ -14,7 +14,7 @@ import os
 import time
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflux.functions.jsonish import json_string_field
@@ -26,7 +26,7 @@ from keyflux.operators.routing import (gather, map_with_resource, partition_by_k
                                        union_all, with_side)
 from keyflux.operators.running import (cumulative_average_every, latest_by_key, running_count, running_max_by,
                                        running_max_latest)
-from keyflux.operators.sequence import with_position
+from keyflux.operators.sequence import Measure, running, with_position, with_previous
 from keyflux.operators.sketches import approx_distinct_per_window
 from keyflux.operators.windows import (count_window_min_by, sliding_count_window_min_by, tumbling_count,
                                        tumbling_min_by)
@@ -437,3 +437,50 @@ def worker_tagged_readings(spark: SparkSession, folder: str) -> DataFrame:
                                                 time.time() - state["opened"])
 
     return map_with_resource(r, open_audit, tag, close_audit, "msg_id bigint, sensor_text string, worker int")
+
+
+def user_view_sessions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each user's visits: runs of views with no silence above ``gap_ms`` between them, by event time.
+
+    Both scans cut a user's views by the hour, so a busy user is spread over many tasks.
+    """
+    hour = 3_600_000
+    order = ["event_ms", "view_id"]
+    views = read_table(spark, folder, "page_views").select("user_name", "url", *order).where("user_name is not null")
+    timed = with_previous(views, ["user_name"], order, ["event_ms"], "before", hour)
+    follows = F.when(F.col("event_ms") - F.col("before.event_ms") <= gap_ms, F.lit(1)).otherwise(F.lit(0))
+    # A repeated view comes after the copy that starts the visit.
+    visits = running(timed.withColumn("follows", follows), ["user_name"], [*order, "follows"],
+                     [Measure("visit", "sum", 1 - F.col("follows"))], hour)
+    place = F.struct(*order)
+    return visits.groupBy("user_name", "visit").agg(
+        F.timestamp_millis(F.min("event_ms")).alias("session_start"), F.timestamp_millis(F.max("event_ms")).alias("session_end"),
+        F.count("*").alias("views"), F.min_by("url", place).alias("entry_url"), F.max_by("url", place).alias("exit_url")).drop("visit")
+
+
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of both feeds with the number of rows of the other feed that share its key.
+
+    Rows without a partner are also written to an output of their own.
+    """
+    left, right = (read_table(spark, folder, t).select("row_id", "join_key", "event_ms") for t in ("left_events", "right_events"))
+
+    def counted(rows: DataFrame, others: DataFrame, feed: str) -> DataFrame:
+        partners = others.where("join_key is not null").groupBy("join_key").agg(F.count("*").alias("partners"))
+        return rows.join(partners, "join_key", "left").select(
+            F.lit(feed).alias("feed"), "row_id", "join_key", "event_ms", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"))
+
+    out = job_folder(spark, "feed_reconciliation")
+    every = counted(left, right, "left").unionByName(counted(right, left, "right"))
+    write_table(every, f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    write_table(rows.where("partners = 0"), f"{out}/unmatched")
+    return rows
+
+
+def daily_top_pages(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """The most viewed urls of each UTC day; urls with equal views share a place."""
+    day = F.timestamp_millis("event_ms").cast("date").alias("day")
+    views = read_table(spark, folder, "page_views").where("url is not null").groupBy(day, "url").agg(F.count("*").alias("views"))
+    place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("views")))
+    return views.withColumn("place", place).where(F.col("place") <= places).select("day", "place", "url", "views")

@@ -157,7 +157,40 @@ READ_TEXT_LINES = """
 SELECT file_name, CAST(line_no AS BIGINT) AS line_no, regexp_replace(value, '\\r$', '') AS value FROM text_lines
 """
 
+# Visits of each user, separated by more than half an hour without a view.
+USER_VIEW_SESSIONS = """
+WITH v AS (SELECT *, CASE WHEN event_ms - lag(event_ms) OVER w <= 1800000 THEN 0 ELSE 1 END AS starts
+           FROM page_views WHERE user_name IS NOT NULL WINDOW w AS (PARTITION BY user_name ORDER BY event_ms, view_id)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY event_ms, view_id
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM
+      (SELECT user_name, event_ms, view_id, url, max(starts) OVER (PARTITION BY user_name, event_ms, view_id)
+              / count(*) OVER (PARTITION BY user_name, event_ms, view_id) AS starts FROM v)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_name, round(visit) ORDER BY event_ms, view_id) AS a,
+             row_number() OVER (PARTITION BY user_name, round(visit) ORDER BY event_ms DESC, view_id DESC) AS z FROM s)
+SELECT user_name, make_timestamp(min(event_ms) * 1000) AS session_start, make_timestamp(max(event_ms) * 1000) AS session_end,
+       count(*) AS views, max(url) FILTER (a = 1) AS entry_url, max(url) FILTER (z = 1) AS exit_url
+FROM r GROUP BY user_name, round(visit)
+"""
+
+# Every row of both feeds with its number of partners in the other.
+FEED_RECONCILIATION = """
+SELECT 'left' AS feed, row_id, join_key, event_ms,
+       (SELECT count(*) FROM right_events r WHERE r.join_key = l.join_key) AS partners FROM left_events l
+UNION ALL
+SELECT 'right', row_id, join_key, event_ms, (SELECT count(*) FROM left_events l WHERE l.join_key = r.join_key) FROM right_events r
+"""
+
+# The ten most viewed urls of each day, ties included.
+DAILY_TOP_PAGES = """
+SELECT * FROM (SELECT day, rank() OVER (PARTITION BY day ORDER BY views DESC) AS place, url, views FROM (
+    SELECT CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, url, count(*) AS views
+    FROM page_views WHERE url IS NOT NULL GROUP BY 1, 2)) WHERE place <= 10
+"""
+
 BY_JOB = {
+    "user_view_sessions": USER_VIEW_SESSIONS,
+    "feed_reconciliation": FEED_RECONCILIATION,
+    "daily_top_pages": DAILY_TOP_PAGES,
     "page_view_running_count": PAGE_VIEW_RUNNING_COUNT,
     "click_time_average_every_five": CLICK_TIME_AVERAGE_EVERY_FIVE,
     "url_views_per_window": URL_VIEWS_PER_WINDOW,

@@ -17,6 +17,9 @@ JOBS = {
     "two_stream_join_time_bounded": batch.two_stream_join_time_bounded,
     "action_pattern_alerts": batch.action_pattern_alerts,
     "buffered_chunk_writer": batch.buffered_chunk_writer,
+    "user_view_sessions": batch.user_view_sessions,
+    "feed_reconciliation": batch.feed_reconciliation,
+    "daily_top_pages": batch.daily_top_pages,
     "batch_word_count": batch.batch_word_count,
     "tokenize_lines": batch.tokenize_lines,
     "running_word_count": batch.running_word_count_batch,
