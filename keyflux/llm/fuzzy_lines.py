@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.llm.hashing import mix, multipliers, slot_minima
+from keyflux.llm.hashing import mix, multipliers, slot_minima, small_batches
 from keyflux.llm.links import bucket_pairs, connected_components, list_column
 from keyflux.session import materialize
 
@@ -71,7 +71,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "bands": list_column(bands, np.where(np.array(is_first, bool), BANDS, 0)),
         })
 
-    for batch in batches:
+    for batch in small_batches(batches):
         places, fresh, size = [], {}, 0
         for doc_id, row_key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_key", "text"))):
             for line_no, line in enumerate(text.split("\n")):

@@ -106,6 +106,13 @@ def text_bytes(column) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]: bounds[-1]], bounds - bounds[0]
 
 
+def small_batches(batches: Iterator, rows: int = 500) -> Iterator:
+    """The same Arrow record batches in slices of at most ``rows`` rows, so that what is made of one stays small."""
+    for batch in batches:
+        for at in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(at, rows)
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive words; of the whole sequence where it is shorter."""
     n = len(words)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 @dataclass
@@ -69,7 +69,7 @@ def _terms(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "word": list(words), "n": list(words.values())})
 
 
-def fit_language_model(docs: DataFrame, sample_per_language: int = 4_000, least_count: int = 4) -> LanguageModel:
+def fit_language_model(docs: DataFrame, sample_per_language: int = 2_000, least_count: int = 6) -> LanguageModel:
     """Learn word and n-gram frequencies from the ``text`` and ``lang`` of labelled documents.
 
     At most about ``sample_per_language`` documents of each language are read,

@@ -31,7 +31,8 @@ def bucket_pairs(entries: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     entries = entries.select("bucket", "item", "size").dropna()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("item").alias("lo"),
                                           F.max("item").alias("hi")).where("lo < hi").select("bucket", "members")
-    shared = materialize(entries.join(sizes, "bucket"), "shared-buckets")
+    # Few buckets are shared, so their counts fit a hash table and the entries need no sort.
+    shared = materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"), "shared-buckets")
     few = shared.where(F.col("members") <= small)
     pairs = few.select("bucket", F.col("item").alias("a")).join(
         few.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")

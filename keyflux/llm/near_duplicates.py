@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.llm.hashing import mix, multipliers, shingle_sets, slot_minima
+from keyflux.llm.hashing import mix, multipliers, shingle_sets, slot_minima, small_batches
 from keyflux.llm.links import bucket_pairs, connected_components, list_column, similar_pairs
 from keyflux.session import materialize
 
@@ -37,7 +37,7 @@ def chunk_buckets(signature: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
         sizes = np.array([len(s) for s in sets], np.int64)
         buckets = np.zeros((0, CHUNKS * CHUNK_SLOTS), np.int64)
@@ -55,7 +55,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
         values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         yield pa.RecordBatch.from_pydict({

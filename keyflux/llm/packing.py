@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from keyflux.llm.hashing import small_batches
+
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
 # A piece may leave a class's slot empty by one part in this many before it is cut for a smaller one.
@@ -114,7 +116,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -
         def table(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 7, names)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
