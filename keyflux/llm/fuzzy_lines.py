@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, slot_minima, small_batches
-from keyflux.llm.links import bucket_pairs, connected_components, list_column
+from keyflux.llm.links import bucket_pairs, connected_components, list_column, shared_entries
 from keyflux.session import materialize
 
 BANDS, BAND_SLOTS = 10, 3
@@ -122,7 +122,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>"), "fuzzy-lines")
     # Dealt out once, the entries serve both the count of each bucket and the join with it.
     entries = lines.select(F.col("line").alias("item"), F.lit(1).alias("size"), F.explode("bands").alias("bucket")).repartition("bucket")
-    pairs = materialize(bucket_pairs(entries), "fuzzy-lines")
+    pairs = materialize(bucket_pairs(shared_entries(entries)), "fuzzy-lines")
 
     # Joins with texts are merge joins at every size, so that a small run shows what a large one costs.
     compared = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,28 +14,34 @@ from keyflux.session import materialize
 
 SMALL_BUCKET = 16
 HUBS = 3
+BLOCK = 4096
+CELL_SHINGLES, CELL_PAIRS = 1 << 20, 1 << 16
 # Sizes of one step differ by up to an eighth; those of similar sets lie within three steps.
 STEPS, NEAR_STEPS = 8, 3
 
 
-def bucket_pairs(entries: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of items worth comparing, from rows ``(bucket, item, size)``.
-
-    A bucket of at most ``small`` items gives all its pairs.  In a larger one
-    each item is paired with hubs of about its own size, ``HUBS`` for each step of
-    sizes.  A hub is the member that lies in most large buckets: for a crowd of
-    edited copies, the copy closest to what they share.  If two similar items share
-    nothing beyond a hub no larger than they are, both are similar to the hub; if they
-    do, they also share buckets made of that content, and those are small.  The number
-    of pairs thus grows with the entries, not with the square of a crowd.
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """The rows ``(bucket, item, size)`` whose bucket holds several items, with its count of ``members``.
 
-    Rows with a null bucket or item and repeated rows are ignored.
+    Rows with a null bucket or item are left out.
     """
     entries = entries.select("bucket", "item", "size").dropna()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("item").alias("lo"),
                                           F.max("item").alias("hi")).where("lo < hi").select("bucket", "members")
     # Few buckets are shared, so their counts fit a hash table and the entries need no sort.
-    shared = materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"), "shared-buckets")
+    return materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"), "shared-buckets")
+
+
+def bucket_pairs(shared: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of items worth comparing, from :func:`shared_entries`.
+
+    A bucket of at most ``small`` items gives all its pairs.  In a larger one
+    each item is paired with hubs of about its own size, ``HUBS`` for each step of
+    sizes.  A hub is the member that lies in most large buckets: for a crowd of
+    edited copies, the copy closest to what they share.  The number of pairs thus
+    grows with the entries, not with the square of a crowd.  Similar items that no
+    hub brings together are left to :func:`crowd_pairs`.
+    """
     few = shared.where(F.col("members") <= small)
     pairs = few.select("bucket", F.col("item").alias("a")).join(
         few.select("bucket", F.col("item").alias("b")), "bucket").where("a < b").select("a", "b")
@@ -48,6 +57,36 @@ def bucket_pairs(entries: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def slots_apart(a: str, b: str) -> str:
+    """SQL for the number of four-bit slots in which two 64-bit columns differ."""
+    pairs = f"(({a} ^ {b}) | shiftrightunsigned({a} ^ {b}, 1))"
+    return f"bit_count(({pairs} | shiftrightunsigned({pairs}, 2)) & {0x1111111111111111})"
+
+
+def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent: int, apart: int,
+                small: int = SMALL_BUCKET) -> DataFrame:
+    """Pairs ``(a, b)`` in buckets of more than ``small`` items that ``groups`` leaves in different components.
+
+    ``groups`` has ``item, component`` for linked items; ``codes`` has ``item`` and a signature of 32 four-bit
+    slots in ``code_a`` and ``code_b``.  In each bucket the items outside its largest component are held against
+    all items of other components.  Pairs stay whose sizes allow an overlap of ``percent`` and whose signatures
+    differ in at most ``apart`` slots.  A large bucket is dealt out in blocks of about ``BLOCK`` items.
+    """
+    crowd = shared.where(F.col("members") > small).join(groups, "item", "left").withColumn(
+        "component", F.coalesce("component", "item"))
+    main = crowd.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where(
+        "parts > 1").select("bucket", "main")
+    mixed = crowd.join(main, "bucket").join(codes, "item").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+    rest = mixed.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    whole = mixed.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
+    return rest.alias("r").join(whole.alias("w"), ["bucket", "block"]).where(
+        "r.component <> w.component and (w.component = w.main or r.item < w.item)").where(
+        f"100 * least(r.size, w.size) >= {percent} * greatest(r.size, w.size)").where(
+        f"{slots_apart('r.code_a', 'w.code_a')} + {slots_apart('r.code_b', 'w.code_b')} <= {apart}").select(
+        F.least("r.item", "w.item").alias("a"), F.greatest("r.item", "w.item").alias("b")).distinct()
+
+
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """An Arrow column of lists of the given lengths, from their values one after another."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), pa.array(values))
@@ -64,6 +103,48 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("in_a") + F.size("in_b") - both)).select("a", "b")
 
 
+def _overlaps(percent: int):
+    """A function from the pairs and the sets of one cell to those pairs that overlap enough."""
+    def overlaps(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        lists = sets.column("shingles").combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        distinct, values = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+        rows = pd.DataFrame({"item": sets.column("item").to_numpy(), "row": np.arange(len(sizes))})
+        # An item with several sets is compared by each of them.
+        placed = pairs.select(["a", "b"]).to_pandas().merge(rows, left_on="a", right_on="item").merge(
+            rows, left_on="b", right_on="item", suffixes=("_a", "_b"))
+        marked, linked = np.zeros(len(distinct), bool), []
+        for row, own in placed.groupby("row_a"):
+            mine = values[starts[row]: starts[row] + sizes[row]]
+            marked[mine] = True
+            others = own["row_b"].to_numpy()
+            theirs = np.concatenate([values[starts[o]: starts[o] + sizes[o]] for o in others])
+            both = np.add.reduceat(marked[theirs], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            marked[mine] = False
+            linked.append(own[["a", "b"]][100 * both >= percent * (sizes[row] + sizes[others] - both)])
+        return pa.Table.from_pandas(pd.concat(linked) if linked else placed[["a", "b"]], pairs.schema.remove(2), preserve_index=False)
+
+    return overlaps
+
+
+def similar_crowd_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The same as :func:`similar_pairs` for pairs in which each item occurs many times; sets must not be empty.
+
+    Items are dealt into blocks.  Each two blocks with pairs between them make a cell, and a set is sent once to
+    every cell that needs it, not once for every pair.  The number of blocks grows with the sets and the pairs, so
+    that a cell holds about ``CELL_SHINGLES`` of each block and ``CELL_PAIRS`` pairs.
+    """
+    ends = pairs.select(F.col("a").alias("item")).union(pairs.select("b")).distinct()
+    needed = materialize(sets.join(ends, "item", "left_semi"), "crowd-sets")
+    total = needed.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    blocks = F.lit(math.ceil(max(total / CELL_SHINGLES, math.sqrt(pairs.count() / CELL_PAIRS), 1)))
+    cells = pairs.select("a", "b", (F.pmod(F.xxhash64("a"), blocks) * blocks + F.pmod(F.xxhash64("b"), blocks)).alias("cell"))
+    sent = cells.select("cell", F.col("a").alias("item")).union(cells.select("cell", "b")).distinct().join(needed, "item")
+    return cells.groupBy("cell").cogroup(sent.withColumnRenamed("cell", "at").groupBy("at")).applyInArrow(
+        _overlaps(percent), "a bigint, b bigint")
+
+
 def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """The component of every linked item: rows ``(item, component)`` from links ``(a, b)``.
 

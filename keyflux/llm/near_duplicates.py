@@ -20,10 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, shingle_sets, slot_minima, small_batches
-from keyflux.llm.links import bucket_pairs, connected_components, list_column, similar_pairs
+from keyflux.llm.links import (
+    bucket_pairs,
+    connected_components,
+    crowd_pairs,
+    list_column,
+    shared_entries,
+    similar_crowd_pairs,
+    similar_pairs,
+)
 from keyflux.session import materialize
 
 CHUNKS, CHUNK_SLOTS = 8, 4
+MOST_APART = 2 * CHUNKS - 1
 SHINGLE_WORDS = 5
 
 
@@ -36,20 +45,29 @@ def chunk_buckets(signature: np.ndarray) -> np.ndarray:
     return mix(total - weighted + left_out).reshape(len(signature), -1).view(np.int64)
 
 
+def slot_codes(signature: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers for each signature, holding the lowest four bits of its 32 values."""
+    low = (signature.astype(np.uint64) & np.uint64(15)).reshape(len(signature), 2, 16)
+    return (low << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
         sizes = np.array([len(s) for s in sets], np.int64)
-        buckets = np.zeros((0, CHUNKS * CHUNK_SLOTS), np.int64)
+        buckets, codes = np.zeros((0, CHUNKS * CHUNK_SLOTS), np.int64), np.zeros((len(sets), 2), np.int64)
         if sizes.sum():
             filled = sizes > 0
             starts = (np.cumsum(sizes) - sizes)[filled]
-            buckets = chunk_buckets(slot_minima(np.concatenate(sets), starts, CHUNKS * CHUNK_SLOTS))
+            signature = slot_minima(np.concatenate(sets), starts, CHUNKS * CHUNK_SLOTS)
+            buckets, codes[filled] = chunk_buckets(signature), slot_codes(signature)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
             "n_shingles": sizes,
             "sum_hash": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
             "xor_hash": np.array([np.bitwise_xor.reduce(mix(s)) for s in sets], np.uint64).view(np.int64),
+            "code_a": codes[:, 0],
+            "code_b": codes[:, 1],
             "buckets": list_column(buckets.ravel(), np.where(sizes > 0, CHUNKS * CHUNK_SLOTS, 0)),
         })
 
@@ -77,30 +95,41 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     all.  Other columns are ignored.
     """
     signed = materialize(docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id bigint, n_shingles bigint, sum_hash bigint, xor_hash bigint, buckets array<bigint>"),
-        "near-duplicates")
+        _sign, "doc_id bigint, n_shingles bigint, sum_hash bigint, xor_hash bigint, code_a bigint, code_b bigint, "
+               "buckets array<bigint>"), "near-duplicates")
     content = ["n_shingles", "sum_hash", "xor_hash"]
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     # Joins with whole texts or sets are merge joins at every size, so that a small run shows what a large one costs.
     # Equal sets form one class, named by its smallest id; only classes are compared.
     classes = materialize(filled.groupBy(content).agg(F.min("doc_id").alias("class_id")), "near-duplicates")
-    entries = signed.join(classes, [*content]).where("doc_id = class_id").select(
+    entries = signed.join(classes, content).where("doc_id = class_id").select(
         F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
-    pairs = materialize(bucket_pairs(entries), "near-duplicates")
+    shared = shared_entries(entries)
+    pairs = materialize(bucket_pairs(shared), "near-duplicates")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id bigint, shingles array<bigint>"), "near-duplicates")
-    links = similar_pairs(pairs, sets.withColumnRenamed("doc_id", "item"), percent)
+        _sets, "doc_id bigint, shingles array<bigint>"), "near-duplicates").withColumnRenamed("doc_id", "item")
+    links = similar_pairs(pairs, sets, percent)
     # Rows of one id with different texts belong to several classes, which their id ties together.
     ties = filled.join(classes, content).where("doc_id <> class_id").groupBy("doc_id").agg(
         F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a <> b").select("a", "b")
-    groups = connected_components(links.union(ties))
-
-    placed = classes.join(groups, F.col("class_id") == F.col("item"), "left").select(
-        *content, F.coalesce("component", "class_id").alias("reached"))
+    groups = materialize(connected_components(links.union(ties)), "near-duplicates")
+
+    # Members of crowds that their hubs did not link are held against the whole crowd; all of these have their sets ready.
+    codes = filled.select(F.col("doc_id").alias("item"), "code_a", "code_b").distinct()
+    late = similar_crowd_pairs(
+        materialize(crowd_pairs(shared, groups, codes, percent, MOST_APART), "near-duplicates"), sets, percent)
+    for end in ("a", "b"):
+        late = late.join(groups.select(F.col("item").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+    merged = connected_components(late.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
+
+    reached = F.coalesce("component", "class_id")
+    placed = classes.join(groups, F.col("class_id") == F.col("item"), "left").select(*content, reached.alias("reached")).join(
+        merged.select(F.col("item").alias("reached"), F.col("component").alias("merged")), "reached", "left").select(
+        *content, F.coalesce("merged", "reached").alias("reached"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("reached", "doc_id"))
-    return signed.drop("buckets").join(placed, content, "left").select(
+    return signed.select("doc_id", *content).join(placed, content, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 

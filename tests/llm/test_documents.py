@@ -94,6 +94,25 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == {None, *want.values()}
 
 
+def test_crowd_members_without_a_linked_hub_are_compared_with_all(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK", 8)
+    monkeypatch.setattr(links, "CELL_SHINGLES", 50)
+    r = random.Random(5)
+    sets = {i: sorted({*range(20), *(r.randrange(20, 26) for _ in range(5))} - {r.randrange(20)}) for i in range(60)}
+    shared = spark.createDataFrame([(1, i, len(s), 60) for i, s in sets.items()], "bucket int, item bigint, size int, members int")
+    groups = {i: 0 for i in range(30)} | {i: 30 for i in range(30, 40)}
+    codes = spark.createDataFrame([(i, 0, 3 if i == 50 else 0) for i in sets], "item bigint, code_a bigint, code_b bigint")
+    pairs = links.crowd_pairs(shared, spark.createDataFrame([*groups.items()], "item bigint, component bigint"), codes, 75, 0)
+    apart = {(a, b) for a in sets for b in sets if a < b and groups.get(a, a) != groups.get(b, b) and 50 not in (a, b)
+             and 100 * min(len(sets[a]), len(sets[b])) >= 75 * max(len(sets[a]), len(sets[b]))}
+    assert {tuple(p) for p in pairs.collect()} == apart
+    near = {(a, b) for a, b in apart if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})}
+    shingles = spark.createDataFrame([*sets.items()], "item bigint, shingles array<bigint>")
+    assert near and near != apart
+    assert {tuple(p) for p in links.similar_crowd_pairs(pairs, shingles, 75).collect()} == near
+    assert {tuple(p) for p in links.similar_pairs(pairs, shingles, 75).collect()} == near
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 3), (None, 5)], "a bigint, b bigint")
     got = {r.item: r.component for r in links.connected_components(chain).collect()}
