@@ -32,11 +32,11 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"), "shared-buckets")
 
 
-def bucket_pairs(shared: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
+def bucket_pairs(shared: DataFrame, small: int = SMALL_BUCKET, hubs_per_step: int = HUBS) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of items worth comparing, from :func:`shared_entries`.
 
     A bucket of at most ``small`` items gives all its pairs.  In a larger one
-    each item is paired with hubs of about its own size, ``HUBS`` for each step of
+    each item is paired with hubs of about its own size, ``hubs_per_step`` for each step of
     sizes.  A hub is the member that lies in most large buckets: for a crowd of
     edited copies, the copy closest to what they share.  The number of pairs thus
     grows with the entries, not with the square of a crowd.  Similar items that no
@@ -48,7 +48,7 @@ def bucket_pairs(shared: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     crowd = shared.where(F.col("members") > small).select(
         "bucket", "item", F.floor(F.log(F.greatest("size", F.lit(1))) * STEPS).alias("step"))
     rank = crowd.groupBy("item").agg(F.count("*").alias("crowds"))
-    part = F.pmod(F.xxhash64("item", "bucket"), F.lit(HUBS))
+    part = F.pmod(F.xxhash64("item", "bucket"), F.lit(hubs_per_step))
     hubs = crowd.join(rank, "item").groupBy("bucket", "step", part).agg(
         F.max_by("item", F.struct("crowds", -F.col("item"))).alias("hub")).select("bucket", "hub", F.col("step").alias("hub_step"))
     stars = crowd.join(hubs, "bucket").where("item <> hub").where(

@@ -105,7 +105,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     entries = signed.join(classes, content).where("doc_id = class_id").select(
         F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     shared = shared_entries(entries)
-    pairs = materialize(bucket_pairs(shared), "near-duplicates")
+    # One hub for each size will do, since crowd_pairs finds what it misses.
+    pairs = materialize(bucket_pairs(shared, hubs_per_step=1), "near-duplicates")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
