@@ -65,7 +65,7 @@ def _terms(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = {}
         for lang, text in zip(batch["lang"], batch["text"]):
             counts.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
-        for lang, words in counts.items():
+        for lang, words in ((lang, words) for lang, words in counts.items() if words):
             yield pd.DataFrame({"lang": lang, "word": list(words), "n": list(words.values())})
 
 
@@ -74,9 +74,9 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 2_000, least_
 
     At most about ``sample_per_language`` documents of each language are read,
     chosen evenly by a hash of their text, so the model's size does not grow
-    with the corpus.  Terms seen fewer than ``least_count`` times are left out.
-    Rows without a text or language are ignored; with no rows left, the model
-    knows no language.
+    with the corpus.  Terms that no language has ``least_count`` times are left out.
+    Rows without a text or language are ignored, and so are languages whose texts
+    hold no known term; with none left, the model knows no language.
     """
     labelled = docs.select("lang", "text").dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -94,19 +94,23 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 2_000, least_
         "lang", "width", F.expr("substring(marked, at, width)").alias("term")).agg(F.sum("n").alias("n"))
     terms = words.select("lang", F.lit(0).alias("width"), F.concat(F.lit(" "), "word", F.lit(" ")).alias("term"), "n") \
         .unionByName(grams)
-    totals = {(r["lang"], r["width"]): r["n"] for r in terms.groupBy("lang", "width").agg(F.sum("n").alias("n")).collect()}
-    counted = terms.where(F.col("n") >= least_count).toPandas()
-    languages = sorted(sizes)
+    # What any language has often enough is known, and then counts in every language that has it at all.
+    counted = terms.groupBy("width", "term").agg(F.max("n").alias("most"), F.collect_list(F.struct("lang", "n")).alias(
+        "counts")).where(F.col("most") >= least_count).select("width", "term", F.inline("counts")).toPandas()
+    languages = sorted(set(counted["lang"]))
     index = {t: i for i, t in enumerate(dict.fromkeys(counted["term"]))}
     column = {lang: i for i, lang in enumerate(languages)}
     widths = np.zeros(len(index), np.int64)
     rows = counted["term"].map(index).to_numpy(np.int64)
     cols = counted["lang"].map(column).to_numpy(np.int64)
     widths[rows] = counted["width"]
-    total = np.array([[totals.get((lang, w), 1) for w in range(LONGEST_GRAM + 1)] for lang in languages], float)
-    # A term that a language lacks counts as half an occurrence there.
-    scores = np.log(0.5 / total.T[widths])
-    scores[rows, cols] = np.log(counted["n"].to_numpy(float) / total[cols, counted["width"]])
+    # Half an occurrence more for every known term.  In each language the shares of the known terms of one width
+    # add up to one, so that a language with little text favours none that it lacks.
+    counts = np.full((len(index), len(languages)), 0.5)
+    counts[rows, cols] += counted["n"].to_numpy(float)
+    total = np.zeros((LONGEST_GRAM + 1, len(languages)))
+    np.add.at(total, widths, counts)
+    scores = np.log(counts / total[widths])
     return LanguageModel(languages, index, scores.astype(np.float32), np.zeros(len(languages), np.float32))
 
 

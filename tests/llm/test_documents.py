@@ -227,6 +227,15 @@ def test_languages_and_unknown_words(spark):
     assert {r.lang_pred for r in language_id.predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_little_text_does_not_take_over(spark):
+    rows = [(prose(n, 200), "xx") for n in range(40)] + [(prose(n, 200).translate(str.maketrans("abdei", "vwzyq")), "yy") for n in range(40, 80)]
+    rare = [("hapax fugit grex", "rare"), ("123 456", "none")]
+    model = language_id.fit_language_model(spark.createDataFrame(rows + rare, "text string, lang string"))
+    assert model.languages == ["rare", "xx", "yy"]
+    out = language_id.predict_languages(spark.createDataFrame(rows, "text string, lang string"), model).collect()
+    assert all(r.lang_pred == r.lang for r in out)
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).upper().replace(" ", "!! ")) for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id bigint, text string")
