@@ -18,10 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, slot_minima, small_batches
-from keyflux.llm.links import bucket_pairs, connected_components, list_column, shared_entries
+from keyflux.llm.links import (
+    bucket_pairs,
+    connected_components,
+    crowd_pairs,
+    list_column,
+    shared_entries,
+    similar_crowd_pairs,
+)
+from keyflux.llm.near_duplicates import slot_codes
 from keyflux.session import materialize
 
 BANDS, BAND_SLOTS = 10, 3
+# Lines with a similarity of 0.75 differ in more of their 30 values about once in 100,000 times.
+MOST_APART = 17
 RUN_CHARS = 12
 LEAST_CHARS = 20
 _GROUP_CHARS = 1 << 17
@@ -56,11 +66,12 @@ def run_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each line; its bands stand only beside its first copy in a group of documents."""
+    """A row for each line; its bands and codes stand only beside its first copy in a group of documents."""
     def rows(places: list[tuple], fresh: dict[str, int]) -> pa.RecordBatch:
-        bands = np.zeros(0, np.int64)
+        bands, codes = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
         if fresh:
             minima = slot_minima(*run_hashes(list(fresh)), BANDS * BAND_SLOTS).astype(np.uint64)
+            codes = slot_codes(np.pad(minima, ((0, 0), (0, 32 - BANDS * BAND_SLOTS))))
             weighted = mix(minima + np.uint64(1)) * multipliers(BANDS * BAND_SLOTS, 37)
             bands = mix(weighted.reshape(-1, BANDS, BAND_SLOTS).sum(axis=2, dtype=np.uint64)
                         + multipliers(BANDS, 41)).ravel().view(np.int64)
@@ -69,6 +80,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": pa.array(doc_id, pa.int64()), "row_key": pa.array(row_key, pa.int64()),
             "line_no": pa.array(line_no, pa.int32()), "line": pa.array(line, pa.int64()),
             "bands": list_column(bands, np.where(np.array(is_first, bool), BANDS, 0)),
+            "codes": list_column(codes.ravel(), np.where(np.array(is_first, bool), 2, 0)),
         })
 
     for batch in small_batches(batches):
@@ -86,6 +98,18 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(places, fresh)
 
 
+def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of each line."""
+    for batch in small_batches(batches):
+        lines = [plain_line(line) for line in batch.column("text").to_pylist()]
+        runs, starts = run_hashes(lines) if lines else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        sets = [np.unique(s) for s in np.split(runs, starts[1:])] if lines else []
+        yield pa.RecordBatch.from_pydict({
+            "item": batch.column("item"),
+            "shingles": list_column(np.concatenate(sets or [runs]).view(np.int64), np.array([len(s) for s in sets], np.int64)),
+        })
+
+
 def _resemble(percent: int):
     """A function that tells whether lines side by side overlap in at least ``percent`` of their runs."""
     def resemble(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -119,10 +143,14 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     keyed = _keyed(docs.select("doc_id", "text").where("text is not null"))
     lines = materialize(keyed.select("doc_id", "row_key", "text").mapInArrow(
-        _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>"), "fuzzy-lines")
-    # Dealt out once, the entries serve both the count of each bucket and the join with it.
-    entries = lines.select(F.col("line").alias("item"), F.lit(1).alias("size"), F.explode("bands").alias("bucket")).repartition("bucket")
-    pairs = materialize(bucket_pairs(shared_entries(entries)), "fuzzy-lines")
+        _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>, "
+                    "codes array<bigint>"), "fuzzy-lines")
+    # Dealt out once, the entries serve their own reduction to distinct lines, the count of each bucket and the join with it.
+    entries = lines.select(F.col("line").alias("item"), F.lit(1).alias("size"), F.explode("bands").alias("bucket")).repartition(
+        "bucket").distinct()
+    shared = shared_entries(entries)
+    # One hub will do, since crowd_pairs finds what it misses.
+    pairs = materialize(bucket_pairs(shared, hubs_per_step=1), "fuzzy-lines")
 
     # Joins with texts are merge joins at every size, so that a small run shows what a large one costs.
     compared = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
@@ -137,7 +165,14 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("in_a")), "a").join(
         texts.select(F.col("item").alias("b"), F.col("text").alias("in_b")), "b").where(
         _resemble(percent)("in_a", "in_b")).select("a", "b")
-    groups = connected_components(links)
+    linked = materialize(links, "fuzzy-lines")
+
+    # Lines of a crowd that its hub did not link are held against the whole crowd; all of these have their texts ready.
+    codes = lines.where("size(codes) > 0").select(
+        F.col("line").alias("item"), F.col("codes")[0].alias("code_a"), F.col("codes")[1].alias("code_b")).distinct()
+    crowded = materialize(crowd_pairs(shared, connected_components(linked), codes, percent, MOST_APART), "fuzzy-lines")
+    late = similar_crowd_pairs(crowded, texts.mapInArrow(_run_sets, "item bigint, shingles array<bigint>"), percent)
+    groups = connected_components(linked.union(late))
 
     placed = lines.select("doc_id", "row_key", "line_no", "line").join(
         groups.withColumnRenamed("item", "line"), "line", "left").select(

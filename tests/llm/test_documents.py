@@ -136,6 +136,23 @@ def test_repeated_lines_match_all_pairs(docs, texts):
     assert got == want
 
 
+def test_similar_lines_of_a_crowd_are_linked_without_a_hub(spark):
+    # Made-up variants of one line: each is like one other, but too far from all the rest.
+    r, lines = random.Random(7), []
+    template = "".join(r.choice("abdeiklmnorstu") for _ in range(400))
+    for _ in range(60):
+        common = [(r.randrange(400), r.choice("0123456789")) for _ in range(2)]
+        for _ in range(2):
+            line = list(template)
+            for at, c in [*common, *((r.randrange(400), r.choice("0123456789")) for _ in range(2))]:
+                line[at] = c
+            lines.append("".join(line))
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id bigint, text string")
+    got = {r.doc_id: r.kept_doc_id for r in fuzzy_lines.repeated_lines(docs).collect()}
+    runs = {i: {p[k:k + 12] for k in range(len(p) - 11)} for i, p in enumerate(lines)}
+    assert got == components(list(runs), lambda a, b: 100 * len(runs[a] & runs[b]) >= 75 * len(runs[a] | runs[b]))
+
+
 def test_repeated_spans_keep_the_first_occurrence(spark):
     passage = "This made up passage has many words in it. They come back word for word in other texts. Nothing else does."
     rows = [(1, f"Start here. {passage} End."), (2, f"Other words. {passage} More."), (3, "Short. Text."), (None, None), (5, "")]
