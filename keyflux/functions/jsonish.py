@@ -20,12 +20,14 @@ LOOSE_JSON_OPTIONS = {
 }
 
 # Text of a signed decimal integer: optional sign, then digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # A number in value position, after any strings, bare words and marks; a number is turned into a marked
 # string before parsing, which keeps its text, and the mark tells it from a string afterwards.
 NUMBER_MARK = "\uf8f5"
 NUMBER_VALUE = (r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[\p{L}_$][\w$]*+|[^"'\w$-]++)*+)"""
                 r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])""")
+# Closes the array that a text is parsed in; anything after the object but white space keeps it from being read.
+END_MARK = f'{{"{NUMBER_MARK}end":"1"}}'
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -33,22 +35,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_object(text) -> Column:
+def json_object(text, numbers_as_written: bool = False) -> Column:
     """``map<string,string>`` of the top-level entries when ``text`` is exactly one JSON object, else null.
 
     Surrounding white space is ignored.  Blank text, syntax errors, truncated
     text, top-level arrays, numbers, strings and ``null`` give null, and so
-    does anything after the object: the text is parsed as the only element
-    of a JSON array, so a second value is a syntax error.  ``{}`` gives an
-    empty map.  Repeated keys stay in the map in text order and numbers carry a
-    mark, so lookups go through :func:`json_field`, which takes the last value and
-    removes the mark.
+    does anything after the object: the text is parsed as the first of two
+    elements of a JSON array, and the second must be found where the text ends.
+    ``{}`` gives an empty map.  Repeated keys stay in the map in text order, so lookups
+    go through :func:`json_field`, which takes the last value.
+
+    Whole numbers keep their text.  Others may be rewritten (``1.50`` to ``1.5``)
+    unless ``numbers_as_written``, which marks every number before parsing and
+    costs about as much again; lookups remove the mark.
     """
     t = _col(text)
-    marked = F.regexp_replace(t, NUMBER_VALUE, f'$1"{NUMBER_MARK}$2"')
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>", LOOSE_JSON_OPTIONS)
-    one = F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
-    return F.when(t.rlike(r"\}\s*$"), one)
+    body = F.regexp_replace(t, NUMBER_VALUE, f'$1"{NUMBER_MARK}$2"') if numbers_as_written else t
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(f",{END_MARK}]")), "array<map<string,string>>", LOOSE_JSON_OPTIONS)
+    closed = (F.size(parsed) == 2) & F.map_contains_key(F.try_element_at(parsed, F.lit(2)), F.lit(f"{NUMBER_MARK}end"))
+    return F.when(t.rlike(r"\}\s*\z") & closed, F.try_element_at(parsed, F.lit(1)))
 
 
 def json_field(obj: Column, key: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Y-M-D h:m:s.F as digit fields at the start of the text.
-DEVICE_TIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)\.([0-9]+)"
+DEVICE_TIME_PATTERN = r"\A[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+\.[0-9]+"
 
 MS_PER_SECOND = 1000
 MS_PER_MINUTE = 60 * MS_PER_SECOND
@@ -27,18 +27,10 @@ MS_PER_DAY = 24 * MS_PER_HOUR
 MOST_MS = (2 ** 63 - 1) // 1000
 
 
-def _field(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, DEVICE_TIME_PATTERN, i).try_cast("bigint")
-
-
-def device_time_matches(text: Column) -> Column:
-    """True when ``text`` starts with the seven digit fields of a device time."""
-    return F.coalesce(text.rlike(DEVICE_TIME_PATTERN), F.lit(False))
-
-
 def device_time_to_timestamp(text: Column) -> Column:
     """Timestamp of device time text, or null when the text does not start with ``Y-M-D h:m:s.F``."""
-    y, mo, d, h, mi, s, ms = (_field(text, i) for i in range(1, 8))
+    fields = F.split(F.regexp_extract(text, DEVICE_TIME_PATTERN, 0), "[- :.]")
+    y, mo, d, h, mi, s, ms = (F.get(fields, F.lit(i)).try_cast("bigint") for i in range(7))
     months = F.try_add(F.try_multiply(y, F.lit(12)), mo - 1)
     month_start = F.try_make_timestamp(
         F.floor(months / 12).try_cast("int"), (F.pmod(months, F.lit(12)) + 1).try_cast("int"),
@@ -50,7 +42,7 @@ def device_time_to_timestamp(text: Column) -> Column:
         offset = F.try_add(offset, F.try_multiply(part, F.lit(unit)))
     epoch_ms = F.try_add(F.unix_millis(month_start), offset)
     in_range = F.abs(epoch_ms) <= MOST_MS
-    return F.when(device_time_matches(text) & in_range, F.timestamp_millis(epoch_ms))
+    return F.when(in_range, F.timestamp_millis(epoch_ms))
 
 
 def render_device_time(ts: Column) -> Column:

@@ -36,13 +36,13 @@ def fence(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
-def with_json(df: DataFrame, col: str = "value", out: str = "_obj") -> DataFrame:
+def with_json(df: DataFrame, col: str = "value", out: str = "_obj", numbers_as_written: bool = False) -> DataFrame:
     """Add the parsed object of ``col`` as a map column (null when the text is not one JSON object).
 
     Each row is parsed once, however many fields, checks and filters read
     the map afterwards (see :func:`fence`).
     """
-    return fence(df.withColumn(out, json_object(F.col(col))), [out])
+    return fence(df.withColumn(out, json_object(F.col(col), numbers_as_written)), [out])
 
 
 def validate_json(df: DataFrame, col: str = "value") -> DataFrame:
@@ -56,14 +56,6 @@ def split_valid_json(df: DataFrame, col: str = "value") -> tuple[DataFrame, Data
     return flagged.filter("valid"), flagged.filter(~F.col("valid"))
 
 
-def _typed_fields(obj: Column) -> tuple[Column, Column, Column, Column]:
-    sensor_id = int32_from_text(json_field(obj, "id"))
-    num = int32_from_text(json_field(obj, "num"))
-    time_text = json_field(obj, "time")
-    reading_time = device_time_to_timestamp(time_text)
-    return sensor_id, num, time_text, reading_time
-
-
 def classify_readings(df: DataFrame, col: str = "value") -> DataFrame:
     """Add ``status``, ``sensor_id``, ``reading_time`` and ``num`` to every row; never fails on a bad row.
 
@@ -73,17 +65,21 @@ def classify_readings(df: DataFrame, col: str = "value") -> DataFrame:
     """
     parsed = with_json(df, col)
     obj = F.col("_obj")
-    sensor_id, num, _, reading_time = _typed_fields(obj)
-    typed = fence(parsed.select("*", sensor_id.alias("_sid"), num.alias("_num"), reading_time.alias("_rt")),
+    texts = fence(parsed.select(*df.columns, obj.isNotNull().alias("_json"), json_field(obj, "id").alias("_sid"),
+                                json_field(obj, "num").alias("_num"), json_field(obj, "time").alias("_rt")),
+                  ["_json", "_sid", "_num", "_rt"])
+    typed = fence(texts.select(*df.columns, "_json", int32_from_text(F.col("_sid")).alias("_sid"),
+                               int32_from_text(F.col("_num")).alias("_num"),
+                               device_time_to_timestamp(F.col("_rt")).alias("_rt")),
                   ["_sid", "_num", "_rt"])
     ok = F.col("_sid").isNotNull() & F.col("_num").isNotNull() & F.col("_rt").isNotNull()
-    status = (F.when(F.col("_obj").isNull(), F.lit(NOT_JSON))
+    status = (F.when(~F.col("_json"), F.lit(NOT_JSON))
               .when(ok, F.lit(READING)).otherwise(F.lit(BAD_FIELD)))
     return (typed.withColumn("status", status)
             .withColumn("sensor_id", F.when(ok, F.col("_sid")))
             .withColumn("reading_time", F.when(ok, F.col("_rt")))
             .withColumn("num", F.when(ok, F.col("_num")))
-            .drop("_obj", "_sid", "_num", "_rt"))
+            .drop("_json", "_sid", "_num", "_rt"))
 
 
 def parse_readings(df: DataFrame, col: str = "value", on_error: str = "drop") -> DataFrame:
@@ -115,7 +111,9 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 
 def filter_json_equals(df: DataFrame, field: str, value: str, col: str = "value") -> DataFrame:
     """Rows whose JSON ``field``, as text, equals ``value`` exactly; invalid lines and missing fields drop."""
-    return with_json(df, col).filter(json_field(F.col("_obj"), field) == F.lit(value)).drop("_obj")
+    whole = value.removeprefix("-").isdecimal()
+    parsed = with_json(df, col, numbers_as_written=not whole)
+    return parsed.filter(json_field(F.col("_obj"), field) == F.lit(value)).drop("_obj")
 
 
 def json_key_counts(df: DataFrame, col: str = "value") -> DataFrame:
@@ -125,7 +123,8 @@ def json_key_counts(df: DataFrame, col: str = "value") -> DataFrame:
 
 def json_entries(df: DataFrame, col: str = "value", sep: str = "_") -> DataFrame:
     """One row per distinct top-level key: ``entry_key`` and ``entry`` = key + sep + value text."""
-    exploded = with_json(df, col).select(*df.columns, F.explode(json_last_entries(F.col("_obj"))).alias("_e"))
+    parsed = with_json(df, col, numbers_as_written=True)
+    exploded = parsed.select(*df.columns, F.explode(json_last_entries(F.col("_obj"))).alias("_e"))
     return (exploded.withColumn("entry_key", F.col("_e.key"))
             .withColumn("entry", F.concat(F.col("_e.key"), F.lit(sep), F.col("_e.value")))
             .drop("_e"))
@@ -147,7 +146,7 @@ def json_report_items(df: DataFrame, value: str) -> DataFrame:
     each top-level entry, and 'match' rows hold the raw text of messages
     whose ``id`` field equals ``value``.
     """
-    parsed = with_json(df.select("msg_id", "value"), "value", "_o")
+    parsed = with_json(df.select("msg_id", "value"), "value", "_o", numbers_as_written=True)
     o = F.col("_o")
     key_count = F.array(F.struct(F.lit("key_count").alias("branch"), json_key_count(o).cast("string").alias("item")))
     entries = F.coalesce(F.transform(json_last_entries(o), lambda e: F.struct(

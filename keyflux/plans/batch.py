@@ -276,9 +276,9 @@ def json_line_report(spark: SparkSession, folder: str, value: str = MATCH_ID) ->
 def normalize_reading_times(spark: SparkSession, folder: str) -> DataFrame:
     """Device time text of every valid message with a time field, and its timestamp (null when unparseable)."""
     from keyflux.functions.times import device_time_to_timestamp
-    m = rd.with_json(messages(spark, folder).select("msg_id", "value")).select(
+    m = rd.with_json(messages(spark, folder).select("msg_id", "value"), numbers_as_written=True).select(
         "msg_id", json_string_field(F.col("_obj"), "time").alias("time_text"))
-    return m.filter(F.col("time_text").isNotNull()).select(
+    return rd.fence(m, ["time_text"]).filter(F.col("time_text").isNotNull()).select(
         "msg_id", "time_text", device_time_to_timestamp(F.col("time_text")).alias("reading_time"))
 
 

@@ -23,6 +23,23 @@ def test_numbers_keep_their_text(spark, text, want):
     assert {r.entry for r in got} == want
 
 
+@pytest.mark.parametrize("text, valid", [
+    ('{"a":1}', True), (' {"a":1}\n', True), ("{}", True), ('{"a":[{"b":1}]}', True), ('{"a":"]}"}', True),
+    ('{"a":1}]}', False), ('{"a":1}]{"b":2}', False), ('{"a":1},{"b":2}', False), ('{"a":1}{"b":2}', False),
+    ('{"a":1}],[{"b":2}', False), ('{"a":1} x}', False), ('[{"a":1}]', False), ('{"a":1},', False), ("}", False), ("", False), (None, False),
+])
+def test_only_one_json_object_is_valid(spark, text, valid):
+    df = spark.createDataFrame([(text,)], "value string")
+    assert rd.validate_json(df).first().valid == valid
+    assert (rd.json_entries(df).count() > 0) == (valid and text != "{}")
+
+
+@pytest.mark.parametrize("sensor, ok", [("7", True), ("+7", True), ("7\\n", False), (" 7", False), ("7.0", False), ("", False)])
+def test_sensor_id_is_digits_only(spark, sensor, ok):
+    text = f'{{"id":"{sensor}","num":1,"time":"2024-03-04 12:24:35.0608"}}'
+    assert rd.parse_readings(spark.createDataFrame([(text,)], "value string")).count() == int(ok)
+
+
 def test_parsing_starts_no_job_while_planning(spark):
     spark.sparkContext.setJobGroup("planning", "planning")
     rd.with_json(spark.range(9).groupBy((F.col("id") % 3).cast("string").alias("value")).count())
