@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from keyflux.llm.decontamination import with_items_found
 from keyflux.llm.fuzzy_lines import repeated_lines
+from keyflux.llm.infilling import fill_in_middle, restored_text
 from keyflux.llm.language_id import fit_language_model, predict_languages
 from keyflux.llm.near_duplicates import near_duplicate_groups
 from keyflux.llm.packing import pack_documents
 from keyflux.llm.quality import fit_quality_model, score_quality
 from keyflux.llm.repeated_spans import drop_repeated_spans
 from keyflux.llm.shards import shard_documents
+from keyflux.llm.source_divergence import source_divergence
+from keyflux.llm.word_encoding import encode_documents
 from keyflux.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def ranks_file() -> str:
@@ -76,3 +80,28 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = fold(4) == 2
     model = fit_language_model(docs.where(~held_out))
     return predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def _sha256(text: str | Column) -> Column:
+    """The hex SHA-256 of a text's UTF-8 bytes."""
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of the text that they decode to."""
+    encoded = encode_documents(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                          _sha256("decoded").alias("decoded_sha256"))
+
+
+def document_source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's word use lies from the other sources of its language, and by which terms."""
+    return source_divergence(read_table(spark, sf_dir, "documents"))
+
+
+def infilling_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, as digests of the output and of the text restored from it."""
+    return fill_in_middle(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"),
+        _sha256(restored_text()).alias("restored_sha256"))
