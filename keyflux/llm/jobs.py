@@ -17,7 +17,7 @@ from keyflux.llm.quality import fit_quality_model, score_quality
 from keyflux.llm.repeated_spans import drop_repeated_spans
 from keyflux.llm.shards import shard_documents
 from keyflux.llm.source_divergence import source_divergence
-from keyflux.llm.word_encoding import encode_documents
+from keyflux.llm.word_encoding import decode_documents, encode_documents
 from keyflux.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -89,8 +89,9 @@ def _sha256(text: str | Column) -> Column:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text that they decode to."""
-    encoded = encode_documents(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    encoded = encode_documents(read_table(spark, sf_dir, "documents"), tokenizer)
+    return decode_documents(encoded, tokenizer).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _sha256("decoded").alias("decoded_sha256"))
 

@@ -1,10 +1,10 @@
 """Byte-pair encoding of whole texts through a table of distinct words, and decoding through a table of pieces.
 
 Most words of a corpus repeat, so each distinct word is encoded once.  Texts are cut at
-blanks and line feeds and gathered into blocks of about half a million words.  A block keeps
-its texts as numbers of its own distinct words.  The distinct words of all blocks form one table,
-which is encoded, joined with the ids' pieces, and joined back to the blocks; there the
-numbers turn into ids, in their old places.
+blanks and line feeds and gathered into blocks of a few million words.  A block keeps its
+texts as numbers of its own distinct words.  The distinct words of all blocks form one table, which is dealt out
+and sorted by word, encoded, and joined back to the blocks; there the numbers turn
+into ids, in their old places.  Only distinct words and these numbers are shuffled, never the texts.
 
 No token spans a blank, and the tokenizer treats the text between two blanks alike wherever
 it stands, so the ids are those of the whole text.
@@ -18,15 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflux.llm.hashing import small_batches
 from keyflux.session import materialize
 
-BLOCK_WORDS = 1 << 19
-ENCODE_WORDS = 1 << 13
+BLOCK_WORDS = 1 << 22
 
-BLOCKS = "block bigint, doc_ids array<bigint>, lengths array<int>, places array<int>, words array<string>"
+BLOCKS = "block bigint, doc_ids array<bigint>, lengths array<int>, places binary, words array<string>"
 
 
 def load_tokenizer(tokenizer_file: str):
@@ -46,6 +47,16 @@ def load_tokenizer(tokenizer_file: str):
     return tokenizer
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Word numbers as bytes of equal weight side by side, compressed, about a third of their size."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4")[:, 0]
+
+
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
@@ -53,12 +64,10 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     doc_ids, texts, numbers = [], [], defaultdict()
 
     def row() -> pa.RecordBatch:
-        columns = [[block], [doc_ids], [[len(t) for t in texts]], None, [list(numbers)]]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), None, pa.list_(pa.string())]
-        places = np.concatenate(texts)
-        arrays = [pa.ListArray.from_arrays([0, len(places)], pa.array(places, pa.int32())) if kind is None else pa.array(c, kind)
-                  for c, kind in zip(columns, kinds)]
-        return pa.RecordBatch.from_arrays(arrays, ["block", "doc_ids", "lengths", "places", "words"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
+             pa.array([_packed(np.concatenate(texts))]), pa.array([list(numbers)], pa.list_(pa.string()))],
+            ["block", "doc_ids", "lengths", "places", "words"])
 
     size = 0
     for batch in batches:
@@ -78,74 +87,76 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def encode_words(words: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``word`` and its ``ids`` for every row of ``words``."""
+    """``block``, ``at`` and ``ids`` for rows ``block, at, word``; equal words meet in one task and are encoded together."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, ENCODE_WORDS):
-                some = batch.column("word").slice(at, ENCODE_WORDS)
-                ids = [e.ids for e in tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays([some, pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            distinct = batch.column("word").dictionary_encode()
+            ids = [e.ids for e in tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("at"), pa.array(ids, pa.list_(pa.int32())).take(distinct.indices)],
+                                             ["block", "at", "ids"])
 
-    return words.select("word").mapInArrow(encode, "word string, ids array<int>")
-
-
-def pieces(spark: SparkSession, tokenizer_file: str) -> DataFrame:
-    """``id`` and ``piece`` of every token that the tokenizer knows, special ones included."""
-    known = load_tokenizer(tokenizer_file).get_vocab(with_added_tokens=True)
-    return spark.createDataFrame(pa.table({"id": pa.array(known.values(), pa.int32()), "piece": pa.array(known.keys(), pa.string())}))
-
-
-def decode_ids(encoded: DataFrame, key: str, tokenizer_file: str) -> DataFrame:
-    """``key`` and ``decoded``, the text of ``ids``, for every row of ``encoded``; ``key`` must differ from row to row.
-
-    Ids that the tokenizer doesn't know are left out.  Rows without any known id have no row in the result.  The table
-    of pieces is as large as the tokenizer's vocabulary, whatever the input, so every task gets a copy of it.
-    """
-    known = F.broadcast(pieces(encoded.sparkSession, tokenizer_file))
-    placed = encoded.select(key, F.posexplode("ids").alias("at", "id")).join(known, "id")
-    return placed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at", "piece"))).alias("found")).select(
-        key, F.array_join("found.piece", " ").alias("decoded"))
+    return words.select("block", "at", "word").repartition("word").sortWithinPartitions("word").mapInArrow(
+        encode, "block bigint, at int, ids array<int>")
 
 
 def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            doc_ids, lengths, places, known = (batch.column(c)[i].values for c in ("doc_ids", "lengths", "places", "known"))
-            places = places.to_numpy(zero_copy_only=False)
+            doc_ids, lengths, known = (batch.column(c)[i].values for c in ("doc_ids", "lengths", "known"))
+            word_ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
+            places = _unpacked(batch.column("places")[i].as_py(), int(word_ends[-1]))
             at, ids = known.field("at").to_numpy(zero_copy_only=False), known.field("ids")
             # Where the ids of each numbered word begin among all ids, and how many there are.
             begins, counts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
             bounds = ids.offsets.to_numpy(zero_copy_only=False)
             begins[at], counts[at] = bounds[:-1], np.diff(bounds)
-            texts = np.empty(len(at), object)
-            texts[at] = known.field("decoded").to_pylist()
-
-            n = counts[places]
-            ends = np.cumsum(n)
-            flat = ids.values.to_numpy(zero_copy_only=False)[np.repeat(begins[places] - ends + n, n) + np.arange(n.sum())]
-            word_ends = np.cumsum(lengths.to_numpy(zero_copy_only=False))
-            starts = np.concatenate([[0], ends[word_ends - 1]])
-            decoded = []
-            for a, b in zip([0, *word_ends[:-1]], word_ends):
-                decoded.append(" ".join(texts[places[a:b][n[a:b] > 0]].tolist()))
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat, pa.int32())), pa.array(decoded, pa.string())],
-                ["doc_id", "ids", "decoded"])
+            all_ids = ids.values.to_numpy(zero_copy_only=False)
+
+            for some in range(0, len(doc_ids), 500):
+                ends = word_ends[some:some + 500]
+                start = word_ends[some - 1] if some else 0
+                here = places[start:ends[-1]]
+                n = counts[here]
+                after = np.cumsum(n)
+                flat = all_ids[np.repeat(begins[here] - after + n, n) + np.arange(after[-1])]
+                offsets = np.concatenate([[0], after[ends - start - 1]])
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids.slice(some, 500), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))],
+                    ["doc_id", "ids"])
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The token ids of every text of ``docs`` (``doc_id``, ``text``) and the text that they decode to.
+    """The token ids of every text of ``docs`` (``doc_id``, ``text``).
 
-    Returns a row for each row of ``docs``: ``doc_id``, ``ids`` (array of int) and ``decoded``.  A null or empty text has no ids
-    and decodes to an empty text.  The strings of special tokens in a text turn into those tokens.  Rows with
-    equal or null ids are encoded like any others, and other columns are ignored.  ``tokenizer_file`` must
-    be readable by every executor.
+    Returns ``doc_id`` and ``ids`` (array of int) for each row of ``docs``.  A null or empty text has no ids.  The strings of
+    special tokens in a text turn into those tokens.  Rows with equal or null ids are encoded like any
+    others, and other columns are ignored.  ``tokenizer_file`` must be readable by every executor.
     """
     blocks = materialize(docs.select("doc_id", "text").mapInArrow(_number_words, BLOCKS), "words-of-blocks")
-    used = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    encoded = materialize(encode_words(used.select("word").distinct(), tokenizer_file), "encoded-words")
-    known = encoded.join(decode_ids(encoded, "word", tokenizer_file), "word", "left")
-    known = used.join(known, "word").groupBy("block").agg(F.collect_list(F.struct("at", "ids", "decoded")).alias("known"))
+    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
+    known = encode_words(words, tokenizer_file).groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("known"))
     return blocks.drop("words").join(known, "block").select("doc_ids", "lengths", "places", "known").mapInArrow(
-        _put_back, "doc_id bigint, ids array<int>, decoded string")
+        _put_back, "doc_id bigint, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``, the text of the ids, for every row of ``encoded`` (``doc_id``, ``ids``).
+
+    Each id is joined with its piece.  The table of pieces is as large as the tokenizer's vocabulary, whatever the
+    input, so every task holds it and no ids are shuffled.  Special tokens are kept.  Null or no ids give an empty text; an id that the
+    tokenizer doesn't know stops the job.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = load_tokenizer(tokenizer_file).get_vocab(with_added_tokens=True)
+        pieces = [None] * (max(known.values()) + 1)
+        for piece, number in known.items():
+            pieces[number] = piece
+        pieces = pa.array(pieces, pa.string())
+        for batch in small_batches(batches, 100):
+            ids = batch.column("ids").fill_null([])
+            offsets = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
+            found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.take(ids.flatten()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pc.binary_join(found, " ")], ["doc_id", "ids", "decoded"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded string")

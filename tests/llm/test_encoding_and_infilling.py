@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from keyflux.llm import infilling, word_encoding
 from keyflux.llm.infilling import fill_in_middle, restored_text
 from keyflux.llm.jobs import encoded_documents, infilling_documents
-from keyflux.llm.word_encoding import decode_ids, encode_documents
+from keyflux.llm.word_encoding import decode_documents, encode_documents
 from tests.conftest import data_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -40,7 +40,7 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-@pytest.mark.parametrize("block_words", [1, 1 << 19])
+@pytest.mark.parametrize("block_words", [1, 1 << 22])
 def test_ids_equal_the_tokenizer_on_whole_texts(docs, monkeypatch, block_words):
     monkeypatch.setattr(word_encoding, "BLOCK_WORDS", block_words)
     tokenizer = Tokenizer.from_file(TOKENIZER)
@@ -48,14 +48,17 @@ def test_ids_equal_the_tokenizer_on_whole_texts(docs, monkeypatch, block_words):
     for doc_id, text in docs.select("doc_id", "text").collect():
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         want.append((doc_id, ids, tokenizer.decode(ids, skip_special_tokens=False)))
-    got = [(r.doc_id, r.ids, r.decoded) for r in encode_documents(docs, TOKENIZER).collect()]
+    got = [(r.doc_id, r.ids, r.decoded) for r in decode_documents(encode_documents(docs, TOKENIZER), TOKENIZER).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_ids_decode_through_the_table_of_pieces(spark):
-    rows = spark.createDataFrame([("a", [320, 49407, 0]), ("b", [10**6]), ("c", [])], "name string, ids array<int>")
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    assert decode_ids(rows, "name", TOKENIZER).collect() == [("a", tokenizer.decode([320, 49407, 0], skip_special_tokens=False))]
+def test_ids_decode_to_pieces(spark):
+    rows = spark.createDataFrame([(1, [320, 49407, 0]), (1, []), (None, None)], "doc_id bigint, ids array<int>")
+    text = Tokenizer.from_file(TOKENIZER).decode([320, 49407, 0], skip_special_tokens=False)
+    assert sorted((r.decoded, r.ids) for r in decode_documents(rows, TOKENIZER).collect()) == [("", []), ("", []), (text, [320, 49407, 0])]
+    unknown = spark.createDataFrame([(1, [10**6])], "doc_id bigint, ids array<int>")
+    with pytest.raises(Exception, match="out of bounds"):
+        decode_documents(unknown, TOKENIZER).collect()
 
 
 def test_tokenizer_with_a_decoder_is_refused():
