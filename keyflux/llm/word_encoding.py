@@ -2,9 +2,10 @@
 
 Most words of a corpus repeat, so each distinct word is encoded once.  Texts are cut at
 blanks and line feeds and gathered into blocks of a few million words.  A block keeps its
-texts as numbers of its own distinct words.  The distinct words of all blocks form one table, which is dealt out
-and sorted by word, encoded, and joined back to the blocks; there the numbers turn
-into ids, in their old places.  Only distinct words and these numbers are shuffled, never the texts.
+texts as numbers of its own distinct words.  The distinct words of all blocks form one table, dealt
+into slots by a hash of the word, so that equal words meet.  Each slot is encoded and joined back to the
+blocks, where the numbers turn into ids, in their old places.  Words, numbers and ids travel
+compressed, and texts never do.
 
 No token spans a blank, and the tokenizer treats the text between two blanks alike wherever
 it stands, so the ids are those of the whole text.
@@ -13,6 +14,7 @@ it stands, so the ids are those of the whole text.
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,7 +29,13 @@ from keyflux.session import materialize
 
 BLOCK_WORDS = 1 << 22
 
-BLOCKS = "block bigint, doc_ids array<bigint>, lengths array<int>, places binary, words array<string>"
+BLOCKS = ("block bigint, doc_ids array<bigint>, lengths array<int>, places binary, n_words int, slots binary, "
+          "words array<struct<slot int, n int, packed binary>>")
+BLOCK_FIELDS = pa.schema([
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("places", pa.binary()),
+    ("n_words", pa.int32()), ("slots", pa.binary()),
+    ("words", pa.list_(pa.struct([("slot", pa.int32()), ("n", pa.int32()), ("packed", pa.binary())])))])
+ENCODED = "block bigint, slot int, n int, counts binary, n_ids int, ids binary"
 
 
 def load_tokenizer(tokenizer_file: str):
@@ -47,9 +55,9 @@ def load_tokenizer(tokenizer_file: str):
     return tokenizer
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Word numbers as bytes of equal weight side by side, compressed, about a third of their size."""
-    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes of equal weight side by side, compressed."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(packed: bytes, count: int) -> np.ndarray:
@@ -57,18 +65,33 @@ def _unpacked(packed: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4")[:, 0]
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_words(words: list[str]) -> bytes:
+    """Words as one compressed text, a line each; its size in front."""
+    lines = "\n".join(words).encode()
+    return len(lines).to_bytes(8, "little") + pa.compress(lines, "zstd", asbytes=True)
+
+
+def _unpacked_words(packed: bytes) -> list[str]:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).decode().split("\n")
+
+
+def _block_row(block: int, doc_ids: list[int], texts: list[np.ndarray], words: list[str], slots: int) -> pa.RecordBatch:
+    slot_of = np.fromiter((zlib.crc32(w.encode()) % slots for w in words), np.uint32, len(words))
+    order = np.argsort(slot_of, kind="stable")
+    used, starts = np.unique(slot_of[order], return_index=True)
+    dealt = [{"slot": slot, "n": len(some), "packed": _packed_words([words[i] for i in some])}
+             for slot, some in zip(used.tolist(), np.split(order, starts[1:]))]
+    return pa.RecordBatch.from_pylist([{
+        "block": block, "doc_ids": doc_ids, "lengths": [len(t) for t in texts], "places": _packed(np.concatenate(texts)),
+        "n_words": len(words), "slots": _packed(slot_of), "words": dealt}], BLOCK_FIELDS)
+
+
+def _number_words(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     block = TaskContext.get().partitionId() << 40
     doc_ids, texts, numbers = [], [], defaultdict()
 
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block]), pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
-             pa.array([_packed(np.concatenate(texts))]), pa.array([list(numbers)], pa.list_(pa.string()))],
-            ["block", "doc_ids", "lengths", "places", "words"])
-
     size = 0
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -80,38 +103,49 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             size += len(words)
             if size >= BLOCK_WORDS:
-                yield row()
+                yield _block_row(block, doc_ids, texts, list(numbers), slots)
                 doc_ids, texts, size, block = [], [], 0, block + 1
     if texts:
-        yield row()
+        yield _block_row(block, doc_ids, texts, list(numbers), slots)
 
 
 def encode_words(words: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``block``, ``at`` and ``ids`` for rows ``block, at, word``; equal words meet in one task and are encoded together."""
+    """Token ids of packed words, given as rows ``block, slot, n, packed``; each distinct word of a slot is encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
+        slot, known = None, {}
         for batch in batches:
-            distinct = batch.column("word").dictionary_encode()
-            ids = [e.ids for e in tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("at"), pa.array(ids, pa.list_(pa.int32())).take(distinct.indices)],
-                                             ["block", "at", "ids"])
-
-    return words.select("block", "at", "word").repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode, "block bigint, at int, ids array<int>")
+            rows = []
+            for row in batch.to_pylist():
+                if row["slot"] != slot:
+                    slot, known = row["slot"], {}
+                words = _unpacked_words(row["packed"])
+                new = [w for w in words if w not in known]
+                known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                ids = [known[w] for w in words]
+                flat = np.array([i for some in ids for i in some], np.uint32)
+                rows.append((row["block"], slot, row["n"], _packed(np.array([len(i) for i in ids])), len(flat), _packed(flat)))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
+                                             [c.split()[0] for c in ENCODED.split(", ")])
+
+    return words.repartition("slot").sortWithinPartitions("slot").mapInArrow(encode, ENCODED)
 
 
 def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            doc_ids, lengths, known = (batch.column(c)[i].values for c in ("doc_ids", "lengths", "known"))
+            row = batch.slice(i, 1).drop_columns(["doc_ids", "lengths"]).to_pylist()[0]
+            doc_ids, lengths = (batch.column(c)[i].values for c in ("doc_ids", "lengths"))
             word_ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
-            places = _unpacked(batch.column("places")[i].as_py(), int(word_ends[-1]))
-            at, ids = known.field("at").to_numpy(zero_copy_only=False), known.field("ids")
-            # Where the ids of each numbered word begin among all ids, and how many there are.
-            begins, counts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-            bounds = ids.offsets.to_numpy(zero_copy_only=False)
-            begins[at], counts[at] = bounds[:-1], np.diff(bounds)
-            all_ids = ids.values.to_numpy(zero_copy_only=False)
+            places = _unpacked(row["places"], int(word_ends[-1]))
+            # Slot by slot, and within a slot in the order of their numbers, the words' ids follow one another.
+            known = sorted(row["known"], key=lambda k: k["slot"])
+            all_ids = np.concatenate([_unpacked(k["ids"], k["n_ids"]) for k in known])
+            in_order = np.concatenate([_unpacked(k["counts"], k["n"]) for k in known]).astype(np.int64)
+            order = np.argsort(_unpacked(row["slots"], row["n_words"]), kind="stable")
+            begins, counts = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+            begins[order], counts[order] = np.cumsum(in_order) - in_order, in_order
 
             for some in range(0, len(doc_ids), 500):
                 ends = word_ends[some:some + 500]
@@ -133,10 +167,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     special tokens in a text turn into those tokens.  Rows with equal or null ids are encoded like any
     others, and other columns are ignored.  ``tokenizer_file`` must be readable by every executor.
     """
-    blocks = materialize(docs.select("doc_id", "text").mapInArrow(_number_words, BLOCKS), "words-of-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    known = encode_words(words, tokenizer_file).groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("known"))
-    return blocks.drop("words").join(known, "block").select("doc_ids", "lengths", "places", "known").mapInArrow(
+    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = materialize(docs.select("doc_id", "text").mapInArrow(lambda batches: _number_words(batches, slots), BLOCKS), "words-of-blocks")
+    encoded = encode_words(blocks.select("block", F.inline("words")), tokenizer_file)
+    known = encoded.groupBy("block").agg(F.collect_list(F.struct("slot", "n", "counts", "n_ids", "ids")).alias("known"))
+    return blocks.drop("words").join(known, "block").drop("block").mapInArrow(
         _put_back, "doc_id bigint, ids array<int>")
 
 
