@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import small_batches
-from keyflux.session import materialize
+from keyflux.session import job_folder
 
 BLOCK_WORDS = 1 << 22
 
@@ -160,6 +160,18 @@ def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["doc_id", "ids"])
 
 
+def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Write ``blocks`` in buckets by ``block`` and read them back, so that a join on it leaves them where they are."""
+    spark = blocks.sparkSession
+    path = job_folder(spark, "words-of-blocks")
+    table = "words_of_blocks_" + path.rsplit("/", 1)[1]
+    blocks.write.bucketBy(buckets, "block").option("path", path).saveAsTable(table)
+    stored = spark.table(table)
+    # Only the name goes; the files belong to the path.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """The token ids of every text of ``docs`` (``doc_id``, ``text``).
 
@@ -168,10 +180,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     others, and other columns are ignored.  ``tokenizer_file`` must be readable by every executor.
     """
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = materialize(docs.select("doc_id", "text").mapInArrow(lambda batches: _number_words(batches, slots), BLOCKS), "words-of-blocks")
+    blocks = _stored_by_block(docs.select("doc_id", "text").mapInArrow(lambda batches: _number_words(batches, slots), BLOCKS), slots)
     encoded = encode_words(blocks.select("block", F.inline("words")), tokenizer_file)
     known = encoded.groupBy("block").agg(F.collect_list(F.struct("slot", "n", "counts", "n_ids", "ids")).alias("known"))
-    return blocks.drop("words").join(known, "block").drop("block").mapInArrow(
+    return blocks.drop("words").join(known.hint("merge"), "block").drop("block").mapInArrow(
         _put_back, "doc_id bigint, ids array<int>")
 
 
