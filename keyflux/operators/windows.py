@@ -35,6 +35,27 @@ def tumbling_min_by(df: DataFrame, key: str, value: str, order: str, time: str,
                       *[F.col(f"_b.{f}").alias(f) for f in fields])
 
 
+def tumbling_min_by_branch(df: DataFrame, key: str, value: str, order: str, time: str, fields: list[str],
+                           branches: dict[str, int], size: int = 15) -> DataFrame:
+    """As :func:`tumbling_min_by`, for several grids of windows in one pass, on tables and streams.
+
+    ``branches`` maps the label of each grid to the seconds by which it is shifted, and ``size`` is in seconds.  On a stream
+    a window is returned once ``time`` has passed its end by the greatest shift.  Rows with a null ``key`` move time
+    on but are in no window.
+    """
+    shifted = F.array(*[F.struct(F.lit(label).alias("branch"), F.lit(shift).alias("_shift"),
+                                 (F.col(time) - F.expr(f"INTERVAL {shift} SECONDS")).alias("_at"))
+                        for label, shift in branches.items()])
+    rows = df.select("*", F.inline(shifted)).withWatermark("_at", f"{max(branches.values())} seconds")
+    # A filter that reads the event time stays behind the watermark, so all rows have moved time on by then.
+    rows = rows.filter(F.when(F.col("_at").isNotNull(), F.col(key).isNotNull()))
+    out = rows.groupBy("branch", "_shift", key, F.window("_at", f"{size} seconds").alias("w")).agg(
+        _best(value, order, fields).alias("_b"))
+    shift = F.make_dt_interval(secs=F.col("_shift"))
+    return out.select("branch", key, (F.col("w.start") + shift).alias("window_start"), (F.col("w.end") + shift).alias("window_end"),
+                      *[F.col(f"_b.{f}").alias(f) for f in fields])
+
+
 def count_window_min_by(df: DataFrame, key: str, value: str, order: str, fields: list[str], size: int = 5,
                         width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per key and complete block of ``size`` consecutive rows: ``block_no`` and ``fields`` of the smallest ``value``.

@@ -82,3 +82,8 @@ def click_stream(spark: SparkSession, users: DataFrame, urls: DataFrame, rows_pe
     ids = source.select(F.col("value").alias("click_id"))
     out = _with_choices(ids, "click_id", u, l, seed, ku, kl)
     return out.select("click_id", "user", "url", (F.lit(start_ms) + F.col("click_id") * 1000).alias("event_ms"))
+
+
+def clock(spark: SparkSession) -> DataFrame:
+    """An endless stream of ``arrival`` times, one each second, for jobs whose windows close while no rows come."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(F.col("timestamp").alias("arrival"))

@@ -30,10 +30,10 @@ def kafka_records(raw: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_ts"))
 
 
-def land_records(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Append every record unchanged to a raw landing table; the file sink commits each batch exactly once."""
-    writer = (records.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def with_message_id(records: DataFrame, partition_bits: int = 12) -> DataFrame:
+    """Add ``msg_id``, made of a record's offset and partition, so that jobs on typed readings run on topic records.
+
+    It differs for every record of a topic and rises within a partition, where all records of a key lie.
+    """
+    return records.withColumn("msg_id", F.shiftleft(F.col("kafka_offset").cast("bigint"), partition_bits)
+                              + F.col("kafka_partition"))

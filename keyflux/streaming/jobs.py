@@ -22,7 +22,7 @@ from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import with_event_time
 from keyflux.operators.joins import history_join, match_pairs
 from keyflux.operators.running import latest_by_key
-from keyflux.operators.windows import tumbling_count
+from keyflux.operators.windows import tumbling_count, tumbling_min_by_branch
 from keyflux.operators.words import tokenize, word_count
 from keyflux.session import ship_package, use_rocksdb_state
 from keyflux.sinks.hashstore import write_hash
@@ -30,6 +30,10 @@ from keyflux.sinks.topic import publish
 from keyflux.streaming import processors as p
 
 
+# Offsets of a partition whose seen records are kept together in state.
+OFFSET_BLOCK = 1 << 16
+
+
 def _start(df: DataFrame, out: str, checkpoint: str, trigger: dict | None, mode: str = "append",
            partition_by: list[str] | None = None) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -49,7 +53,7 @@ def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
     return writer.start()
 
 
-def _stateful(df: DataFrame, key: str, processor, schema: str, event_time: bool = False) -> DataFrame:
+def _stateful(df: DataFrame, key: str | list[str], processor, schema: str, event_time: bool = False) -> DataFrame:
     use_rocksdb_state(df.sparkSession)
     ship_package(df.sparkSession)
     timeout = GroupStateTimeout.EventTimeTimeout if event_time else GroupStateTimeout.NoTimeout
@@ -68,29 +72,54 @@ def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: dict | None
     return _start(records.select(*[c for c in cols if c in records.columns]), out, checkpoint, trigger)
 
 
-def ingest_readings(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch under its id; a replayed batch replaces its own files."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
+def ingest_readings(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                    ids: tuple[str, ...] = ("msg_id",)) -> StreamingQuery:
     """Classify each micro-batch; readings go to ``out/clean``, other rows with raw value to ``out/quarantine``.
 
-    Each batch is written under its batch id and a replayed batch replaces
-    its own files, so every input row lands exactly once.
+    ``ids`` names the columns that identify a message in both tables.  Each batch is written
+    under its batch id and a replayed batch replaces its own files, so every input row lands exactly once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = rd.classify_readings(batch.select("msg_id", "value")).withColumn("batch_id", F.lit(batch_id))
+        classified = rd.classify_readings(batch.select(*ids, "value"))
         classified.persist()
         try:
-            (classified.filter(F.col("status") == rd.READING)
-             .select("batch_id", "msg_id", "sensor_id", "reading_time", "num")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{out}/clean"))
-            (classified.filter(F.col("status") != rd.READING).select("batch_id", "msg_id", "status", "value")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{out}/quarantine"))
+            _write_batch(classified.filter(F.col("status") == rd.READING).select(*ids, "sensor_id", "reading_time", "num"),
+                         batch_id, f"{out}/clean")
+            _write_batch(classified.filter(F.col("status") != rd.READING).select(*ids, "status", "value"),
+                         batch_id, f"{out}/quarantine")
         finally:
             classified.unpersist()
 
     return _foreach(messages, write, checkpoint, trigger)
 
 
+def first_deliveries(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Topic records without redeliveries: one record for each topic, partition and offset, whenever copies arrive.
+
+    A partition's offsets are taken in blocks of ``block``, so a busy partition is spread over many tasks.
+    State is a few ranges of offsets for each block (:class:`keyflux.streaming.processors.FirstDeliveries`)
+    and never has to be forgotten.
+    """
+    cols = ["topic", "kafka_partition", "kafka_offset", "msg_key", "value"]
+    blocks = records.select(*cols, F.floor(F.col("kafka_offset") / block).alias("_block"))
+    return _stateful(blocks, ["topic", "kafka_partition", "_block"], p.FirstDeliveries("kafka_offset", cols),
+                     "topic string, kafka_partition int, kafka_offset long, msg_key string, value string")
+
+
+def ingest_topic_readings(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Typed readings straight from topic records, each record once however often it is delivered.
+
+    Readings go to ``out/clean`` and all other records, with their topic coordinates and raw value, to ``out/quarantine``.
+    """
+    return ingest_readings(first_deliveries(records), out, checkpoint, trigger, ("topic", "kafka_partition", "kafka_offset"))
+
+
 def json_report(messages: DataFrame, out: str, checkpoint: str, value: str = "7",
                 trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's key_count, entry and match rows once, under ``out/batch_id=N/branch=B``."""
@@ -173,6 +202,25 @@ def sliding_count_window_min(messages: DataFrame, out: str, checkpoint: str, siz
     return _start(res, out, checkpoint, trigger)
 
 
+def tumbling_min(messages: DataFrame, clock: DataFrame, out: str, checkpoint: str, size: int = 15,
+                 branches: dict[str, int] | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """The smallest reading of each sensor in each ``size`` seconds of arrival time, one labelled output for each branch.
+
+    ``branches`` maps labels to the seconds by which their windows are shifted: plain windows and windows
+    shifted by 5 seconds unless given.  Messages arrive at their ``broker_ts``, or are stamped as they are read where
+    the source has none.  A window is written once time has passed its end.  Time passes with the
+    messages and with ``clock``, a stream of ``arrival`` times (:func:`keyflux.sources.generate.clock`), which
+    closes the last windows when no more readings come.  Open windows are kept in Spark's checkpointed state.
+    """
+    arrival = F.col("broker_ts") if "broker_ts" in messages.columns else F.current_timestamp()
+    readings = rd.parse_readings(messages.select("msg_id", "value", arrival.alias("arrival"))).select(
+        "msg_id", "sensor_id", "reading_time", "num", "arrival")
+    rows = readings.unionByName(clock.select("arrival"), allowMissingColumns=True)
+    res = tumbling_min_by_branch(rows, "sensor_id", "num", "msg_id", "arrival", ["msg_id", "reading_time", "num"],
+                                 branches or {"tumble15": 0, "tumble15_off5": 5}, size)
+    return _start(res, out, checkpoint, trigger, partition_by=["branch"])
+
+
 # ---------------------------------------------------------------- page views
 
 def running_view_count(views: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -269,6 +317,28 @@ def two_stream_join(left: DataFrame, right: DataFrame, out: str, checkpoint: str
     return _start(res, out, checkpoint, trigger)
 
 
+def two_stream_join_within(left: DataFrame, right: DataFrame, out: str, checkpoint: str, bound: str = "1 day",
+                           delay: str = "10 minutes", parts: int = 4, trigger: dict | None = None) -> StreamingQuery:
+    """Pairs of two keyed streams whose event times differ by at most ``bound``, each appended once.
+
+    Rows may be up to ``delay`` behind the greatest event time of their stream; later ones may find no partners.  Once both
+    streams have moved on by more than ``bound`` and ``delay``, a row is forgotten, so state holds a
+    stretch of time and not the history.  A key's left rows are dealt over ``parts`` tasks, which keeps a hot key
+    from filling one, and each right row is copied to all of them: pass the smaller stream on the right.
+    """
+    def side(rows: DataFrame, name: str, part) -> DataFrame:
+        timed = with_event_time(rows.filter(F.col("join_key").isNotNull()), "event_ms", f"{name}_time", delay)
+        return timed.select("join_key", part.alias("_part"), f"{name}_time", F.col("row_id").alias(f"{name}_row_id"),
+                            F.col("event_ms").alias(f"{name}_event_ms"))
+
+    l = side(left, "left", F.pmod(F.col("row_id"), F.lit(parts)).cast("int")).alias("l")
+    r = side(right, "right", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).alias("r")
+    near = F.expr(f"l.join_key = r.join_key AND l._part = r._part AND left_time >= right_time - INTERVAL {bound} "
+                  f"AND left_time <= right_time + INTERVAL {bound}")
+    res = l.join(r, near).select("l.join_key", "left_row_id", "left_event_ms", "right_row_id", "right_event_ms")
+    return _start(res, out, checkpoint, trigger)
+
+
 def action_alerts(actions: DataFrame, rules_path: str, out: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Alert on each user's consecutive action pair equal to the rule in force; rules are re-read every batch.
