@@ -16,6 +16,9 @@ consecutive arrivals, whatever the key.
 4. The offsets join back on ``(key, bucket)``; the row side is already
    partitioned on those columns, so only the small side moves.
 
+On a stream each micro-batch is scanned like a table, and the totals of earlier
+micro-batches enter as one more piece before all others (``before``).
+
 Order columns are assumed to be arrival sequences (dense, rising
 integers), which is what bounds a piece.  Rows with a null key or a null
 first order column belong to no sequence and are skipped; callers filter
@@ -31,6 +34,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 BUCKET = "_kf_bucket"
+# Comes before the bucket of any order value.
+FIRST_BUCKET = -(2 ** 63)
 
 _PIECE_AGG = {"count": lambda e: F.count(F.lit(1)), "sum": F.sum, "max": F.max, "min": F.min}
 _ACROSS = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
@@ -76,15 +81,34 @@ def _combine(kind: str, local: Column, before: Column) -> Column:
     return F.greatest(local, before) if kind == "max" else F.least(local, before)
 
 
+def _pieces(staged: DataFrame, keys: list[str], measures: list[Measure], before: DataFrame | None) -> DataFrame:
+    """One row of totals for each key and bucket; ``before`` stands in front of a key's first bucket."""
+    pieces = staged.groupBy(*keys, BUCKET).agg(
+        *[_PIECE_AGG[m.kind](m.expr).alias(f"_kf_p_{m.name}") for m in measures])
+    if before is None:
+        return pieces
+    return pieces.unionByName(before.select(
+        *keys, F.lit(FIRST_BUCKET).alias(BUCKET), *[F.col(m.name).alias(f"_kf_p_{m.name}") for m in measures]))
+
+
+def totals_after(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure],
+                 before: DataFrame | None = None) -> DataFrame:
+    """Totals of every key over ``df`` and ``before``, in a column for each measure, to pass on as the next ``before``."""
+    pieces = _pieces(_partitioned(df, keys, order, DEFAULT_BUCKET_WIDTH), keys, measures, before)
+    return pieces.groupBy(*keys).agg(*[_ACROSS[m.kind](f"_kf_p_{m.name}").alias(m.name) for m in measures])
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure],
-            width: int = DEFAULT_BUCKET_WIDTH, exclusive: bool = False, totals: list[str] = ()) -> DataFrame:
+            width: int = DEFAULT_BUCKET_WIDTH, exclusive: bool = False, totals: list[str] = (),
+            before: DataFrame | None = None) -> DataFrame:
     """Add one column per measure holding its value over the key's rows up to this one.
 
     ``order`` lists the columns that order rows within a key; the first is
     bucketed.  With ``exclusive`` the frame holds rows with a strictly
     smaller (single, integer) order value instead of rows up to and
     including this one.  Names in ``totals`` also get ``<name>_total``,
-    the measure over all of the key's rows.
+    the measure over all of the key's rows.  ``before`` holds totals of earlier rows
+    (:func:`totals_after`), on which the measures go on.
     """
     for m in measures:
         if m.kind not in _PIECE_AGG:
@@ -93,8 +117,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Mea
     w_local = _local_window(keys, order, exclusive)
     local = staged.select(
         "*", *[_PIECE_AGG[m.kind](m.expr).over(w_local).alias(f"_kf_l_{m.name}") for m in measures])
-    pieces = staged.groupBy(*keys, BUCKET).agg(
-        *[_PIECE_AGG[m.kind](m.expr).alias(f"_kf_p_{m.name}") for m in measures])
+    pieces = _pieces(staged, keys, measures, before)
     w_before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*keys)
     offsets = pieces.select(

@@ -21,13 +21,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import with_event_time
 from keyflux.operators.joins import history_join, match_pairs
-from keyflux.operators.running import latest_by_key
+from keyflux.operators.running import (cumulative_average_every, latest_by_key, running_count, running_max_by,
+                                       running_max_latest as with_running_max)
 from keyflux.operators.windows import tumbling_count, tumbling_min_by_branch
-from keyflux.operators.words import tokenize, word_count
+from keyflux.operators.words import LINE_BUCKET_WIDTH, tokenize, word_count
 from keyflux.session import ship_package, use_rocksdb_state
 from keyflux.sinks.hashstore import write_hash
 from keyflux.sinks.topic import publish
 from keyflux.streaming import processors as p
+from keyflux.streaming.totals import CarriedTotals
 
 
 # Offsets of a partition whose seen records are kept together in state.
@@ -60,6 +62,24 @@ def _stateful(df: DataFrame, key: str | list[str], processor, schema: str, event
     return df.groupBy(key).applyInPandasWithState(processor, schema, processor.state_schema, "append", timeout)
 
 
+def _start_running(rows: DataFrame, operator: Callable[[DataFrame, CarriedTotals], DataFrame], out: str, checkpoint: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Apply a running operator to each micro-batch, going on from the totals kept under ``checkpoint``.
+
+    Results go to ``out`` under their batch id; a replayed batch replaces its own.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            scan = CarriedTotals(f"{checkpoint}/totals", batch_id)
+            _write_batch(operator(batch, scan), batch_id, out)
+            scan.save()
+        finally:
+            batch.unpersist()
+
+    return _foreach(rows, write, checkpoint, trigger)
+
+
 def _valid_readings(messages: DataFrame) -> DataFrame:
     return rd.parse_readings(messages.select("msg_id", "value")).select("msg_id", "sensor_id", "reading_time", "num")
 
@@ -169,19 +189,17 @@ def hash_store(messages: DataFrame, name: str, connect: Callable[[], object], ch
 
 def running_max_latest(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Each valid reading's position, id, time and its sensor's greatest num so far."""
-    cols = ["sensor_id", "n", "msg_id", "reading_time", "max_num"]
-    res = _stateful(_valid_readings(messages), "sensor_id", p.RunningMaxLatest(["msg_id"], "num", cols, "max_num"),
-                    "sensor_id int, n long, msg_id long, reading_time timestamp, max_num int")
-    return _start(res, out, checkpoint, trigger)
+    return _start_running(_valid_readings(messages), lambda batch, scan: with_running_max(
+        batch, "sensor_id", "num", "msg_id", "max_num", scan=scan).select("sensor_id", "n", "msg_id", "reading_time", "max_num"),
+        out, checkpoint, trigger)
 
 
 def running_max_row(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Each valid reading's position and the reading with its sensor's greatest num so far."""
-    cols = ["sensor_id", "n", "msg_id", "best_msg_id", "best_time", "best_num"]
-    res = _stateful(_valid_readings(messages), "sensor_id",
-                    p.RunningBestRow("msg_id", "num", "msg_id", "reading_time", cols),
-                    "sensor_id int, n long, msg_id long, best_msg_id long, best_time timestamp, best_num int")
-    return _start(res, out, checkpoint, trigger)
+    return _start_running(_valid_readings(messages), lambda batch, scan: running_max_by(
+        batch, "sensor_id", "num", "msg_id", ["msg_id", "reading_time", "num"], scan=scan).select(
+        "sensor_id", "n", "msg_id", "best_msg_id", F.col("best_reading_time").alias("best_time"), "best_num"),
+        out, checkpoint, trigger)
 
 
 def count_window_min(messages: DataFrame, out: str, checkpoint: str, size: int = 5,
@@ -224,22 +242,19 @@ def tumbling_min(messages: DataFrame, clock: DataFrame, out: str, checkpoint: st
 # ---------------------------------------------------------------- page views
 
 def running_view_count(views: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Each view with its user's running view count; one counter per user in state."""
+    """Each view with its user's running view count; one counter per user is kept."""
     v = views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "url")
-    cols = ["user_name", "views", "view_id", "url"]
-    res = _stateful(v, "user_name", p.RunningCount(["view_id"], cols, "views"),
-                    "user_name string, views long, view_id long, url string")
-    return _start(res, out, checkpoint, trigger)
+    return _start_running(v, lambda batch, scan: running_count(batch, "user_name", "view_id", "views", scan=scan).select(
+        "user_name", "views", "view_id", "url"), out, checkpoint, trigger)
 
 
 def click_time_average(views: DataFrame, out: str, checkpoint: str, every: int = 5,
                        trigger: dict | None = None) -> StreamingQuery:
     """At every ``every``-th view of a user, the floor of the mean event time of all their views so far."""
     v = views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "event_ms")
-    cols = ["user_name", "n", "view_id", "avg_event_ms"]
-    res = _stateful(v, "user_name", p.CumulativeAverage(["view_id"], "event_ms", cols, every, "avg_event_ms"),
-                    "user_name string, n long, view_id long, avg_event_ms long")
-    return _start(res, out, checkpoint, trigger)
+    return _start_running(v, lambda batch, scan: cumulative_average_every(
+        batch, "user_name", "event_ms", "view_id", every, "avg_event_ms", scan=scan).select(
+        "user_name", "n", "view_id", "avg_event_ms"), out, checkpoint, trigger)
 
 
 def chunk_writer(views: DataFrame, out: str, checkpoint: str, threshold: int = 10,
@@ -285,11 +300,11 @@ def periodic_ticks(views: DataFrame, out: str, checkpoint: str, period_ms: int =
 # ---------------------------------------------------------------- text
 
 def running_word_count(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Every token occurrence with its word's count so far; one counter per word in state."""
+    """Every token occurrence with its word's count so far; one counter per word is kept."""
     tokens = tokenize(lines.select("line_id", "value"), "value", keep=["line_id"], token="word")
-    res = _stateful(tokens, "word", p.RunningCount(["line_id", "pos"], ["line_id", "pos", "word", "count"], "count"),
-                    "line_id long, pos int, word string, count long")
-    return _start(res, out, checkpoint, trigger)
+    return _start_running(tokens, lambda batch, scan: running_count(
+        batch, "word", ["line_id", "pos"], "count", LINE_BUCKET_WIDTH, scan).select(
+        "line_id", "pos", "word", "count"), out, checkpoint, trigger)
 
 
 def word_totals(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

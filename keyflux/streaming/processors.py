@@ -1,6 +1,6 @@
-"""Stateful per-key functions for the running operators on streams.
+"""Stateful per-key functions for count windows, previous rows, chunks and ticks on streams.
 
-Streams reject analytic windows, so the per-row running operators keep a
+Streams reject analytic windows, so these operators keep a
 small state per key in Spark's state store through
 ``applyInPandasWithState``: each processor is called once per key and
 micro-batch with that key's rows (in chunks, in no particular order) and
@@ -37,103 +37,6 @@ def _saved(state: GroupState, default: tuple) -> tuple:
     return tuple(state.get) if state.exists else default
 
 
-class RunningCount:
-    """Adds ``name``: the key's 1-based position; state is one counter per key."""
-
-    state_schema = "n long"
-
-    def __init__(self, order: list[str], out_cols: list[str], name: str = "n"):
-        self.order, self.out_cols, self.name = order, out_cols, name
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        (n0,) = _saved(state, (0,))
-        pdf[self.name] = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
-        state.update((int(n0 + len(pdf)),))
-        yield pdf[self.out_cols]
-
-
-class RunningMaxLatest:
-    """Adds ``n`` and ``max_name``: the greatest ``value`` so far; state is the position and the maximum."""
-
-    state_schema = "n long, mx long"
-
-    def __init__(self, order: list[str], value: str, out_cols: list[str], max_name: str = "max_value"):
-        self.order, self.value, self.out_cols, self.max_name = order, value, out_cols, max_name
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        n0, mx0 = _saved(state, (0, None))
-        cm = np.maximum.accumulate(pdf[self.value].to_numpy(dtype="int64"))
-        if mx0 is not None:
-            cm = np.maximum(cm, mx0)
-        pdf["n"] = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
-        pdf[self.max_name] = cm.astype("int32")
-        state.update((int(n0 + len(pdf)), int(cm[-1])))
-        yield pdf[self.out_cols]
-
-
-class RunningBestRow:
-    """Adds ``n`` and the row with the greatest ``value`` so far (earliest wins ties) as ``best_*`` columns.
-
-    State is the position and the best row: its value, id and time.
-    """
-
-    state_schema = "n long, v long, id long, t long"
-
-    def __init__(self, order: str, value: str, row_id: str, time: str, out_cols: list[str]):
-        self.order, self.value, self.row_id, self.time, self.out_cols = order, value, row_id, time, out_cols
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, [self.order])
-        k = len(pdf)
-        vals = pdf[self.value].to_numpy(dtype="int64")
-        ids = pdf[self.row_id].to_numpy(dtype="int64")
-        times = _micros(pdf[self.time])
-        n0, v0, id0, t0 = _saved(state, (0, None, None, None))
-        floor = np.iinfo("int64").min if v0 is None else v0
-        before = np.maximum(np.concatenate([[floor], np.maximum.accumulate(vals)[:-1]]), floor)
-        is_new = vals > before
-        if v0 is None:
-            is_new[0] = True
-        idx = np.maximum.accumulate(np.where(is_new, np.arange(k), -1))
-        from_state = idx < 0
-        safe = np.maximum(idx, 0)
-        pdf["n"] = np.arange(n0 + 1, n0 + 1 + k, dtype="int64")
-        pdf["best_" + self.row_id] = np.where(from_state, id0 if id0 is not None else 0, ids[safe])
-        pdf["best_" + self.value] = np.where(from_state, v0 if v0 is not None else 0, vals[safe]).astype("int32")
-        pdf["best_time"] = _ts(np.where(from_state, t0 if t0 is not None else 0, times[safe]))
-        last = idx[-1]
-        if last >= 0:
-            state.update((int(n0 + k), int(vals[last]), int(ids[last]), int(times[last])))
-        else:
-            state.update((int(n0 + k), int(v0), int(id0), int(t0)))
-        yield pdf[self.out_cols]
-
-
-class CumulativeAverage:
-    """At every ``every``-th row: ``n`` and the floor of the mean of ``value`` over all rows so far.
-
-    State is the count and the exact sum (kept as text, so it never overflows).
-    """
-
-    state_schema = "n long, s string"
-
-    def __init__(self, order: list[str], value: str, out_cols: list[str], every: int = 5, name: str = "avg"):
-        self.order, self.value, self.out_cols, self.every, self.name = order, value, out_cols, every, name
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        n0, s0 = _saved(state, (0, "0"))
-        sums = np.cumsum(np.concatenate([[int(s0)], pdf[self.value].astype(object).to_numpy()]))[1:]
-        n = np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64")
-        pdf["n"] = n
-        pdf[self.name] = [int(s) // int(c) for s, c in zip(sums, n)]
-        state.update((int(n[-1]), str(sums[-1])))
-        out = pdf[pdf["n"] % self.every == 0]
-        yield out.assign(**{self.name: out[self.name].astype("int64")})[self.out_cols]
-
-
 class CountWindowMin:
     """Emits the smallest row of each complete block of ``size`` positions when the block fills.
 
