@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, with_previous
+from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, Measure, running, with_previous
 
 # A key with at least this many rows on the large side of a join is split over several tasks.
 HOT_KEY_ROWS = 1 << 20
+# Ten minutes in microseconds: the stretch of a time line that one task scans.
+TIME_LINE_PIECE = 600_000_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -74,16 +76,6 @@ def time_bounded_join(left: DataFrame, right: DataFrame, key: str, time_ms: str,
             .filter(F.abs(lt - rt) <= bound_ms).drop("_tb"))
 
 
-def rules_in_force(rules: DataFrame, valid_from: str = "valid_from", rule_id: str = "rule_id") -> DataFrame:
-    """Add ``valid_until``: when the next rule replaces this one (null for the last).
-
-    Rules sharing a ``valid_from`` are replaced at once by the one with the
-    largest ``rule_id``, so only that one is ever in force.
-    """
-    w = Window.orderBy(F.col(valid_from), F.col(rule_id))
-    return rules.withColumn("valid_until", F.lead(valid_from).over(w))
-
-
 def match_patterns(actions: DataFrame, rules: DataFrame, key: str = "user_id", action: str = "action",
                    order: str = "action_id", time: str = "action_ts",
                    width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -106,10 +98,17 @@ def match_pairs(pairs: DataFrame, rules: DataFrame, key: str = "user_id", order:
                 time: str = "action_ts") -> DataFrame:
     """Keep the action pairs (``_a1`` previous, ``_a2`` current) equal to the pair of the rule in force.
 
-    Adaptive execution broadcasts the rules if their measured size allows.
+    Pairs that some rule names are put on one time line with all rules, and the last rule is carried forward along
+    it, so each pair meets one rule however many there are.  Of rules that share a ``valid_from``, only the one with the
+    largest ``rule_id`` is ever in force.
     """
-    timed = rules_in_force(rules.select("rule_id", "valid_from", "action1", "action2"))
-    cond = ((pairs["_a1"] == timed["action1"]) & (pairs["_a2"] == timed["action2"])
-            & (timed["valid_from"] <= pairs[time])
-            & (timed["valid_until"].isNull() | (pairs[time] < timed["valid_until"])))
-    return pairs.join(timed, cond, "inner").select(key, order, f"prev_{order}", "rule_id", "action1", "action2")
+    rule = F.struct("valid_from", "rule_id", "action1", "action2")
+    named = rules.select(F.col("action1").alias("_a1"), F.col("action2").alias("_a2")).distinct()
+    pair = F.struct(key, order, f"prev_{order}", "_a1", "_a2")
+    # At equal times the rule comes first.
+    line = pairs.join(named, ["_a1", "_a2"], "left_semi").select(
+        F.unix_micros(time).alias("_t"), F.lit(1).alias("_turn"), pair.alias("_pair")).unionByName(
+        rules.select(F.unix_micros("valid_from").alias("_t"), F.lit(0).alias("_turn"), rule.alias("_new")), allowMissingColumns=True)
+    placed = running(line, [], ["_t", "_turn"], [Measure("_rule", "max", F.col("_new"))], TIME_LINE_PIECE)
+    return placed.filter("_pair is not null and _pair._a1 = _rule.action1 and _pair._a2 = _rule.action2").select(
+        f"_pair.{key}", f"_pair.{order}", f"_pair.prev_{order}", "_rule.rule_id", "_rule.action1", "_rule.action2")

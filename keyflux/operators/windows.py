@@ -9,7 +9,7 @@ group, so the minimum is a plain aggregation with map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, with_position
@@ -74,20 +74,23 @@ def sliding_count_window_min_by(df: DataFrame, key: str, value: str, order: str,
                                 size: int = 10, slide: int = 2, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """At every ``slide``-th position ``n`` of a key: ``fields`` of the smallest ``value`` over positions max(1, n-size+1)..n.
 
-    It fires early, before ``size`` rows exist.  Each row is sent to the
-    at most ``size/slide`` firing positions it belongs to, and each firing
-    is a group of at most ``size`` rows, so no key is scanned in one task.
+    It fires early, before ``size`` rows exist.  Positions are cut into blocks of ``size``.  A window
+    covers the end of one block and the beginning of the next, so its smallest row is the smaller of two running minima,
+    one taken backwards and one forwards.  A row is copied at most twice, however long the window.
     """
     if slide > size:
         raise ValueError("slide must not exceed size")
     pos = with_position(df, [key], [order], "_kf_n", width)
     n = F.col("_kf_n")
-    first = n + F.pmod(-n, F.lit(slide))
-    targets = pos.withColumn("n", F.explode(F.sequence(first, n + (size - 1), F.lit(slide).cast("bigint"))))
-    out = (targets.groupBy(key, "n")
-           .agg(F.max((F.col("_kf_n") == F.col("n")).cast("int")).alias("_self"),
-                _best(value, "_kf_n", fields).alias("_b"))
-           .filter(F.col("_self") == 1))
+    block = Window.partitionBy(key, "_kf_block").orderBy("_kf_n")
+    minima = pos.withColumn("_kf_block", F.floor((n - 1) / size)).select(
+        key, n, _best(value, "_kf_n", fields).over(block).alias("_to"),
+        _best(value, "_kf_n", fields).over(block.rowsBetween(0, Window.unboundedFollowing)).alias("_from"))
+    ends = minima.select(key, F.inline(F.array(
+        F.struct(n.alias("n"), F.lit(True).alias("_self"), F.col("_to").alias("_b")),
+        F.struct((n + (size - 1)).alias("n"), F.lit(False).alias("_self"), F.col("_from").alias("_b")))))
+    out = (ends.filter(F.col("n") % slide == 0).groupBy(key, "n").agg(F.max("_self").alias("_self"), F.min("_b").alias("_b"))
+           .filter("_self"))
     return out.select(key, "n", *[F.col(f"_b.{f}").alias(f) for f in fields])
 
 

@@ -10,7 +10,6 @@ read back.
 from __future__ import annotations
 
 import logging
-import os
 import time
 
 import pandas as pd
@@ -33,7 +32,7 @@ from keyflux.operators.windows import (count_window_min_by, sliding_count_window
 from keyflux.operators.words import running_word_count, tokenize, word_count
 from keyflux.session import job_folder, materialize
 from keyflux.sinks.files import read_labelled, write_full_chunks, write_labelled, write_table
-from keyflux.sinks.hashstore import LocalHashStore, read_local_hash, write_hash
+from keyflux.sinks.hashstore import read_hash, write_hash
 from keyflux.sinks.topic import publish
 from keyflux.sources.generate import generate_clicks as generate_click_rows
 from keyflux.tables import read_table
@@ -288,7 +287,10 @@ def render_reading_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_relay_to_topic(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
-    """Parse, render and publish valid readings to the output topic; invalid messages are set aside."""
+    """Parse, render and publish valid readings to the output topic; invalid messages are set aside.
+
+    The topic is a folder, which is read back, unless ``servers`` names Kafka; then the messages sent are returned.
+    """
     classified = parsed_once(rd.classify_readings(messages(spark, folder).select("msg_id", "value")),
                              "readings_relay_to_topic")
     out = job_folder(spark, "readings_relay_to_topic")
@@ -297,18 +299,16 @@ def readings_relay_to_topic(spark: SparkSession, folder: str, servers: str | Non
     rendered = rd.render_readings(classified.filter(F.col("status") == rd.READING)).select(
         "msg_id", F.col("text").alias("value"))
     publish(rendered, "readings-text", servers=servers, folder=None if servers else f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics/readings-text").select("msg_id", F.col("value").alias("message"))
+    published = rendered if servers else spark.read.parquet(f"{out}/topics/readings-text")
+    return published.select("msg_id", F.col("value").alias("message"))
 
 
 def readings_to_hash_store(spark: SparkSession, folder: str, hash_name: str = "topic001_num") -> DataFrame:
     """Each sensor's latest reading value written into a hash; returns the hash's final contents."""
     latest = latest_by_key(readings(spark, folder), "sensor_id", "msg_id", ["num"])
     out = job_folder(spark, "readings_to_hash_store")
-    os.makedirs(out, exist_ok=True)
-    path = f"{out}/hash.db"
-    LocalHashStore(path).close()
-    write_hash(latest, hash_name, "sensor_id", "num", lambda: LocalHashStore(path))
-    return read_local_hash(spark, path, hash_name)
+    write_hash(latest, out, hash_name, "sensor_id", "num")
+    return read_hash(spark, out, hash_name)
 
 
 # ---------------------------------------------------------------- readings

@@ -9,35 +9,24 @@ rows, which local runs and tests read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 
 def publish(df: DataFrame, topic: str, servers: str | None = None, folder: str | None = None,
-            options: dict | None = None) -> None:
-    """Publish the ``value`` column of ``df`` (and ``key`` when present) to ``topic``."""
+            options: dict | None = None, batch_id: int | None = None) -> None:
+    """Publish the ``value`` column of ``df`` (and ``key`` when present) to ``topic``.
+
+    With ``batch_id``, a topic folder holds each micro-batch once: publishing it again replaces its messages.
+    Kafka gets them again.
+    """
     if servers:
         cols = [c for c in ("key", "value") if c in df.columns]
         (df.selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in cols]).write.format("kafka")
          .option("kafka.bootstrap.servers", servers).option("topic", topic).options(**(options or {})).save())
     elif folder:
-        df.write.mode("append").parquet(f"{folder.rstrip('/')}/{topic}")
+        path = f"{folder.rstrip('/')}/{topic}"
+        if batch_id is None:
+            df.write.mode("append").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     else:
         raise ValueError("publish needs Kafka servers or a topic folder")
-
-
-def publish_stream(df: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
-                   folder: str | None = None, trigger: dict | None = None,
-                   options: dict | None = None) -> StreamingQuery:
-    """Start a streaming query that publishes ``value`` to ``topic``, resuming from ``checkpoint``."""
-    if servers:
-        cols = [c for c in ("key", "value") if c in df.columns]
-        writer = (df.selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in cols]).writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", servers).option("topic", topic).options(**(options or {})))
-    elif folder:
-        writer = df.writeStream.format("parquet").option("path", f"{folder.rstrip('/')}/{topic}")
-    else:
-        raise ValueError("publish_stream needs Kafka servers or a topic folder")
-    writer = writer.option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-
-# A line ends at a line feed, a carriage return, or the pair of both.
-LINE_BREAK = r"\r\n|\r|\n"
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _root_path(spark: SparkSession, folder: str) -> str:
@@ -24,25 +22,19 @@ def _relative(path: F.Column, root: F.Column) -> F.Column:
     return F.coalesce(F.when(at > 0, decoded.substr(at + F.length(root), F.lit(1 << 30))), decoded)
 
 
-def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """One row per line of every file under ``folder``: ``file_name`` (relative path), ``line_no`` and ``value``.
+def line_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Lines of every file under ``folder`` with the file and the split of it that they were read in."""
+    return reader.option("recursiveFileLookup", "true").text(folder).select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
 
-    Blank lines and lines of spaces are kept; a line ends at LF, CR or CRLF
-    and the terminator is not part of ``value``.
 
-    Files are read in splits like any text input, so a large file is
-    spread over many tasks.  A line's number is its index within its split
-    plus the line counts of the same file's earlier splits, taken from a
-    small table with one row per split.  Streams cannot number rows, so
-    there each file is read whole by one task and split into lines.
+def numbered_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, ``line_no`` and ``value`` of :func:`line_splits`, which must hold whole files as they were read.
+
+    A line's number is its index within its split plus the line counts of the same file's
+    earlier splits, taken from a small table with one row per split.
     """
-    root = _root_path(spark, folder)
-    if stream:
-        return _read_whole_files(spark, folder, root)
-    raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
-           .select("value", F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")))
+    raw = lines.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
     splits = raw.groupBy("_path", "_block", "_part").agg(F.min("_row").alias("_first"),
                                                           F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,15 +42,15 @@ def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFr
                             F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
     numbered = raw.join(offsets, ["_path", "_block", "_part"])
     return numbered.select(
-        _relative(F.col("_path"), F.lit(root)).alias("file_name"),
+        _relative(F.col("_path"), F.lit(_root_path(lines.sparkSession, folder))).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"), "value")
 
 
-def _read_whole_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    raw = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-           .load(folder).select(F.col("value").alias("_text"), F.col("_metadata.file_path").alias("_path")))
-    body = F.regexp_replace(F.col("_text"), r"(\r\n|\r|\n)\z", "")
-    lines = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK, -1))
-    return raw.select(_relative(F.col("_path"), F.lit(root)).alias("file_name"),
-                      F.posexplode(lines).alias("_i", "value")).select(
-        "file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of every file under ``folder``: ``file_name`` (relative path), ``line_no`` and ``value``.
+
+    Blank lines and lines of spaces are kept; a line ends at LF, CR or CRLF
+    and the terminator is not part of ``value``.  Files are read in splits like any text input, so a large file is
+    spread over many tasks.  Streams of files are landed by :func:`keyflux.streaming.jobs.land_lines`.
+    """
+    return numbered_lines(line_splits(spark.read, folder), folder)

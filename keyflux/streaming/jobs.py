@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -28,6 +28,7 @@ from keyflux.operators.words import LINE_BUCKET_WIDTH, tokenize, word_count
 from keyflux.session import ship_package, use_rocksdb_state
 from keyflux.sinks.hashstore import write_hash
 from keyflux.sinks.topic import publish
+from keyflux.sources.files import line_splits, numbered_lines
 from keyflux.streaming import processors as p
 from keyflux.streaming.totals import CarriedTotals
 
@@ -155,7 +156,7 @@ def relay_readings(messages: DataFrame, topic: str, checkpoint: str, rejects: st
                    folder: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Publish each valid reading's record text to ``topic``; invalid messages go to ``rejects``.
 
-    Delivery is at least once: a replayed batch may publish its messages again.
+    A replayed batch replaces its messages in a topic folder; Kafka may get them again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = rd.classify_readings(batch.select("msg_id", "value"))
@@ -163,7 +164,7 @@ def relay_readings(messages: DataFrame, topic: str, checkpoint: str, rejects: st
         try:
             rendered = rd.render_readings(classified.filter(F.col("status") == rd.READING)).select(
                 "msg_id", F.col("text").alias("value"))
-            publish(rendered, topic, servers=servers, folder=folder)
+            publish(rendered, topic, servers=servers, folder=folder, batch_id=batch_id)
             (classified.filter(F.col("status") != rd.READING).select("msg_id", "status", "value")
              .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects))
@@ -173,16 +174,14 @@ def relay_readings(messages: DataFrame, topic: str, checkpoint: str, rejects: st
     return _foreach(messages, write, checkpoint, trigger)
 
 
-def hash_store(messages: DataFrame, name: str, connect: Callable[[], object], checkpoint: str,
-               trigger: dict | None = None) -> StreamingQuery:
-    """Set hash field ``id`` to ``num`` for the latest valid reading of each sensor in every micro-batch.
+def hash_store(messages: DataFrame, path: str, name: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Set field ``id`` of hash ``name`` below ``path`` to ``num`` for the latest valid reading of each sensor in every micro-batch.
 
-    Batches are applied in order, so the last write wins; replaying a batch
-    writes the same values again and leaves the hash unchanged.
+    Each micro-batch is a part of the hash and later parts win, so replaying one leaves the hash unchanged.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = latest_by_key(_valid_readings(batch), "sensor_id", "msg_id", ["num"])
-        write_hash(latest, name, "sensor_id", "num", connect)
+        write_hash(latest, path, name, "sensor_id", "num", batch_id)
 
     return _foreach(messages, write, checkpoint, trigger)
 
@@ -307,6 +306,22 @@ def running_word_count(lines: DataFrame, out: str, checkpoint: str, trigger: dic
         "line_id", "pos", "word", "count"), out, checkpoint, trigger)
 
 
+def land_lines(spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the lines of every new text file under ``folder``: ``file_name``, ``line_no`` and ``value``.
+
+    Many tasks share a large file, as in :func:`keyflux.sources.files.read_lines`: a micro-batch holds whole files, so their
+    lines are numbered there.  Files are taken up once, also across restarts.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _write_batch(numbered_lines(batch, folder), batch_id, out)
+        finally:
+            batch.unpersist()
+
+    return _foreach(line_splits(spark.readStream, folder), write, checkpoint, trigger)
+
+
 def word_totals(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running totals per word in Spark's aggregation state; each batch's updated totals go to ``out/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -3,16 +3,18 @@
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyflux.operators.routing import map_with_resource
 from keyflux.sinks.files import read_labelled, write_labelled
-from keyflux.sinks.hashstore import LocalHashStore, read_local_hash, write_hash
+from keyflux.sinks.hashstore import read_hash, send_hash, write_hash
 from keyflux.sinks.topic import publish
 from keyflux.sources.files import read_lines
 from keyflux.sources.kafka import kafka_records
+from keyflux.streaming import jobs
 
 
 def test_kafka_records_keep_coordinates(spark):
@@ -42,7 +44,7 @@ def test_resource_closed_after_each_task_even_on_failure(spark):
     df = spark.range(0, 10, numPartitions=2)
     with pytest.raises(Exception):
         map_with_resource(df, open_resource, fn, close_resource, "id long").collect()
-    assert any(name.startswith("closed-0") for name in os.listdir(marks))
+    assert any(name.startswith("closed-1") for name in os.listdir(marks))
     ok = map_with_resource(spark.range(0, 4, numPartitions=2), open_resource, lambda b, r, t: b, close_resource,
                            "id long")
     assert ok.count() == 4
@@ -58,16 +60,25 @@ def test_labelled_outputs_and_topic_folder(spark):
     assert spark.read.parquet(f"{out}/topics/t").count() == 3
 
 
-def test_hash_last_write_wins_and_replay_is_harmless(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="keyflux-hash-"), "h.db")
-    LocalHashStore(path).close()
-    first = spark.createDataFrame([(1, 10), (2, 20)], "f int, v int")
-    write_hash(first, "h", "f", "v", lambda: LocalHashStore(path))
-    write_hash(spark.createDataFrame([(1, 11)], "f int, v int"), "h", "f", "v", lambda: LocalHashStore(path))
-    got = {r.field: r.value for r in read_local_hash(spark, path, "h").collect()}
-    assert got == {"1": "11", "2": "20"}
-    write_hash(spark.createDataFrame([(1, 11)], "f int, v int"), "h", "f", "v", lambda: LocalHashStore(path))
-    assert {r.field: r.value for r in read_local_hash(spark, path, "h").collect()} == got
+def test_hash_last_write_wins_and_replay_is_harmless(spark, tmp_path):
+    first, second = (spark.createDataFrame(rows, "f int, v int") for rows in ([(1, 10), (2, 20)], [(1, 11), (3, None)]))
+    for part, rows in ((0, first), (10, second), (0, first), (10, second)):
+        write_hash(rows, str(tmp_path), "h", "f", "v", part)
+    assert {r.field: r.value for r in read_hash(spark, str(tmp_path), "h").collect()} == {"1": "11", "2": "20", "3": None}
+
+
+def test_hash_is_sent_through_one_client_for_each_task(spark, tmp_path):
+    class Client:
+        def __init__(self):
+            self.path = os.path.join(tmp_path, uuid.uuid4().hex)
+
+        def hset(self, name, mapping):
+            with open(self.path, "a") as fh:
+                fh.write("".join(f"{name} {f} {v}\n" for f, v in mapping.items()))
+
+    send_hash(spark.range(2_500, numPartitions=2).withColumn("v", F.col("id") * 2), "h", "id", "v", Client)
+    sent = [open(os.path.join(tmp_path, name)).read().splitlines() for name in os.listdir(tmp_path)]
+    assert len(sent) == 2 and sorted(sum(sent, [])) == sorted(f"h {i} {2 * i}" for i in range(2_500))
 
 
 def test_read_lines_positions_and_terminators(spark):
@@ -104,13 +115,16 @@ def test_read_lines_numbers_lines_across_splits(spark):
     assert got == want
 
 
-def test_read_lines_as_a_stream(spark):
-    root = tempfile.mkdtemp(prefix="keyflux-stream-lines-")
-    with open(os.path.join(root, "a.txt"), "w", newline="") as fh:
-        fh.write("one\r\ntwo\n\n")
-    out = tempfile.mkdtemp(prefix="keyflux-stream-lines-out-")
-    q = (read_lines(spark, root, stream=True).writeStream.format("parquet").option("path", f"{out}/o")
-         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted((r.file_name, r.line_no, r.value) for r in spark.read.parquet(f"{out}/o").collect())
-    assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, "")]
+def test_large_files_on_a_stream_are_numbered_once(spark, tmp_path):
+    lines = [("w" * (i % 37)) + f" line {i}" for i in range(3000)]
+    os.makedirs(tmp_path / "in")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for name, text in (("big.txt", "\n".join(lines)), ("a.txt", "one\r\ntwo\n\n"), (None, None)):
+            if name:
+                (tmp_path / "in" / name).write_text(text, newline="")
+            jobs.land_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/check", {"availableNow": True}).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((r.file_name, r.line_no, r.value) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, ""), *(("big.txt", i + 1, l) for i, l in enumerate(lines))]

@@ -1,10 +1,12 @@
 """Inputs that are rare in the tables: odd numbers, late rows, keys hot on one side, empty outputs.  All rows are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from keyflux.operators import readings as rd
-from keyflux.operators.joins import history_join, skew_join, time_bounded_join
+from keyflux.operators.joins import history_join, match_patterns, skew_join, time_bounded_join
 from keyflux.sinks.files import read_labelled, write_labelled
 from keyflux.sources.files import read_lines
 from keyflux.streaming import jobs
@@ -83,3 +85,20 @@ def test_late_view_counts_at_the_next_tick(spark, tmp_path):
         jobs.periodic_ticks(stream, f"{tmp_path}/out", f"{tmp_path}/check", 10_000, trigger={"availableNow": True}).awaitTermination()
     got = {r.at_ms: r.views for r in spark.read.parquet(f"{tmp_path}/out").where("user_name = 'u'").collect()}
     assert got[11_000] == 1 and got[31_000] == 2 and max(got.values()) == 2
+
+
+def test_rule_in_force_among_many(spark):
+    r = random.Random(6)
+    actions = "abcd"
+    rules = [(i, r.randrange(3_000), r.choice(actions), r.choice(actions)) for i in range(2_000)]
+    done = [(i, r.choice(["u", "u", "v"]), r.choice(actions), r.randrange(-5, 3_100)) for i in range(600)]
+    want, last = [], {}
+    for i, user, action, t in done:
+        in_force = max((x for x in rules if x[1] <= t), key=lambda x: (x[1], x[0]), default=None)
+        if user in last and in_force and (last[user][1], action) == in_force[2:]:
+            want.append((user, i, last[user][0], in_force[0]))
+        last[user] = (i, action)
+    got = match_patterns(
+        spark.createDataFrame(done, "action_id bigint, user_id string, action string, s int").withColumn("action_ts", F.timestamp_seconds("s")),
+        spark.createDataFrame(rules, "rule_id bigint, s int, action1 string, action2 string").withColumn("valid_from", F.timestamp_seconds("s")))
+    assert sorted(tuple(x)[:4] for x in got.collect()) == sorted(want) != []

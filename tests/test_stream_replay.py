@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keyflux.operators import readings as rd
-from keyflux.sinks.hashstore import LocalHashStore, read_local_hash
+from keyflux.sinks.hashstore import read_hash
 from keyflux.streaming import jobs
 from keyflux.tables import stream_table
 from tests.compare import assert_same
@@ -52,15 +52,13 @@ def test_ingest_lands_each_row_once(spark):
 
 
 def test_hash_unchanged_by_replay(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="keyflux-replay-hash-"), "h.db")
-    LocalHashStore(path).close()
+    path = tempfile.mkdtemp(prefix="keyflux-replay-hash-")
     df, _ = run_with_replay(spark, "reading_messages", "msg_id",
-                            lambda s, o, c: jobs.hash_store(s, "h", lambda: LocalHashStore(path), c,
-                                                            trigger=AVAILABLE_NOW))
+                            lambda s, o, c: jobs.hash_store(s, path, "h", c, trigger=AVAILABLE_NOW))
     from keyflux.operators.running import latest_by_key
     want = latest_by_key(rd.valid_readings(df), "sensor_id", "msg_id", ["num"]).select(
         F.col("sensor_id").cast("string").alias("field"), F.col("num").cast("string").alias("value"))
-    assert_same(read_local_hash(spark, path, "h"), want.toPandas())
+    assert_same(read_hash(spark, path, "h"), want.toPandas())
 
 
 def test_running_count_state_survives_replay(spark):
@@ -70,3 +68,10 @@ def test_running_count_state_survives_replay(spark):
     per_user = got.groupBy("user_name").agg(F.count(F.lit(1)).alias("c"), F.max("views").alias("m"))
     assert per_user.filter("c != m").count() == 0
     assert got.count() == df.filter("user_name is not null").count()
+
+
+def test_replayed_batch_is_published_once(spark):
+    topics = tempfile.mkdtemp(prefix="keyflux-replay-topic-")
+    df, _ = run_with_replay(spark, "reading_messages", "msg_id", lambda s, o, c: jobs.relay_readings(
+        s, "t", c, f"{o}/rejected", folder=topics, trigger=AVAILABLE_NOW))
+    assert spark.read.parquet(f"{topics}/t").count() == rd.valid_readings(df).count()
