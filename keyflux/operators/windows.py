@@ -63,11 +63,18 @@ def count_window_min_by(df: DataFrame, key: str, value: str, order: str, fields:
     Blocks hold positions ``size*b+1 .. size*b+size``; the earliest
     position wins a tie and an incomplete last block emits nothing.
     """
-    pos = with_position(df, [key], [order], "_kf_n", width)
-    out = (pos.groupBy(key, F.floor((F.col("_kf_n") - 1) / size).cast("bigint").alias("block_no"))
-           .agg(F.count(F.lit(1)).alias("_c"), _best(value, "_kf_n", fields).alias("_b"))
-           .filter(F.col("_c") == size))
-    return out.select(key, "block_no", *[F.col(f"_b.{f}").alias(f) for f in fields])
+    return full_blocks(block_minima(with_position(df, [key], [order], "_kf_n", width), key, value, fields, size), key, fields, size)
+
+
+def block_minima(positioned: DataFrame, key: str, value: str, fields: list[str], size: int) -> DataFrame:
+    """How many rows each block of ``size`` positions has, and its smallest one; positions are in ``_kf_n``."""
+    block = F.floor((F.col("_kf_n") - 1) / size).cast("bigint").alias("block_no")
+    return positioned.groupBy(key, block).agg(F.count(F.lit(1)).alias("_c"), _best(value, "_kf_n", fields).alias("_b"))
+
+
+def full_blocks(blocks: DataFrame, key: str, fields: list[str], size: int) -> DataFrame:
+    """``fields`` of the smallest row of every complete block."""
+    return blocks.filter(F.col("_c") == size).select(key, "block_no", *[F.col(f"_b.{f}").alias(f) for f in fields])
 
 
 def sliding_count_window_min_by(df: DataFrame, key: str, value: str, order: str, fields: list[str],

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -23,14 +23,15 @@ from keyflux.operators.eventtime import with_event_time
 from keyflux.operators.joins import history_join, match_pairs
 from keyflux.operators.running import (cumulative_average_every, latest_by_key, running_count, running_max_by,
                                        running_max_latest as with_running_max)
-from keyflux.operators.windows import tumbling_count, tumbling_min_by_branch
+from keyflux.operators.sequence import with_previous
+from keyflux.operators.windows import block_minima, full_blocks, tumbling_count, tumbling_min_by_branch
 from keyflux.operators.words import LINE_BUCKET_WIDTH, tokenize, word_count
 from keyflux.session import ship_package, use_rocksdb_state
 from keyflux.sinks.hashstore import write_hash
 from keyflux.sinks.topic import publish
 from keyflux.sources.files import line_splits, numbered_lines
 from keyflux.streaming import processors as p
-from keyflux.streaming.totals import CarriedTotals
+from keyflux.streaming.totals import PIECE_WIDTH, CarriedRows, CarriedTotals
 
 
 # Offsets of a partition whose seen records are kept together in state.
@@ -63,24 +64,35 @@ def _stateful(df: DataFrame, key: str | list[str], processor, schema: str, event
     return df.groupBy(key).applyInPandasWithState(processor, schema, processor.state_schema, "append", timeout)
 
 
-def _start_running(rows: DataFrame, operator: Callable[[DataFrame, CarriedTotals], DataFrame], out: str, checkpoint: str,
-                   trigger: dict | None) -> StreamingQuery:
-    """Apply a running operator to each micro-batch, going on from the totals kept under ``checkpoint``.
+def _start_carrying(rows: DataFrame, step: Callable[[DataFrame, CarriedTotals, CarriedRows], tuple[DataFrame, DataFrame | None]],
+                    out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Apply ``step`` to each micro-batch with what is carried on under ``checkpoint``: totals of keys and waiting rows.
 
-    Results go to ``out`` under their batch id; a replayed batch replaces its own.
+    ``step`` returns the results, which go to ``out`` under their batch id, and the rows that wait on.  A replayed batch
+    replaces its own.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            scan = CarriedTotals(f"{checkpoint}/totals", batch_id)
-            _write_batch(operator(batch, scan), batch_id, out)
-            scan.save()
+            scan, waiting = CarriedTotals(f"{checkpoint}/totals", batch_id), CarriedRows(f"{checkpoint}/waiting", batch_id)
+            results, rest = step(batch, scan, waiting)
+            _write_batch(results, batch_id, out)
+            if rest is not None:
+                waiting.save(rest)
+            if scan.after is not None:
+                scan.save()
         finally:
             batch.unpersist()
 
     return _foreach(rows, write, checkpoint, trigger)
 
 
+def _start_running(rows: DataFrame, operator: Callable[[DataFrame, CarriedTotals], DataFrame], out: str, checkpoint: str,
+                   trigger: dict | None) -> StreamingQuery:
+    """Apply a running operator to each micro-batch, going on from the totals of earlier ones."""
+    return _start_carrying(rows, lambda batch, scan, _: (operator(batch, scan), None), out, checkpoint, trigger)
+
+
 def _valid_readings(messages: DataFrame) -> DataFrame:
     return rd.parse_readings(messages.select("msg_id", "value")).select("msg_id", "sensor_id", "reading_time", "num")
 
@@ -203,11 +215,19 @@ def running_max_row(messages: DataFrame, out: str, checkpoint: str, trigger: dic
 
 def count_window_min(messages: DataFrame, out: str, checkpoint: str, size: int = 5,
                      trigger: dict | None = None) -> StreamingQuery:
-    """The smallest reading of each complete block of ``size`` per sensor, emitted when the block fills."""
-    res = _stateful(_valid_readings(messages), "sensor_id",
-                    p.CountWindowMin("msg_id", "num", "msg_id", "reading_time", "sensor_id", size),
-                    "sensor_id int, block_no long, msg_id long, reading_time timestamp, num int")
-    return _start(res, out, checkpoint, trigger)
+    """The smallest reading of each complete block of ``size`` per sensor, emitted when the block fills.
+
+    Of an open block, its row count and smallest reading wait.
+    """
+    fields = ["msg_id", "reading_time", "num"]
+
+    def step(batch: DataFrame, scan: CarriedTotals, waiting: CarriedRows) -> tuple[DataFrame, DataFrame]:
+        placed = running_count(batch, "sensor_id", "msg_id", "_kf_n", scan=scan)
+        parts = waiting.added_to(block_minima(placed, "sensor_id", "num", fields, size))
+        blocks = parts.groupBy("sensor_id", "block_no").agg(F.sum("_c").alias("_c"), F.min("_b").alias("_b"))
+        return full_blocks(blocks, "sensor_id", fields, size), blocks.filter(F.col("_c") < size)
+
+    return _start_carrying(_valid_readings(messages), step, out, checkpoint, trigger)
 
 
 def sliding_count_window_min(messages: DataFrame, out: str, checkpoint: str, size: int = 10, slide: int = 2,
@@ -258,17 +278,20 @@ def click_time_average(views: DataFrame, out: str, checkpoint: str, every: int =
 
 def chunk_writer(views: DataFrame, out: str, checkpoint: str, threshold: int = 10,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Write each user's views in chunks of exactly ``threshold``; the tail waits in checkpointed state.
+    """Write each user's views in chunks of exactly ``threshold``; the rows of a short tail wait until their chunk is full.
 
-    The file sink commits a micro-batch's files atomically, so a chunk is
-    never written twice or in part.
+    A chunk is never written twice or in part.
     """
     v = views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "url", "event_ms")
-    res = _stateful(v, "user_name",
-                    p.ChunkBuffer("view_id", "user_name", ["view_id", "url", "event_ms"],
-                                  ["long", "string", "long"], threshold),
-                    "user_name string, pos long, chunk_no long, view_id long, url string, event_ms long")
-    return _start(res, out, checkpoint, trigger)
+    chunk = Window.partitionBy("user_name", "chunk_no")
+
+    def step(batch: DataFrame, scan: CarriedTotals, waiting: CarriedRows) -> tuple[DataFrame, DataFrame]:
+        placed = running_count(batch, "user_name", "view_id", "pos", scan=scan).select(
+            "user_name", "pos", F.floor((F.col("pos") - 1) / threshold).cast("bigint").alias("chunk_no"), "view_id", "url", "event_ms")
+        rows = waiting.added_to(placed).withColumn("_c", F.count(F.lit(1)).over(chunk))
+        return rows.filter(F.col("_c") == threshold).drop("_c"), rows.filter(F.col("_c") < threshold).drop("_c")
+
+    return _start_carrying(v, step, out, checkpoint, trigger)
 
 
 def url_view_windows(views: DataFrame, out: str, checkpoint: str, delay: str = "60 seconds",
@@ -373,26 +396,20 @@ def action_alerts(actions: DataFrame, rules_path: str, out: str, checkpoint: str
                   trigger: dict | None = None) -> StreamingQuery:
     """Alert on each user's consecutive action pair equal to the rule in force; rules are re-read every batch.
 
-    The user's last action lives in checkpointed state, so pairs span
-    micro-batches and restarts.
+    Each user's last action waits for the next one, so pairs span micro-batches and restarts.
     """
-    a = actions.select("user_id", "action_id", "action", "action_ts")
-    cols = ["user_id", "action_id", "action", "action_ts", "prev_action_id", "prev_action"]
-    with_prev = _stateful(a, "user_id", p.PreviousRow(["action_id"], ["action_id", "action"], cols,
-                                                      "action_id long, action string"),
-                          "user_id string, action_id long, action string, action_ts timestamp, "
-                          "prev_action_id long, prev_action string")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rules = batch.sparkSession.read.parquet(rules_path)
-        pairs = batch.filter(F.col("prev_action_id").isNotNull()).select(
-            "user_id", "action_id", "action_ts", "prev_action_id",
-            F.col("prev_action").alias("_a1"), F.col("action").alias("_a2"))
-        alerts = match_pairs(pairs, rules)
-        (alerts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
-
-    return _foreach(with_prev, write, checkpoint, trigger)
+    cols = ["user_id", "action_id", "action", "action_ts"]
+
+    def step(batch: DataFrame, scan: CarriedTotals, waiting: CarriedRows) -> tuple[DataFrame, DataFrame]:
+        rows = waiting.added_to(batch.withColumn("new", F.lit(True)))
+        paired = with_previous(rows, ["user_id"], ["action_id"], ["action_id", "action"], "prev", PIECE_WIDTH)
+        pairs = paired.filter("new and prev is not null").select(
+            "user_id", "action_id", "action_ts", F.col("prev.action_id").alias("prev_action_id"),
+            F.col("prev.action").alias("_a1"), F.col("action").alias("_a2"))
+        last = latest_by_key(rows, "user_id", "action_id", ["action", "action_ts"]).withColumn("new", F.lit(False))
+        return match_pairs(pairs, batch.sparkSession.read.parquet(rules_path)), last
+
+    return _start_carrying(actions.select(*cols).filter(F.col("user_id").isNotNull()), step, out, checkpoint, trigger)
 
 
 def click_stream(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

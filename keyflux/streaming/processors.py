@@ -37,41 +37,6 @@ def _saved(state: GroupState, default: tuple) -> tuple:
     return tuple(state.get) if state.exists else default
 
 
-class CountWindowMin:
-    """Emits the smallest row of each complete block of ``size`` positions when the block fills.
-
-    State is the position and the best row of the open block.
-    """
-
-    state_schema = "n long, has boolean, v long, pos long, id long, t long"
-
-    def __init__(self, order: str, value: str, row_id: str, time: str, key: str, size: int = 5):
-        self.order, self.value, self.row_id, self.time, self.key, self.size = order, value, row_id, time, key, size
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, [self.order])
-        n0, has, v0, p0, id0, t0 = _saved(state, (0, False, 0, 0, 0, 0))
-        cand = pd.DataFrame({"v": pdf[self.value].astype("int64"), "pos": np.arange(n0 + 1, n0 + 1 + len(pdf)),
-                             "id": pdf[self.row_id].astype("int64"), "t": _micros(pdf[self.time])})
-        if has:
-            cand = pd.concat([pd.DataFrame({"v": [v0], "pos": [p0], "id": [id0], "t": [t0]}), cand],
-                             ignore_index=True)
-        n = n0 + len(pdf)
-        cand["block"] = (cand["pos"] - 1) // self.size
-        best = cand.sort_values(["block", "v", "pos"], kind="stable").drop_duplicates("block")
-        full = n // self.size
-        done, rest = best[best["block"] < full], best[best["block"] >= full]
-        if len(rest):
-            r = rest.iloc[0]
-            state.update((int(n), True, int(r["v"]), int(r["pos"]), int(r["id"]), int(r["t"])))
-        else:
-            state.update((int(n), False, 0, 0, 0, 0))
-        yield pd.DataFrame({self.key: np.repeat(key[0], len(done)),
-                            "block_no": done["block"].astype("int64").to_numpy(),
-                            self.row_id: done["id"].to_numpy(), self.time: _ts(done["t"].to_numpy()),
-                            self.value: done["v"].astype("int32").to_numpy()})
-
-
 class SlidingCountWindowMin:
     """At every ``slide``-th position n: the smallest row among positions max(1, n-size+1)..n.
 
@@ -135,53 +100,6 @@ class FirstDeliveries:
         state.update((firsts.tolist(), lasts.tolist()))
 
 
-class PreviousRow:
-    """Adds ``prev_<c>`` for each of ``cols``: the key's previous row, across micro-batches.
-
-    State is the key's last row.  The first row of a key has a null previous row.
-    """
-
-    def __init__(self, order: list[str], cols: list[str], out_cols: list[str], schema: str):
-        self.order, self.cols, self.out_cols, self.state_schema = order, cols, out_cols, schema
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, self.order)
-        first = tuple(state.get) if state.exists else None
-        for i, c in enumerate(self.cols):
-            prev = pdf[c].astype(object).shift(1)
-            prev.iat[0] = first[i] if first is not None else None
-            pdf["prev_" + c] = prev
-        lastrow = pdf.iloc[-1]
-        state.update(tuple(None if pd.isna(lastrow[c]) else lastrow[c] for c in self.cols))
-        yield pdf[self.out_cols]
-
-
-class ChunkBuffer:
-    """Releases a key's rows in chunks of exactly ``threshold``; the short tail waits in state.
-
-    State is the position counter and the pending rows (fewer than ``threshold``).
-    """
-
-    def __init__(self, order: str, key: str, cols: list[str], types: list[str], threshold: int = 10):
-        self.order, self.key, self.cols, self.threshold = order, key, cols, threshold
-        self.state_schema = "n long, pos array<long>, " + ", ".join(f"{c} array<{t}>" for c, t in zip(cols, types))
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, [self.order])
-        n0, pos0, *held0 = _saved(state, (0, [], *[[] for _ in self.cols]))
-        held = pd.DataFrame({"pos": list(pos0), **{c: list(x) for c, x in zip(self.cols, held0)}})
-        new = pdf[self.cols].assign(pos=np.arange(n0 + 1, n0 + 1 + len(pdf), dtype="int64"))[["pos", *self.cols]]
-        allrows = pd.concat([held, new], ignore_index=True) if len(held) else new
-        full = len(allrows) // self.threshold * self.threshold
-        out, rest = allrows.iloc[:full].copy(), allrows.iloc[full:]
-        state.update((int(n0 + len(pdf)), [int(x) for x in rest["pos"]],
-                      *[[None if pd.isna(x) else x for x in rest[c]] for c in self.cols]))
-        out["pos"] = out["pos"].astype("int64")
-        out["chunk_no"] = (out["pos"] - 1) // self.threshold
-        out[self.key] = key[0]
-        yield out[[self.key, "pos", "chunk_no", *self.cols]]
-
-
 class PeriodicTicks:
     """Cumulative row counts per key at ticks ``f + k*period`` anchored at the key's first row.
 

@@ -1,4 +1,4 @@
-"""Totals of each key carried from one micro-batch to the next, so that a hot key needs no single task.
+"""What is carried from one micro-batch to the next, so that a hot key needs no single task: totals and waiting rows.
 
 A micro-batch is scanned by the same operators as a table, which cut each key's rows into pieces
 (:mod:`keyflux.operators.sequence`).  Only the totals of every key are kept between
@@ -52,3 +52,23 @@ class CarriedTotals:
         kind = "changed" if self.batch_id % FULL_EVERY else "full"
         self.after.withColumn("saved_by", F.lit(self.batch_id)).write.mode("overwrite").parquet(
             f"{self.path}/{kind}/{self.batch_id}")
+
+
+class CarriedRows:
+    """Rows that wait for later micro-batches, at most a few for each key.
+
+    Each micro-batch reads what the one before left and writes all that waits after it, so replaying one changes nothing.
+    """
+
+    def __init__(self, path: str, batch_id: int):
+        self.path, self.batch_id = path, batch_id
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` and those that wait."""
+        if self.batch_id == 0:
+            return rows
+        return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{self.batch_id - 1}"))
+
+    def save(self, rows: DataFrame) -> None:
+        """Let ``rows`` wait, and none but them."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/{self.batch_id}")
