@@ -9,7 +9,7 @@ group, so the minimum is a plain aggregation with map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, with_position
@@ -87,17 +87,22 @@ def sliding_count_window_min_by(df: DataFrame, key: str, value: str, order: str,
     """
     if slide > size:
         raise ValueError("slide must not exceed size")
-    pos = with_position(df, [key], [order], "_kf_n", width)
+    return sliding_minima(with_position(df, [key], [order], "_kf_n", width), key, value, fields, size, slide)
+
+
+def sliding_minima(positioned: DataFrame, key: str, value: str, fields: list[str], size: int, slide: int,
+                   fires: Column | None = None) -> DataFrame:
+    """As :func:`sliding_count_window_min_by` for rows with positions in ``_kf_n``, at those rows that ``fires`` allows."""
     n = F.col("_kf_n")
     block = Window.partitionBy(key, "_kf_block").orderBy("_kf_n")
-    minima = pos.withColumn("_kf_block", F.floor((n - 1) / size)).select(
-        key, n, _best(value, "_kf_n", fields).over(block).alias("_to"),
+    minima = positioned.withColumn("_kf_block", F.floor((n - 1) / size)).select(
+        key, n, (F.lit(True) if fires is None else fires).alias("_fires"), _best(value, "_kf_n", fields).over(block).alias("_to"),
         _best(value, "_kf_n", fields).over(block.rowsBetween(0, Window.unboundedFollowing)).alias("_from"))
     ends = minima.select(key, F.inline(F.array(
-        F.struct(n.alias("n"), F.lit(True).alias("_self"), F.col("_to").alias("_b")),
-        F.struct((n + (size - 1)).alias("n"), F.lit(False).alias("_self"), F.col("_from").alias("_b")))))
-    out = (ends.filter(F.col("n") % slide == 0).groupBy(key, "n").agg(F.max("_self").alias("_self"), F.min("_b").alias("_b"))
-           .filter("_self"))
+        F.struct(n.alias("n"), "_fires", F.col("_to").alias("_b")),
+        F.struct((n + (size - 1)).alias("n"), F.lit(False).alias("_fires"), F.col("_from").alias("_b")))))
+    out = (ends.filter(F.col("n") % slide == 0).groupBy(key, "n").agg(F.max("_fires").alias("_fires"), F.min("_b").alias("_b"))
+           .filter("_fires"))
     return out.select(key, "n", *[F.col(f"_b.{f}").alias(f) for f in fields])
 
 

@@ -4,9 +4,10 @@ Every job writes to ``out`` and keeps its progress and state under
 ``checkpoint``; stopping a job and starting it again with the same
 checkpoint resumes without loss or repeat.  ``trigger`` is passed to
 ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
-Micro-batch size is bounded at the source (``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger``), which bounds the rows a stateful processor
-holds for one key at a time.
+Jobs whose results depend on each key's order scan a micro-batch like a
+table and carry totals or a few rows of each key on to the next
+(:mod:`keyflux.streaming.totals`), so a hot key is spread over tasks.
+Each micro-batch reads and writes what is carried for all keys, so prefer few large ones.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from keyflux.operators.joins import history_join, match_pairs
 from keyflux.operators.running import (cumulative_average_every, latest_by_key, running_count, running_max_by,
                                        running_max_latest as with_running_max)
 from keyflux.operators.sequence import with_previous
-from keyflux.operators.windows import block_minima, full_blocks, tumbling_count, tumbling_min_by_branch
+from keyflux.operators.windows import block_minima, full_blocks, sliding_minima, tumbling_count, tumbling_min_by_branch
 from keyflux.operators.words import LINE_BUCKET_WIDTH, tokenize, word_count
 from keyflux.session import ship_package, use_rocksdb_state
 from keyflux.sinks.hashstore import write_hash
@@ -232,11 +233,22 @@ def count_window_min(messages: DataFrame, out: str, checkpoint: str, size: int =
 
 def sliding_count_window_min(messages: DataFrame, out: str, checkpoint: str, size: int = 10, slide: int = 2,
                              trigger: dict | None = None) -> StreamingQuery:
-    """At every ``slide``-th reading of a sensor, the smallest of its last ``size``."""
-    res = _stateful(_valid_readings(messages), "sensor_id",
-                    p.SlidingCountWindowMin("msg_id", "num", "msg_id", "reading_time", "sensor_id", size, slide),
-                    "sensor_id int, n long, msg_id long, reading_time timestamp, num int")
-    return _start(res, out, checkpoint, trigger)
+    """At every ``slide``-th reading of a sensor, the smallest of its last ``size``.
+
+    A sensor's last readings wait, up to twice ``size``.
+    """
+    fields = ["msg_id", "reading_time", "num"]
+
+    def step(batch: DataFrame, scan: CarriedTotals, waiting: CarriedRows) -> tuple[DataFrame, DataFrame]:
+        placed = running_count(batch, "sensor_id", "msg_id", "_kf_n", scan=scan)
+        rows = waiting.added_to(placed.withColumn("_part", F.floor((F.col("_kf_n") - 1) / size)).withColumn("_new", F.lit(True)))
+        # The last two blocks of each sensor, named block by block, so that a hot sensor's rows needn't meet.
+        last = rows.groupBy("sensor_id").agg(F.max("_part").alias("_last")).select(
+            "sensor_id", F.explode(F.array(F.col("_last"), F.col("_last") - 1)).alias("_part"))
+        rest = rows.join(last, ["sensor_id", "_part"], "left_semi").withColumn("_new", F.lit(False))
+        return sliding_minima(rows, "sensor_id", "num", fields, size, slide, F.col("_new")), rest
+
+    return _start_carrying(_valid_readings(messages), step, out, checkpoint, trigger)
 
 
 def tumbling_min(messages: DataFrame, clock: DataFrame, out: str, checkpoint: str, size: int = 15,

@@ -1,14 +1,8 @@
-"""Stateful per-key functions for count windows, previous rows, chunks and ticks on streams.
-
-Streams reject analytic windows, so these operators keep a
-small state per key in Spark's state store through
-``applyInPandasWithState``: each processor is called once per key and
-micro-batch with that key's rows (in chunks, in no particular order) and
-its saved state, which travels with the Arrow batches.  Each processor
-concatenates and sorts the rows by the order columns, so results equal
-the batch operators when micro-batches follow arrival order.  State per
-key is constant, except for the sliding window (at most ``size`` rows) and
-the chunk buffer (at most ``threshold - 1`` rows).
+"""Stateful per-key functions for redelivered records and timer-driven ticks on streams.
+
+Each is called through ``applyInPandasWithState`` once per key and micro-batch
+with that key's rows (in chunks, in no particular order) and its state
+from Spark's state store.
 """
 
 from __future__ import annotations
@@ -25,53 +19,10 @@ def _sorted(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable", ignore_index=True)
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    return pd.to_datetime(ts, utc=True).astype("int64").to_numpy() // 1000
-
-
-def _ts(micros) -> np.ndarray:
-    return pd.to_datetime(pd.Series(micros, dtype="int64"), unit="us").to_numpy()
-
-
 def _saved(state: GroupState, default: tuple) -> tuple:
     return tuple(state.get) if state.exists else default
 
 
-class SlidingCountWindowMin:
-    """At every ``slide``-th position n: the smallest row among positions max(1, n-size+1)..n.
-
-    State is the position and the last ``size`` rows of the key.
-    """
-
-    state_schema = "n long, v array<long>, pos array<long>, id array<long>, t array<long>"
-
-    def __init__(self, order: str, value: str, row_id: str, time: str, key: str, size: int = 10, slide: int = 2):
-        self.order, self.value, self.row_id, self.time, self.key = order, value, row_id, time, key
-        self.size, self.slide = size, slide
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows, [self.order])
-        n0, *kept = _saved(state, (0, [], [], [], []))
-        held = pd.DataFrame({c: np.asarray(list(x), dtype="int64") for c, x in zip(["v", "pos", "id", "t"], kept)})
-        new = pd.DataFrame({"v": pdf[self.value].astype("int64"), "pos": np.arange(n0 + 1, n0 + 1 + len(pdf)),
-                            "id": pdf[self.row_id].astype("int64"), "t": _micros(pdf[self.time])})
-        allrows = pd.concat([held, new], ignore_index=True).astype("int64")
-        v, pos = allrows["v"].to_numpy(), allrows["pos"].to_numpy()
-        out = []
-        first_target = n0 + 1 + (-(n0 + 1)) % self.slide
-        n = n0 + len(pdf)
-        for p in range(first_target, n + 1, self.slide):
-            lo, hi = np.searchsorted(pos, p - self.size + 1), np.searchsorted(pos, p, side="right")
-            j = lo + int(np.lexsort((pos[lo:hi], v[lo:hi]))[0])
-            out.append((p, int(allrows["id"].iat[j]), int(allrows["t"].iat[j]), int(v[j])))
-        tail = allrows.iloc[-self.size:]
-        state.update((int(n), *[[int(x) for x in tail[c]] for c in ["v", "pos", "id", "t"]]))
-        res = pd.DataFrame(out, columns=["n", self.row_id, "_t", self.value])
-        yield pd.DataFrame({self.key: np.repeat(key[0], len(res)), "n": res["n"].astype("int64").to_numpy(),
-                            self.row_id: res[self.row_id].astype("int64").to_numpy(), self.time: _ts(res["_t"]),
-                            self.value: res[self.value].astype("int32").to_numpy()})
-
-
 class FirstDeliveries:
     """Passes on each record's first delivery, told by its offset; later ones are dropped, however late they come.
 

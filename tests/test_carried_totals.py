@@ -2,13 +2,17 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from keyflux.operators.readings import parse_readings
 from keyflux.operators.running import cumulative_average_every, running_count, running_max_by
 from keyflux.operators.sequence import BUCKET
-from keyflux.streaming import totals
+from keyflux.operators.windows import count_window_min_by, sliding_count_window_min_by
+from keyflux.streaming import jobs, totals
 from keyflux.streaming.totals import CarriedTotals
 
+FIELDS = ["msg_id", "reading_time", "num"]
 ROWS = "i bigint, k string, v bigint"
 
 
@@ -54,3 +58,20 @@ def test_a_hot_key_is_scanned_in_pieces(spark, tmp_path):
     plan = running_count(batch, "k", "i", scan=scan)._jdf.queryExecution().optimizedPlan().toString()
     assert f"{BUCKET}" in plan and "100" in plan
     assert running_count(batch, "k", "i", scan=scan).agg(F.max("n")).first()[0] == 1_000
+
+
+@pytest.mark.parametrize("name, job, batch_job", [
+    ("blocks", jobs.count_window_min, lambda r: count_window_min_by(r, "sensor_id", "num", "msg_id", FIELDS, 5)),
+    ("sliding", jobs.sliding_count_window_min, lambda r: sliding_count_window_min_by(r, "sensor_id", "num", "msg_id", FIELDS, 10, 2)),
+])
+def test_count_windows_span_micro_batches(spark, tmp_path, name, job, batch_job):
+    r, schema = random.Random(7), "msg_id bigint, value string"
+    rows = [(i, f'{{"id":{r.choice([7, 7, 1, 2])},"num":{r.randrange(9)},"time":"2024-03-04 12:24:35.0608"}}') for i in range(90)]
+    for start in (0, 4, 40, 41):
+        part = rows[start:{0: 4, 4: 40, 40: 41, 41: 90}[start]]
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        job(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/check",
+            trigger={"availableNow": True}).awaitTermination()
+    want = batch_job(parse_readings(spark.createDataFrame(rows, schema)))
+    got = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
+    assert got.count() == want.count() > 15 and got.exceptAll(want).count() == 0
