@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflux.functions.jsonish import json_string_field
+from keyflux.functions.jsonish import json_last_entries, json_string_field
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import late_rows, window_firings, with_event_time
 from keyflux.operators.joins import history_join, match_patterns, time_bounded_join
@@ -484,3 +484,52 @@ def daily_top_pages(spark: SparkSession, folder: str, places: int = 10) -> DataF
     views = read_table(spark, folder, "page_views").where("url is not null").groupBy(day, "url").agg(F.count("*").alias("views"))
     place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("views")))
     return views.withColumn("place", place).where(F.col("place") <= places).select("day", "place", "url", "views")
+
+
+def page_transitions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """How often each page follows another within a visit, and how often a visit ends there (``to_url`` null).
+
+    A view belongs to its user's current visit if it comes at most ``gap_ms`` after the view before, by event time.
+    """
+    views = read_table(spark, folder, "page_views").where("user_name is not null and url is not null").dropDuplicates(["view_id"])
+    paired = with_previous(views.select("user_name", "event_ms", "view_id", "url"), ["user_name"], ["event_ms", "view_id"],
+                           ["event_ms", "url"], "before", 3_600_000)
+    moves = paired.where(F.col("event_ms") - F.col("before.event_ms") <= gap_ms).groupBy(
+        F.col("before.url").alias("from_url"), F.col("url").alias("to_url")).agg(F.count("*").alias("moves"))
+    totals = views.groupBy(F.col("url").alias("from_url")).agg(F.count("*").alias("views"))
+    # A view that no other follows ends its visit.
+    followed = moves.groupBy("from_url").agg(F.sum("moves").alias("followed"))
+    ends = totals.join(followed, "from_url", "left").select(
+        "from_url", F.lit(None).cast("string").alias("to_url"), (F.col("views") - F.coalesce("followed", F.lit(0))).alias("moves"))
+    return moves.unionByName(ends.where("moves > 0")).join(totals, "from_url").select(
+        "from_url", "to_url", "moves", (F.col("moves") / F.col("views")).alias("share"))
+
+
+def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's readings on each UTC day: how many, their range, mean and median, and the longest silence before one.
+
+    Redelivered messages count once.  A silence may have begun on an earlier day; a sensor's first reading ends none.
+    """
+    day_us = 86_400_000_000
+    r = rd.valid_readings(messages(spark, folder).dropDuplicates(["msg_id"])).select(
+        "sensor_id", "num", "msg_id", F.unix_micros("broker_ts").alias("at_us"))
+    r = with_previous(parsed_once(r, "sensor_daily_report"), ["sensor_id"], ["at_us", "msg_id"], ["at_us"], "before", day_us)
+    return r.groupBy("sensor_id", F.date_from_unix_date(F.floor(F.col("at_us") / day_us).cast("int")).alias("day")).agg(
+        F.count("*").alias("readings"), F.min("num").alias("min_num"), F.max("num").alias("max_num"), F.avg("num").alias("mean_num"),
+        F.median("num").alias("median_num"), (F.max(F.col("at_us") - F.col("before.at_us")) / 1_000_000).alias("longest_silence_s"))
+
+
+def gateway_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The last value of every field that each gateway reported, and the message that set it.
+
+    Status messages are partial: fields that one lacks keep their value, and a JSON null sets null.  Messages that are not one
+    JSON object with a gateway's name in ``gw`` are set aside with their text; true, false, an object or an array is no name.
+    """
+    parsed = rd.with_json(read_table(spark, folder, "gateway_messages").select("msg_id", "value"), numbers_as_written=True)
+    gateway = json_string_field(F.col("_obj"), "gw")
+    parsed = parsed_once(parsed.select("msg_id", "value", json_last_entries(F.col("_obj")).alias("fields"),
+                                       F.when(~gateway.rlike(r"\A(true\z|false\z|\{|\[)"), gateway).alias("gateway")), "gateway_latest_state")
+    write_table(parsed.where("gateway is null").select("msg_id", "value"), f"{job_folder(spark, 'gateway_latest_state')}/rejected")
+    fields = parsed.where("gateway is not null").select("gateway", "msg_id", F.inline("fields")).where("key != 'gw'")
+    latest = fields.groupBy("gateway", F.col("key").alias("field")).agg(F.max_by(F.struct("value", "msg_id"), "msg_id").alias("last"))
+    return latest.select("gateway", "field", "last.value", "last.msg_id")

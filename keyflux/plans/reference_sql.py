@@ -187,7 +187,17 @@ SELECT * FROM (SELECT day, rank() OVER (PARTITION BY day ORDER BY views DESC) AS
     FROM page_views WHERE url IS NOT NULL GROUP BY 1, 2)) WHERE place <= 10
 """
 
+# For every page, how often each other page follows within half an hour, and how often none does.
+PAGE_TRANSITIONS = """
+WITH v AS (SELECT DISTINCT view_id, user_name, url, event_ms FROM page_views WHERE user_name IS NOT NULL AND url IS NOT NULL),
+n AS (SELECT url, lead(url) OVER w AS next_url, lead(event_ms) OVER w - event_ms AS gap FROM v
+      WINDOW w AS (PARTITION BY user_name ORDER BY event_ms, view_id)),
+m AS (SELECT url AS from_url, CASE WHEN gap <= 1800000 THEN next_url END AS to_url, count(*) AS moves FROM n GROUP BY ALL)
+SELECT from_url, to_url, moves, moves / sum(moves) OVER (PARTITION BY from_url) AS share FROM m
+"""
+
 BY_JOB = {
+    "page_transitions": PAGE_TRANSITIONS,
     "user_view_sessions": USER_VIEW_SESSIONS,
     "feed_reconciliation": FEED_RECONCILIATION,
     "daily_top_pages": DAILY_TOP_PAGES,

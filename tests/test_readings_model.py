@@ -8,13 +8,16 @@ last of repeated keys, and computes device times with datetime arithmetic.
 import datetime as dt
 import json
 import re
+import statistics
 
 import pytest
 
 from keyflux.operators import readings as rd
+from keyflux.plans import batch
 from tests.conftest import data_dir
 
-BARE_KEY = re.compile(r"([{,]\s*)([A-Za-z_$][\w$]*)\s*:")
+# A string in double or in single quotes, or a key without quotes.
+LOOSE = re.compile(r'''"(?:[^"\\]|\\.)*"|'((?:[^'\\]|\\.)*)'|([A-Za-z_$][\w$]*)(?=\s*:)''')
 TIME = re.compile(r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)\.([0-9]+)")
 INT = re.compile(r"^[+-]?[0-9]+$")
 
@@ -33,7 +36,7 @@ def parse(value):
     t = value.strip()
     if not (t.startswith("{") and t.endswith("}")):
         return None
-    t = BARE_KEY.sub(lambda m: f'{m.group(1)}"{m.group(2)}":', t.replace("'", '"'))
+    t = LOOSE.sub(lambda m: m[0] if m[1] is m[2] is None else '"' + (m[1] or m[2] or "").replace('"', r'\"') + '"', t)
     try:
         obj = json.loads(t, object_pairs_hook=Pairs, parse_int=Number, parse_float=Number)
     except ValueError:
@@ -118,3 +121,30 @@ def test_key_counts_and_entries_match_model(spark, sf):
                 want_entries.append((r.msg_id, k, None if v is None else f"{k}_{v}"))
     assert counts == want_counts
     assert entries == sorted(want_entries, key=lambda x: (x[0], x[1], x[2] or ""))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_gateway_state_equals_model(spark, sf):
+    state = {}
+    for r in sorted(spark.read.parquet(f"{data_dir(sf)}/gateway_messages.parquet").collect(), key=lambda r: r.msg_id):
+        fields = dict(parse(r.value) or [])
+        name = fields.pop("gw", None)
+        if isinstance(name, str) and not isinstance(name, Number):
+            state |= {(name, k): (text_of(v), r.msg_id) for k, v in fields.items()}
+    got = {(r.gateway, r.field): (r.value, r.msg_id) for r in batch.gateway_latest_state(spark, data_dir(sf)).collect()}
+    assert got == state and state
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_sensor_report_equals_plain_version(spark, sf):
+    messages = spark.read.parquet(f"{data_dir(sf)}/reading_messages.parquet").dropDuplicates(["msg_id"])
+    days, last = {}, {}
+    for r in sorted(rd.valid_readings(messages).collect(), key=lambda r: (r.broker_ts, r.msg_id)):
+        nums, gaps = days.setdefault((r.sensor_id, r.broker_ts.date()), ([], []))
+        nums.append(r.num)
+        if r.sensor_id in last:
+            gaps.append((r.broker_ts - last[r.sensor_id]).total_seconds())
+        last[r.sensor_id] = r.broker_ts
+    want = {k: (len(n), min(n), max(n), pytest.approx(statistics.mean(n)), statistics.median(n), max(g, default=None))
+            for k, (n, g) in days.items()}
+    assert {tuple(r[:2]): tuple(r[2:]) for r in batch.sensor_daily_report(spark, data_dir(sf)).collect()} == want

@@ -8,6 +8,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 JOBS = {
+    "page_transitions": batch.page_transitions,
     "page_view_running_count": batch.page_view_running_count,
     "click_time_average_every_five": batch.click_time_average_every_five,
     "url_views_per_window": batch.url_views_per_window,
