@@ -21,7 +21,7 @@ from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import late_rows, window_firings, with_event_time
 from keyflux.operators.joins import history_join, match_patterns, time_bounded_join
 from keyflux.operators.reports import periodic_report
-from keyflux.operators.routing import (gather, map_with_resource, partition_by_key, spread, tag_partition,
+from keyflux.operators.routing import (gather, map_with_resource, partition_by_key, project_label, spread, tag_partition,
                                        union_all, with_side)
 from keyflux.operators.running import (cumulative_average_every, latest_by_key, running_count, running_max_by,
                                        running_max_latest)
@@ -323,8 +323,7 @@ def split_by_threshold(spark: SparkSession, folder: str, threshold: int = THRESH
 
 def label_projection(spark: SparkSession, folder: str, threshold: int = THRESHOLD) -> DataFrame:
     """High readings projected to their sensor id and a constant label."""
-    return readings(spark, folder).filter(F.col("num") >= threshold).select(
-        "msg_id", "sensor_id", F.lit("highNum").alias("label"))
+    return project_label(readings(spark, folder).filter(F.col("num") >= threshold), ["msg_id", "sensor_id"], "highNum")
 
 
 def union_all_branches(spark: SparkSession, folder: str, threshold: int = THRESHOLD) -> DataFrame:

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyflux.operators.readings import parse_readings
 from keyflux.operators.windows import tumbling_min_by, tumbling_min_by_branch
 from keyflux.sources.kafka import with_message_id
 from keyflux.streaming import jobs
