@@ -20,6 +20,7 @@ from keyflux.functions.jsonish import json_last_entries, json_string_field
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import late_rows, window_firings, with_event_time
 from keyflux.operators.joins import history_join, match_patterns, time_bounded_join
+from keyflux.operators.journeys import retention, steps_reached
 from keyflux.operators.reports import periodic_report
 from keyflux.operators.routing import (gather, map_with_resource, partition_by_key, project_label, spread, tag_partition,
                                        union_all, with_side)
@@ -38,6 +39,8 @@ from keyflux.sources.generate import generate_clicks as generate_click_rows
 from keyflux.tables import read_table
 
 HOUR_MS = 3_600_000
+DAY_US = 86_400_000_000
+PURCHASE_STEPS = ["login", "view", "cart", "pay"]
 MATCH_ID = "7"
 THRESHOLD = 50
 READING_FIELDS = ["msg_id", "reading_time", "num"]
@@ -504,6 +507,25 @@ def page_transitions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000)
         "from_url", "to_url", "moves", (F.col("moves") / F.col("views")).alias("share"))
 
 
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on a UTC day, how many view a page on each later day."""
+    return retention(page_views(spark, folder).select(
+        F.col("user_name").alias("user"), F.timestamp_millis("event_ms").cast("date").alias("day")))
+
+
+def purchase_funnel(spark: SparkSession, folder: str, within_us: int = DAY_US) -> DataFrame:
+    """For each UTC day, how many logins, and how many users, go on to view, fill a cart and pay within ``within_us``."""
+    actions = read_table(spark, folder, "user_actions").select("user_id", "action", "action_id", F.unix_micros("action_ts").alias("at_us"))
+    starts = steps_reached(actions, PURCHASE_STEPS, within_us)
+    numbers = range(1, len(PURCHASE_STEPS) + 1)
+    users = starts.groupBy(F.timestamp_micros("at_us").cast("date").alias("day"), "user_id").agg(
+        *[F.count_if(F.col("reached") >= s).alias(f"logins_{s}") for s in numbers])
+    days = users.groupBy("day").agg(*[F.struct(
+        F.lit(s).alias("step"), F.lit(name).alias("action"), F.sum(f"logins_{s}").alias("logins"),
+        F.count_if(F.col(f"logins_{s}") > 0).alias("users")).alias(f"step_{s}") for s, name in zip(numbers, PURCHASE_STEPS)])
+    return days.select("day", F.inline(F.array(*[f"step_{s}" for s in numbers])))
+
+
 def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's readings on each UTC day: how many, their range, mean and median, and the longest silence before one.
 

@@ -196,7 +196,37 @@ m AS (SELECT url AS from_url, CASE WHEN gap <= 1800000 THEN next_url END AS to_u
 SELECT from_url, to_url, moves, moves / sum(moves) OVER (PARTITION BY from_url) AS share FROM m
 """
 
+# Of the users first seen on a day, how many come back on each later day.
+VISITOR_RETENTION = """
+WITH v AS (SELECT DISTINCT user_name, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day FROM page_views WHERE user_name IS NOT NULL),
+f AS (SELECT user_name, min(day) AS first_day FROM v GROUP BY user_name),
+c AS (SELECT first_day, count(*) AS cohort_users FROM f GROUP BY first_day),
+n AS (SELECT first_day, cohort_users, unnest(range(0, (SELECT max(day) FROM v) - first_day + 1)) AS days_after FROM c)
+SELECT first_day, days_after, cohort_users, count(v.day) AS active_users, count(v.day) / cohort_users AS retention
+FROM n JOIN f USING (first_day) LEFT JOIN v ON v.user_name = f.user_name AND v.day = first_day + CAST(days_after AS INTEGER)
+GROUP BY first_day, days_after, cohort_users
+"""
+
+# Logins of each day that go on to a view, a cart and a payment, in this order and within a day.
+PURCHASE_FUNNEL = """
+WITH a AS (SELECT user_id, action, action_ts AS t, {'at': action_ts, 'id': action_id} AS place FROM user_actions),
+s1 AS (SELECT user_id, t AS login_at, place AS login, place FROM a WHERE action = 'login'),
+s2 AS (SELECT s.user_id, login_at, login, min(a.place) AS place FROM s1 s JOIN a ON a.user_id = s.user_id
+       AND a.action = 'view' AND a.place > s.place AND a.t <= login_at + INTERVAL 1 DAY GROUP BY ALL),
+s3 AS (SELECT s.user_id, login_at, login, min(a.place) AS place FROM s2 s JOIN a ON a.user_id = s.user_id
+       AND a.action = 'cart' AND a.place > s.place AND a.t <= login_at + INTERVAL 1 DAY GROUP BY ALL),
+s4 AS (SELECT s.user_id, login_at, login, min(a.place) AS place FROM s3 s JOIN a ON a.user_id = s.user_id
+       AND a.action = 'pay' AND a.place > s.place AND a.t <= login_at + INTERVAL 1 DAY GROUP BY ALL),
+r AS (SELECT 1 AS step, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, * FROM s3 UNION ALL SELECT 4, * FROM s4),
+n AS (SELECT DISTINCT CAST(login_at AS DATE) AS day, k.step, k.action FROM s1,
+      (VALUES (1, 'login'), (2, 'view'), (3, 'cart'), (4, 'pay')) k(step, action))
+SELECT n.day, n.step, n.action, count(r.login) AS logins, count(DISTINCT r.user_id) AS users
+FROM n LEFT JOIN r ON r.step = n.step AND CAST(r.login_at AS DATE) = n.day GROUP BY ALL
+"""
+
 BY_JOB = {
+    "visitor_retention": VISITOR_RETENTION,
+    "purchase_funnel": PURCHASE_FUNNEL,
     "page_transitions": PAGE_TRANSITIONS,
     "user_view_sessions": USER_VIEW_SESSIONS,
     "feed_reconciliation": FEED_RECONCILIATION,

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyflux.operators import readings as rd
 from keyflux.operators.eventtime import with_event_time
 from keyflux.operators.joins import history_join, match_pairs
+from keyflux.operators.journeys import without_follow_up
 from keyflux.operators.running import (cumulative_average_every, latest_by_key, running_count, running_max_by,
                                        running_max_latest as with_running_max)
 from keyflux.operators.sequence import with_previous
@@ -424,6 +425,27 @@ def action_alerts(actions: DataFrame, rules_path: str, out: str, checkpoint: str
     return _start_carrying(actions.select(*cols).filter(F.col("user_id").isNotNull()), step, out, checkpoint, trigger)
 
 
+def abandoned_carts(actions: DataFrame, out: str, checkpoint: str, within_s: int = 86_400, delay_s: int = 600,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Alert once on every cart that its user neither adds to nor pays for within ``within_s``: ``user_id, action_id, cart_ts``.
+
+    An alert is due when event time, less ``delay_s`` for rows that come out of order, has passed its deadline.  Carts wait until
+    they are settled or due, and so do all actions of the last ``delay_s``, since an earlier cart may still arrive.
+    """
+    def step(batch: DataFrame, scan: CarriedTotals, waiting: CarriedRows) -> tuple[DataFrame, DataFrame]:
+        rows = waiting.added_to(batch)
+        newest = rows.agg(F.max("at_us")).first()[0]
+        passed = F.lit(newest).cast("bigint") - delay_s * 1_000_000
+        left = without_follow_up(rows.filter(F.col("action").isin("cart", "pay", "buy")), within_s * 1_000_000).filter("action = 'cart'")
+        is_due = F.col("at_us") + within_s * 1_000_000 < passed
+        recent = rows.filter(F.col("at_us") >= passed)
+        alerts = left.filter(is_due).select("user_id", "action_id", F.timestamp_micros("at_us").alias("cart_ts"))
+        return alerts, recent.unionByName(left.filter(~is_due & (F.col("at_us") < passed)))
+
+    return _start_carrying(actions.select("user_id", "action_id", "action", F.unix_micros("action_ts").alias("at_us")),
+                           step, out, checkpoint, trigger)
+
+
 def click_stream(clicks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a generated click stream to a table."""
     return _start(clicks, out, checkpoint, trigger)

@@ -21,6 +21,8 @@ JOBS = {
     "user_view_sessions": batch.user_view_sessions,
     "feed_reconciliation": batch.feed_reconciliation,
     "daily_top_pages": batch.daily_top_pages,
+    "visitor_retention": batch.visitor_retention,
+    "purchase_funnel": batch.purchase_funnel,
     "batch_word_count": batch.batch_word_count,
     "tokenize_lines": batch.tokenize_lines,
     "running_word_count": batch.running_word_count_batch,

@@ -121,3 +121,21 @@ def test_join_within_a_bound_forgets_old_rows(spark, tmp_path):
     assert sorted(map(tuple, got)) == want
     held = last.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
     assert held < 0.6 * (len(left) + 2 * len(right))
+
+
+def test_carts_left_for_a_day_are_reported_once(spark, tmp_path):
+    schema, r, start = "user_id string, action_id bigint, action string, action_ts timestamp", random.Random(4), datetime(2024, 3, 4, tzinfo=UTC)
+    kinds = ["cart", "cart", "pay", "buy", "view", "Cart", None]
+    rows, day, delay = [], timedelta(days=1), timedelta(minutes=10)
+    for i in range(600):
+        # Out of order by less than the allowed delay; one user has a third of all actions.
+        at = start + timedelta(minutes=150 * (i // 4) + r.uniform(0, 9.9))
+        rows.append((r.choice(["a", "b", "c", "d", None]) if i % 3 else "hot", i, r.choice(kinds), at))
+    for lo in range(0, 600, 150):
+        actions = feed(spark, rows[lo:lo + 150], schema, f"{tmp_path}/in")
+        jobs.abandoned_carts(actions, f"{tmp_path}/out", f"{tmp_path}/check", trigger=NOW).awaitTermination()
+    newest = max(at for *_, at in rows)
+    want = {(u, i) for u, i, kind, at in rows if u and kind == "cart" and at + day < newest - delay and not any(
+        v == u and k in ("cart", "pay", "buy") and (at, i) < (t, j) and t <= at + day for v, j, k, t in rows)}
+    got = [(x.user_id, x.action_id) for x in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert want and sorted(got) == sorted(want)
