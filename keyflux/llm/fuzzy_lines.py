@@ -112,14 +112,25 @@ def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _resemble(percent: int):
     """A function that tells whether lines side by side overlap in at least ``percent`` of their runs."""
-    def resemble(left: pd.Series, right: pd.Series) -> pd.Series:
-        lines = list({*left, *right})
-        runs, starts = run_hashes([plain_line(line) for line in lines]) if lines else ([], [])
+    def group(pairs: list[tuple[str, str]]) -> Iterator[bool]:
+        lines = list({line for pair in pairs for line in pair})
+        runs, starts = run_hashes([plain_line(line) for line in lines])
         sets = {line: np.unique(s) for line, s in zip(lines, np.split(runs, starts[1:]))}
-        out = []
-        for a, b in zip(left, right):
+        for a, b in pairs:
             both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            out.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
+            yield 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)
+
+    def resemble(left: pd.Series, right: pd.Series) -> pd.Series:
+        # Hashes take many times the text's size, so only a few lines are hashed together.
+        out, pairs, size = [], [], 0
+        for a, b in zip(left, right):
+            pairs.append((a, b))
+            size += len(a) + len(b)
+            if size >= _GROUP_CHARS:
+                out.extend(group(pairs))
+                pairs, size = [], 0
+        if pairs:
+            out.extend(group(pairs))
         return pd.Series(out, dtype=bool)
 
     return F.pandas_udf(resemble, "boolean")
@@ -196,7 +207,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Other columns and lines stay as they are.
     """
-    gone = repeated_lines(docs, percent).where("not kept").groupBy("row_key").agg(F.collect_set("line_no").alias("_gone"))
+    gone = repeated_lines(docs, percent).where("not kept").groupBy(F.col("row_key").alias("_gone_key")).agg(
+        F.collect_set("line_no").alias("_gone"))
     cut = F.pandas_udf(_without_lines, "string")("text", "_gone")
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(gone.hint("merge"), F.col("_key") == F.col("row_key"), "left").select(
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(gone.hint("merge"), F.col("_key") == F.col("_gone_key"), "left").select(
         *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else c for c in docs.columns])

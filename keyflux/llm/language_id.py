@@ -132,7 +132,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in texts:
             names, shares = [], []
             for text in batch:
-                words = LETTERS.findall(text.lower()) if text and model.languages else []
+                # Fractions and the like pass for letters in the pattern.
+                words = LETTERS.findall(text.lower()) if text and model.languages and any(map(str.isalpha, text)) else []
                 if not words:
                     names.append(UNKNOWN)
                     shares.append(0.0)
@@ -147,4 +148,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame({"lang_pred": names, "score": shares})
 
     guess = F.pandas_udf(predict, "lang_pred string, score double")
-    return docs.withColumn("_guess", guess("text")).select(*docs.columns, "_guess.lang_pred", "_guess.score")
+    # A name longer than all others clashes with none.
+    name = "_guess" + max(docs.columns, key=len)
+    return docs.withColumn(name, guess("text")).select(*docs.columns, f"`{name}`.lang_pred", f"`{name}`.score")

@@ -23,6 +23,8 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 0
 # A piece may leave a class's slot empty by one part in this many before it is cut for a smaller one.
 SLACK = 32
+# Has the first id after those of the rank file; it is told from ordinary text only where asked for.
+SPECIAL_TOKEN = "<|endoftext|>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
@@ -35,7 +37,8 @@ def load_encoder(ranks_file: str):
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
 def slot_sizes(capacity: int = CAPACITY) -> list[int]:
@@ -97,7 +100,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -
     """Pack every row of ``docs`` (``doc_id``, ``text``) into sequences of at most ``capacity`` tokens.
 
     A document's tokens are its text's ids and a closing 0; a null text is
-    empty, so its only token is the 0.  Returns one row for each piece: its document,
+    empty, so its only token is the 0.  ``<|endoftext|>`` in a text is one token.  Returns one row for each piece: its document,
     ``start`` within it and ``length``, the CRC-32 of its ids as little-endian
     32-bit numbers, the document's ``doc_tokens``, and its ``sequence_id`` and
     ``offset`` there.  Rows with equal or null ids are packed like any others.
@@ -119,7 +122,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 start = 0
                 for length, slot in cut_lengths(len(ids), capacity):
                     crc = zlib.crc32(ids[start:start + length].tobytes())

@@ -13,18 +13,36 @@ from pyspark.sql import functions as F
 from keyflux.session import materialize
 
 LEAST_SENTENCES, LEAST_WORDS, LONGEST_SENTENCE = 2, 20, 25
+# Long sentences are cut after the word of least hash among so many on either side, and at the latest after so many words.
+CUT_REACH, LONGEST_PART = 4, 48
+_SENTENCE = 2, 20, 25
+# Long sentences are cut after one pair of words in so many, and at the latest after so many words.
+CUT_EVERY, LONGEST_PART = 8, 48
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-_PART = re.compile(r"\s*(?:\S+\s*){1,%d}" % LONGEST_SENTENCE)
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def _parts(sentence: str) -> Iterator[str]:
+    """Cut a long sentence where its words say so, so that equal passages are cut alike wherever they begin."""
+    words = _WORD.findall(sentence)
+    plain = [w.strip().lower() for w in words]
+    hashes = [xxhash.xxh3_64_intdigest(f"{a} {b}") for a, b in zip(["", *plain], plain)]
+    start = 0
+    for i, h in enumerate(hashes, 1):
+        is_least = h < min(hashes[max(0, i - 1 - CUT_REACH):i - 1], default=h + 1) and h <= min(hashes[i:i + CUT_REACH], default=h)
+        if is_least or i - start == LONGEST_PART or i == len(words):
+            yield "".join(words[start:i])
+            start = i
 
 
 def sentences(text: str) -> list[str]:
     """Cut ``text`` after its full stops, question and exclamation marks and line breaks; nothing is lost.
 
-    A sentence of more than 25 words is cut into parts of 25.
+    A sentence of more than 25 words is cut into parts, at places that depend only on the words there.
     """
     out = []
     for s in _SENTENCE.findall(text):
-        out.extend(_PART.findall(s) if s.count(" ") >= LONGEST_SENTENCE and not s.isspace() else [s])
+        out.extend(_parts(s) if len(s) > 2 * LONGEST_SENTENCE and len(s.split()) > LONGEST_SENTENCE else [s])
     return out
 
 
@@ -87,8 +105,8 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     first = runs.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "not first <=> last").select("span", "first")
     # Joins with spans and texts are merge joins at every size, so that a small run shows what a large one costs.
-    gone = runs.join(first.hint("merge"), "span").where(~F.col("first").eqNullSafe(place)).groupBy("row_key").agg(
+    gone = runs.join(first.hint("merge"), "span").where(~F.col("first").eqNullSafe(place)).groupBy(F.col("row_key").alias("_gone_key")).agg(
         F.collect_set(F.struct("at", "n")).alias("_gone"))
-    cut = keyed.join(gone.hint("merge"), F.col("_key") == F.col("row_key"), "left").withColumn("_cut", F.pandas_udf(_cut, "text string, removed int")("text", "_gone"))
+    cut = keyed.join(gone.hint("merge"), F.col("_key") == F.col("_gone_key"), "left").withColumn("_cut", F.pandas_udf(_cut, "text string, removed int")("text", "_gone"))
     names = [c for c in docs.columns if c != "removed"]
     return cut.select(*[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in names], "_cut.removed")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.sequence import with_position
+from keyflux.operators.sequence import Measure, running, with_position
 from keyflux.session import materialize
 
 LAW = "rows"
@@ -36,14 +36,15 @@ def copy_links(nodes: DataFrame, most: int) -> DataFrame:
     return parts.join(firsts, "group").where("item <> neighbour").select("item", "neighbour")
 
 
-def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
+def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 12) -> DataFrame:
     """Labels ``(item, shard, linked)`` that put linked items together while shards stay nearly even.
 
     A link ``(item, neighbour)`` draws ``item`` to its neighbour's shard.  Links that draw
     each way are taken from the larger item to the smaller, so that labels settle.
     A shard takes linked items up to an even share of all items, since items without
-    links give way to them in :func:`even_slots`; where more want in than have room, a
-    hash picks about as many as fit.
+    links give way to them in :func:`even_slots`.  All that follow one neighbour move
+    together: where more want in than have room, those first by a hash go in, and the others
+    follow their neighbour to another shard in later rounds.
     """
     pulls = materialize(links.select(F.greatest("item", "neighbour").alias("item"), F.least("item", "neighbour").alias(
         "neighbour")).where("item <> neighbour").distinct(), "shards")
@@ -51,19 +52,29 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: in
     start = F.pmod(F.xxhash64("item", F.lit(1)), F.lit(shards)).cast("int")
     labels = materialize(nodes.select("item").join(linked, "item", "left").select(
         "item", start.alias("shard"), F.coalesce("linked", F.lit(False)).alias("linked")), "shards")
-    share, moved = labels.count() / shards, None
+    share = float(labels.count()) / shards
     for n in range(rounds):
-        counts = {r["shard"]: r["count"] for r in labels.where("linked").groupBy("shard").count().collect()}
         votes = pulls.join(labels.select(F.col("item").alias("neighbour"), F.col("shard").alias("to")), "neighbour") \
-            .groupBy("item", "to").agg(F.count("*").alias("n"))
-        wishes = votes.groupBy("item").agg(F.max_by("to", F.struct("n", -F.col("to"))).alias("to"))
-        wishes = materialize(labels.join(wishes, "item").where("shard <> to").select("item", "to"), "shards")
-        wanted = {r["to"]: r["count"] for r in wishes.groupBy("to").count().collect()}
-        if not wanted or sum(wanted.values()) == moved:
+            .groupBy("item", "to").agg(F.count("*").alias("n"), F.min("neighbour").alias("via"))
+        wishes = votes.groupBy("item").agg(F.max_by(F.struct("to", "via"), F.struct("n", -F.col("to"))).alias("wish"))
+        wishes = materialize(labels.join(wishes, "item").where("shard <> wish.to").select("item", "shard", "wish.*"), "shards")
+        leaving = {r["shard"]: r["count"] for r in wishes.groupBy("shard").count().collect()}
+        if not leaving:
             break
-        moved = sum(wanted.values())
-        chance = [min(1.0, max(0.0, share - counts.get(s, 0)) / wanted.get(s, 1)) for s in range(shards)]
-        moves = wishes.where(F.pmod(F.xxhash64("item", F.lit(n + 2)), F.lit(1 << 20)) < _by_shard(chance, "to") * (1 << 20))
+        # What wants to leave takes no room.
+        counts = {r["shard"]: r["count"] for r in labels.where("linked").groupBy("shard").count().collect()}
+        room = [share - counts.get(s, 0) + leaving.get(s, 0) for s in range(shards)]
+        followers = wishes.groupBy("to", "via").agg(F.count("*").alias("n")).withColumn(
+            "order", F.pmod(F.xxhash64("via", F.lit(n)), F.lit(_PIECE * 1024)))
+        queue = running(followers, ["to"], ["order", "via"], [Measure("upto", "sum", F.col("n"))], _PIECE)
+        has_room = _by_shard(room, "to")
+        queue = materialize(queue.select("via", ((F.col("upto") <= has_room) | (
+            (F.col("upto") == F.col("n")) & (F.col("n") <= 2 * has_room))).alias("fits")), "shards")
+        # Where followers find no room, the one that draws them tries one of the emptiest shards.
+        empty = sorted(range(shards), key=lambda s: -room[s])[:max(1, shards // 4)]
+        tries = F.get(F.array(*[F.lit(s) for s in empty]), F.pmod(F.xxhash64("via", F.lit(-n)), F.lit(len(empty))).cast("int"))
+        moves = wishes.join(queue.where("fits"), "via").select("item", "to").union(
+            queue.where("not fits").select("via", tries)).groupBy("item").agg(F.min("to").alias("to"))
         labels = materialize(labels.join(moves, "item", "left").select(
             "item", F.coalesce("to", "shard").alias("shard"), "linked"), "shards")
     return labels
@@ -109,7 +120,8 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     rows = materialize(docs.select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias(
         "text_crc32"), F.xxhash64(text).alias("content"), F.monotonically_increasing_id().alias("item")), "shards")
     nodes = rows.select("item", "content")
-    links = copy_links(nodes, max(1, rows.count() // (shards * 8)))
+    # Only copies that no shard can hold are split.
+    links = copy_links(nodes, max(1, rows.count() // shards))
     places = even_slots(propagate_labels(nodes, links, shards), shards)
     return rows.join(places, "item").select("doc_id", "size", "text_crc32", F.lit(LAW).alias("law"), "shard", "slot",
                                             F.lit(None).cast("int").alias("grown_shard"))

@@ -34,7 +34,7 @@ def texts():
     long = prose(1, 30_000)
     base = [prose(n, 80) for n in range(2, 12)]
     crowd = [edited(base[0], every) for every in range(40, 75)]
-    return [None, "", "  \n\t ", "One.", "one two three four", "ONE two  three four", "日本語 текст é", long, edited(long, 90),
+    return [None, "", "  \n\t ", "One.", "one two three four", "ONE two  three four", "日本語 текст é<|endoftext|> end", long, edited(long, 90),
             *base, *base[:3], *[edited(t, 45) for t in base[3:6]], *crowd, "x" * 70_000]
 
 
@@ -163,10 +163,24 @@ def test_repeated_spans_keep_the_first_occurrence(spark):
         assert "".join(sentences(t)) == t
 
 
+def test_passages_without_punctuation_go_wherever_they_begin(spark):
+    words = [w.strip(".\n") for w in prose(8, 900).split(" ")]
+    passage, rows = words[:60], []
+    for i in range(12):
+        own = words[60 + 60 * i:120 + 60 * i]
+        rows.append((i, " ".join([*own[:7 + 3 * i], *passage, *own[7 + 3 * i:]]), "kept", i))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_key string, _gone_id int")
+    out = {r.doc_id: r for r in drop_repeated_spans(docs).collect()}
+    assert out[0].text == rows[0][1] and out[0].row_key == "kept"
+    for i in range(1, 12):
+        left = out[i].text.split()
+        # Only the ends of the passage, which share a part with the text around it, may stay.
+        assert sum(w in passage for w in left) < 40 and set(words[60 + 60 * i:120 + 60 * i]) <= set(left)
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     rows = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), RANKS).toPandas()
     assert rows.doc_id.nunique() == len(texts)
     for i, own in rows.sort_values("start").groupby("doc_id"):
@@ -200,6 +214,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert (copies[copies["size"] > 1]["nunique"] == 1).mean() > 0.9
 
 
+def test_copies_that_fit_a_shard_stay_together(spark):
+    def shards_of(copies: int, groups: int, rows: int) -> list[int]:
+        texts = [f"copy {i // copies}" if i < copies * groups else f"alone {i}" for i in range(rows)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        out = shard_documents(docs).toPandas().sort_values("doc_id")
+        return list(out["shard"][:copies * groups].groupby(out["doc_id"] // copies).nunique())
+
+    assert shards_of(180, 1, 6000) == [1]
+    assert shards_of(10, 6, 300).count(1) >= 5
+    # Two thirds of all rows need 16 of the 24 shards.
+    assert shards_of(2000, 1, 3000)[0] <= 24
+
+
 def test_fingerprints_estimate_likeness(spark):
     a, b = prose(1, 3000), prose(2, 3000)
     pairs = [(a, a), (a, b), (a, a + " " + b), ("", None), ("x y", "X  y"), ("x", "")]
@@ -237,7 +264,7 @@ def test_benchmark_items_within_their_budget(spark):
 def test_languages_and_unknown_words(spark):
     rows = [(f"{w} {w}a {w}b", lang) for lang, stem in (("xx", "kor"), ("yy", "mel")) for w in (stem, stem + "i", stem + "u") * 9]
     model = language_id.fit_language_model(spark.createDataFrame([*rows, (None, "xx"), ("kor", None)], "text string, lang string"))
-    asked = [("KORI kora", "xx"), ("melzzz", "yy"), ("123 !", "und"), (None, "und"), ("", "und")]
+    asked = [("KORI kora", "xx"), ("melzzz", "yy"), ("123 !", "und"), ("½ ²", "und"), (None, "und"), ("", "und")]
     docs = spark.createDataFrame(asked, "text string, score string")
     assert [r.lang_pred for r in language_id.predict_languages(docs, model).collect()] == [w for _, w in asked]
     nothing = language_id.fit_language_model(spark.createDataFrame([], "text string, lang string"))
