@@ -181,8 +181,12 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Lines of a crowd that its hub did not link are held against the whole crowd; all of these have their texts ready.
     codes = lines.where("size(codes) > 0").select(
         F.col("line").alias("item"), F.col("codes")[0].alias("code_a"), F.col("codes")[1].alias("code_b")).distinct()
-    crowded = materialize(crowd_pairs(shared, connected_components(linked), codes, percent, MOST_APART), "fuzzy-lines")
-    late = similar_crowd_pairs(crowded, texts.mapInArrow(_run_sets, "item bigint, shingles array<bigint>"), percent)
+    def run_sets(of: DataFrame) -> DataFrame:
+        return of.mapInArrow(_run_sets, "item bigint, shingles array<bigint>")
+
+    crowded = materialize(crowd_pairs(shared, connected_components(linked), codes, percent, MOST_APART, sets=run_sets(texts)),
+                          "fuzzy-lines")
+    late = similar_crowd_pairs(crowded, run_sets(texts), percent)
     groups = connected_components(linked.union(late))
 
     placed = lines.select("doc_id", "row_key", "line_no", "line").join(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflux.llm.hashing import mix, small_batches
 from keyflux.session import materialize
 
 SMALL_BUCKET = 16
@@ -18,6 +20,7 @@ BLOCK = 4096
 CELL_SHINGLES, CELL_PAIRS = 1 << 20, 1 << 16
 # Sizes of one step differ by up to an eighth; those of similar sets lie within three steps.
 STEPS, NEAR_STEPS = 8, 3
+PARITY_WORDS = 16
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:
@@ -63,27 +66,59 @@ def slots_apart(a: str, b: str) -> str:
     return f"bit_count(({pairs} | shiftrightunsigned({pairs}, 2)) & {0x1111111111111111})"
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits = 64 * PARITY_WORDS
+    for batch in small_batches(batches):
+        lists = batch.column("shingles")
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        values = mix(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)) % np.uint64(bits)
+        places = np.repeat(np.arange(len(sizes)) * bits, sizes) + values.astype(np.int64)
+        odd = (np.bincount(places, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({
+            "item": batch.column("item"), "n": sizes,
+            "parity": list_column(np.packbits(odd).view(np.int64), np.full(len(sizes), PARITY_WORDS)),
+        })
+
+
+def parities(sets: DataFrame) -> DataFrame:
+    """For each set (``item, shingles``) its size ``n`` and whether an odd number of members fall on each of 1024 bits.
+
+    Two sets differ in at least as many members as these bits differ.
+    """
+    return sets.mapInArrow(_parities, "item bigint, n bigint, parity array<bigint>")
+
+
 def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent: int, apart: int,
-                small: int = SMALL_BUCKET) -> DataFrame:
+                small: int = SMALL_BUCKET, sets: DataFrame | None = None) -> DataFrame:
     """Pairs ``(a, b)`` in buckets of more than ``small`` items that ``groups`` leaves in different components.
 
     ``groups`` has ``item, component`` for linked items; ``codes`` has ``item`` and a signature of 32 four-bit
     slots in ``code_a`` and ``code_b``.  In each bucket the items outside its largest component are held against
     all items of other components.  Pairs stay whose sizes allow an overlap of ``percent`` and whose signatures
-    differ in at most ``apart`` slots.  A large bucket is dealt out in blocks of about ``BLOCK`` items.
+    differ in at most ``apart`` slots.  With ``sets`` (``item, shingles``) pairs must also have :func:`parities` that
+    allow the overlap: this loses no similar pair and drops nearly all others, of which a large crowd has very many.
+    A large bucket is dealt out in blocks of about ``BLOCK`` items.
     """
     crowd = shared.where(F.col("members") > small).join(groups, "item", "left").withColumn(
         "component", F.coalesce("component", "item"))
     main = crowd.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where(
         "parts > 1").select("bucket", "main")
-    mixed = crowd.join(main, "bucket").join(codes, "item").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+    mixed = crowd.join(main, "bucket")
+    alike = (f"100 * least(r.size, w.size) >= {percent} * greatest(r.size, w.size) and "
+             f"{slots_apart('r.code_a', 'w.code_a')} + {slots_apart('r.code_b', 'w.code_b')} <= {apart}")
+    if sets is not None:
+        mixed = materialize(mixed, "crowds")
+        known = parities(sets.join(mixed.select("item").distinct(), "item", "left_semi"))
+        codes = codes.join(known.select("item", "n", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)]), "item")
+        differing = " + ".join(f"bit_count(r.p{i} ^ w.p{i})" for i in range(PARITY_WORDS))
+        alike += (f" and 100 * least(r.n, w.n) >= {percent} * greatest(r.n, w.n)"
+                  f" and {100 + percent} * ({differing}) <= {100 - percent} * (r.n + w.n)")
+    mixed = mixed.join(codes, "item").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
     rest = mixed.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     whole = mixed.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
     return rest.alias("r").join(whole.alias("w"), ["bucket", "block"]).where(
-        "r.component <> w.component and (w.component = w.main or r.item < w.item)").where(
-        f"100 * least(r.size, w.size) >= {percent} * greatest(r.size, w.size)").where(
-        f"{slots_apart('r.code_a', 'w.code_a')} + {slots_apart('r.code_b', 'w.code_b')} <= {apart}").select(
+        "r.component <> w.component and (w.component = w.main or r.item < w.item)").where(alike).select(
         F.least("r.item", "w.item").alias("a"), F.greatest("r.item", "w.item").alias("b")).distinct()
 
 

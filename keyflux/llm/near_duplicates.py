@@ -120,7 +120,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Members of crowds that their hubs did not link are held against the whole crowd; all of these have their sets ready.
     codes = filled.select(F.col("doc_id").alias("item"), "code_a", "code_b").distinct()
     late = similar_crowd_pairs(
-        materialize(crowd_pairs(shared, groups, codes, percent, MOST_APART), "near-duplicates"), sets, percent)
+        materialize(crowd_pairs(shared, groups, codes, percent, MOST_APART, sets=sets), "near-duplicates"), sets, percent)
     for end in ("a", "b"):
         late = late.join(groups.select(F.col("item").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
     merged = connected_components(late.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
