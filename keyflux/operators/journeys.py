@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.operators.sequence import Measure, running, with_previous
 from keyflux.session import materialize
 
 HOUR_US = 3_600_000_000
+# A user's rows are cut into stretches of so many gaps, so that few lie near the end of one.
+GAPS_PER_STRETCH = 48
 
 
 def _back_in_time(df: DataFrame, at_us: str, row_id: str) -> DataFrame:
@@ -47,6 +49,29 @@ def without_follow_up(actions: DataFrame, within_us: int, width_us: int = HOUR_U
     return follow.where(F.col("_next").isNull() | (F.col("_next.at_us") - F.col("at_us") > within_us)).select(actions.columns)
 
 
+def next_within(views: DataFrame, user: str, at_ms: str, row_id: str, page: str, gap_ms: int) -> DataFrame:
+    """How often each page follows another at most ``gap_ms`` later, and how often none does (``to_<page>`` null).
+
+    Returns ``from_<page>, to_<page>, moves`` and ``share``, the part that these moves are of all views of the first page.
+    Rows without a time follow none and are followed by none.
+
+    A user's rows are dealt out by stretches of time, so a busy user is spread over many tasks.  The first rows of a stretch
+    are also sent to the one before, where they may follow its last row; all else moves once.
+    """
+    width = gap_ms * GAPS_PER_STRETCH
+    stretch = F.floor(F.col(at_ms) / F.lit(width)).cast("bigint")
+    near_start = F.pmod(F.col(at_ms), F.lit(width)) <= gap_ms
+    own = F.struct(stretch.alias("stretch"), F.lit(True).alias("own"))
+    dealt = views.select(user, at_ms, row_id, page, F.explode(F.when(near_start, F.array(own, F.struct(
+        (stretch - 1).alias("stretch"), F.lit(False).alias("own")))).otherwise(F.array(own))).alias("_in"))
+    following = F.lead(F.struct(at_ms, page)).over(Window.partitionBy(user, "_in.stretch").orderBy(at_ms, row_id))
+    moves = dealt.withColumn("_next", following).where("_in.own").groupBy(
+        F.col(page).alias(f"from_{page}"),
+        F.when(F.col(f"_next.{at_ms}") - F.col(at_ms) <= gap_ms, F.col(f"_next.{page}")).alias(f"to_{page}")).agg(
+        F.count("*").alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy(f"from_{page}")))
+
+
 def retention(visits: DataFrame) -> DataFrame:
     """How many of the users first seen on a day come back on each later day, from ``visits`` (``user, day``).
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from keyflux.operators.journeys import next_within
 from keyflux.plans import batch
 from tests.conftest import data_dir
 
@@ -90,3 +91,14 @@ def test_generated_clicks_repeatable_and_uniform(spark):
         assert len(counts) == k
         mean = 200_000 / k
         assert (abs(counts - mean) <= 5 * mean ** 0.5).all()
+
+
+def test_next_page_within_a_gap_across_stretches_of_time(spark):
+    day = 86_400_000
+    # Made-up views around midnight, where a new stretch begins; one has no time.
+    rows = [("a", day - 5, 1, "x"), ("a", day + 5, 2, "y"), ("a", day + 1_800_005, 3, "x"), ("a", day + 3_600_006, 4, "y"),
+            ("a", None, 5, "x"), ("b", day, 6, "x")]
+    views = spark.createDataFrame(rows, "user string, at bigint, id bigint, page string")
+    out = next_within(views, "user", "at", "id", "page", 1_800_000)
+    assert {tuple(r) for r in out.collect()} == {("x", "y", 1, 0.25), ("x", None, 3, 0.75), ("y", "x", 1, 0.5), ("y", None, 1, 0.5)}
+    assert out._jdf.queryExecution().executedPlan().toString().count("Join") == 0
