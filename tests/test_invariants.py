@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from keyflux.operators.journeys import next_within
+from keyflux.operators.sketches import approx_distinct_per_window
 from keyflux.plans import batch
 from tests.conftest import data_dir
 
@@ -93,6 +94,14 @@ def test_generated_clicks_repeatable_and_uniform(spark):
         assert (abs(counts - mean) <= 5 * mean ** 0.5).all()
 
 
+def test_sketches_of_small_groups_stay_small(spark):
+    rows = spark.range(200).selectExpr("id % 100 as page", "if(id < 100, '', 'ann') as user", "timestamp_seconds(0) as at")
+    out = approx_distinct_per_window(rows, "page", "user", "at")
+    assert {(r.views, r.visitors_est) for r in out.collect()} == {(2, 2.0)}
+    # A dense sketch in every row of a hash table would take kilobytes for each group.
+    assert "ObjectHashAggregate" in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_next_page_within_a_gap_across_stretches_of_time(spark):
     day = 86_400_000
     # Made-up views around midnight, where a new stretch begins; one has no time.
