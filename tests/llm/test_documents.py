@@ -301,6 +301,19 @@ def test_quality_separates_held_out_texts(spark):
     assert quality.fit_quality_model(docs, labels.where("quality = 1")) is None
 
 
+def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 64)
+    # Only 3 of 24,000 labelled texts are good, and they alone have digits.
+    docs = spark.range(24_000).selectExpr("id as doc_id", "if(id % 8000 = 17, '12 34 567 890', concat('some words ', repeat('a', int(id % 50)))) as text")
+    model = quality.fit_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id % 8000 = 17) as quality"))
+    rows = docs.selectExpr("text").distinct().toPandas()["text"]
+    shares = docs.groupBy("text").count().toPandas().set_index("text")["count"][rows].to_numpy() / 24_000
+    x = quality.text_features(quality.pa.array(rows))
+    assert np.allclose(model.center, shares @ x)
+    scores = ((x - model.center) / model.scale) @ model.weights
+    assert rows[scores.argmax()] == "12 34 567 890"
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, docs, empty, tmp_path):
     items = spark.createDataFrame([(1, prose(11, 80))], "item_id bigint, text string")
     for name, table in (("odd", docs.select("doc_id", "text", "lang", "source", "n_chars")), ("none", empty.drop("score", "removed", "item"))):
