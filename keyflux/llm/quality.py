@@ -68,7 +68,7 @@ def text_features(column: pa.Array) -> np.ndarray:
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows = text_features(batch.column("text"))
-        yield pa.RecordBatch.from_pydict({"good": batch.column("good"), "features": pa.array(list(rows), pa.list_(pa.float64()))})
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "features": pa.array(list(rows), pa.list_(pa.float64()))})
 
 
 def _blocks(rows: pa.Table) -> pa.Table:
@@ -118,8 +118,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, penalty: float = 1e-3)
     """
     marks = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         (F.min("quality") == 1).alias("good"))
-    rows = materialize(docs.select("doc_id", "text").join(marks, "doc_id").select("text", "good").mapInArrow(
-        _feature_rows, "good boolean, features array<double>"), "quality-features")
+    # Features meet the labels, not texts, which take many times the space.  The merge join shows in a small run what a large one costs.
+    rows = materialize(docs.select("doc_id", "text").mapInArrow(_feature_rows, "doc_id bigint, features array<double>").join(
+        marks.hint("merge"), "doc_id").select("good", "features"), "quality-features")
     counts = {r.good: r.n for r in rows.groupBy("good").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None

@@ -314,6 +314,20 @@ def test_quality_is_learned_from_every_labelled_text(spark, monkeypatch):
     assert rows[scores.argmax()] == "12 34 567 890"
 
 
+def test_quality_labels_meet_features_and_not_texts(spark, monkeypatch, capsys):
+    def keep_plan(df, job):
+        df.explain()
+        return materialize(df, job)
+
+    materialize = quality.materialize
+    monkeypatch.setattr(quality, "materialize", keep_plan)
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat('some text ', int(id)) as text")
+    assert quality.fit_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    plan = capsys.readouterr().out
+    # The join stands above the features in the plan, so it takes them as input.
+    assert 0 < plan.index("Join") < plan.index("MapInArrow")
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, docs, empty, tmp_path):
     items = spark.createDataFrame([(1, prose(11, 80))], "item_id bigint, text string")
     for name, table in (("odd", docs.select("doc_id", "text", "lang", "source", "n_chars")), ("none", empty.drop("score", "removed", "item"))):
