@@ -1,4 +1,4 @@
-"""Stateful per-key functions for redelivered records and timer-driven ticks on streams.
+"""Stateful per-key functions for redelivered records on streams.
 
 Each is called through ``applyInPandasWithState`` once per key and micro-batch
 with that key's rows (in chunks, in no particular order) and its state
@@ -14,11 +14,6 @@ import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
 
-def _sorted(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(rows), ignore_index=True)
-    return pdf.sort_values(order, kind="stable", ignore_index=True)
-
-
 def _saved(state: GroupState, default: tuple) -> tuple:
     return tuple(state.get) if state.exists else default
 
@@ -49,44 +44,3 @@ class FirstDeliveries:
             gap = firsts[1:] > lasts[:-1] + 1
             firsts, lasts = firsts[np.append(True, gap)[:len(firsts)]], lasts[np.append(gap, True)[:len(lasts)]]
         state.update((firsts.tolist(), lasts.tolist()))
-
-
-class PeriodicTicks:
-    """Cumulative row counts per key at ticks ``f + k*period`` anchored at the key's first row.
-
-    Runs in event time: the key's timeout is set to its next tick, and once
-    the watermark passes it every tick up to the watermark is emitted (also
-    while the key is idle) before the next one is armed.  Late rows count at the
-    key's next tick.  State is the anchor, the next tick, the
-    count emitted so far and the counts of rows waiting for future ticks.
-    """
-
-    state_schema = "f long, next_k long, total long, ks array<long>, cs array<long>"
-
-    def __init__(self, order: str, time_ms: str, key: str, period_ms: int):
-        self.order, self.time_ms, self.key, self.period = order, time_ms, key, period_ms
-
-    def __call__(self, key, rows, state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            f, next_k, total, ks, cs = state.get
-            pending = {int(k): int(c) for k, c in zip(ks, cs)}
-        else:
-            f, next_k, total, pending = None, 1, 0, {}
-        if not state.hasTimedOut:
-            pdf = _sorted(rows, [self.order])
-            if f is None:
-                f = int(pdf[self.time_ms].iat[0])
-            times = pdf[self.time_ms].to_numpy(dtype="int64")
-            ks_new = np.maximum(np.ceil((times - f) / self.period).astype("int64"), next_k)
-            for k, c in zip(*np.unique(ks_new, return_counts=True)):
-                pending[int(k)] = pending.get(int(k), 0) + int(c)
-        out = []
-        while f + next_k * self.period <= wm:
-            total += pending.pop(next_k, 0)
-            out.append((key[0], f + next_k * self.period, total))
-            next_k += 1
-        state.update((int(f), int(next_k), int(total), list(pending.keys()), list(pending.values())))
-        state.setTimeoutTimestamp(int(f + next_k * self.period))
-        if out:
-            yield pd.DataFrame(out, columns=[self.key, "at_ms", "views"]).astype({"at_ms": "int64", "views": "int64"})

@@ -87,6 +87,28 @@ def test_late_view_counts_at_the_next_tick(spark, tmp_path):
     assert got[11_000] == 1 and got[31_000] == 2 and max(got.values()) == 2
 
 
+def test_ticks_across_micro_batches_with_late_and_idle_users(spark, tmp_path):
+    r, period, delay = random.Random(4), 10_000, 25_000
+    batches = [[(i * 40 + j, r.choice(["u", "v", "w", None] if i < 4 else ["v"]), "./home", max(0, i * 30_000 + r.randrange(-60_000, 30_000)))
+                for j in range(40)] for i in range(6)]
+    want, first, last, counts, newest = [], {}, {}, {}, 0
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, "view_id bigint, user_name string, url string, event_ms bigint").write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema("view_id bigint, user_name string, url string, event_ms bigint").parquet(f"{tmp_path}/in")
+        jobs.periodic_ticks(stream, f"{tmp_path}/out", f"{tmp_path}/check", period, delay, {"availableNow": True}).awaitTermination()
+        for _, user, _, ms in batch:
+            if user:
+                newest = max(newest, ms)
+                k = max(-((first.setdefault(user, ms) - ms) // period), last.setdefault(user, 0) + 1)
+                counts[user, k] = counts.get((user, k), 0) + 1
+        for user, f in first.items():
+            while f + (last[user] + 1) * period <= newest - delay:
+                last[user] += 1
+                want.append((user, f + last[user] * period, sum(n for (u, k), n in counts.items() if u == user and k <= last[user])))
+    got = spark.read.parquet(f"{tmp_path}/out").select("user_name", "at_ms", "views").collect()
+    assert sorted(map(tuple, got)) == sorted(want) and {u for u, _, _ in want} == {"u", "v", "w"}
+
+
 def test_rule_in_force_among_many(spark):
     r = random.Random(6)
     actions = "abcd"
