@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, slot_minima, small_batches
 from keyflux.llm.links import (
+    PARITY_SCHEMA,
     bucket_pairs,
     connected_components,
     crowd_pairs,
     list_column,
+    parity_rows,
     shared_entries,
     similar_crowd_pairs,
 )
@@ -110,6 +112,11 @@ def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _run_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parities of each line's runs."""
+    return parity_rows(_run_sets(batches))
+
+
 def _resemble(percent: int):
     """A function that tells whether lines side by side overlap in at least ``percent`` of their runs."""
     def group(pairs: list[tuple[str, str]]) -> Iterator[bool]:
@@ -181,12 +188,12 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Lines of a crowd that its hub did not link are held against the whole crowd; all of these have their texts ready.
     codes = lines.where("size(codes) > 0").select(
         F.col("line").alias("item"), F.col("codes")[0].alias("code_a"), F.col("codes")[1].alias("code_b")).distinct()
-    def run_sets(of: DataFrame) -> DataFrame:
-        return of.mapInArrow(_run_sets, "item bigint, shingles array<bigint>")
-
-    crowded = materialize(crowd_pairs(shared, connected_components(linked), codes, percent, MOST_APART, sets=run_sets(texts)),
-                          "fuzzy-lines")
-    late = similar_crowd_pairs(crowded, run_sets(texts), percent)
+    crowded = materialize(crowd_pairs(shared, connected_components(linked), codes, percent, MOST_APART,
+                                      sets=texts.mapInArrow(_run_parities, PARITY_SCHEMA)), "fuzzy-lines")
+    # Texts are chosen before they become sets, which take eight times the space.
+    late_ends = crowded.select(F.col("a").alias("item")).union(crowded.select("b")).distinct()
+    late = similar_crowd_pairs(crowded, texts.join(late_ends, "item", "left_semi").mapInArrow(
+        _run_sets, "item bigint, shingles array<bigint>"), percent)
     groups = connected_components(linked.union(late))
 
     placed = lines.select("doc_id", "row_key", "line_no", "line").join(

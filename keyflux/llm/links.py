@@ -21,6 +21,7 @@ CELL_SHINGLES, CELL_PAIRS = 1 << 20, 1 << 16
 # Sizes of one step differ by up to an eighth; those of similar sets lie within three steps.
 STEPS, NEAR_STEPS = 8, 3
 PARITY_WORDS = 16
+PARITY_SCHEMA = "item bigint, n bigint, parity array<bigint>"
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:
@@ -66,18 +67,21 @@ def slots_apart(a: str, b: str) -> str:
     return f"bit_count(({pairs} | shiftrightunsigned({pairs}, 2)) & {0x1111111111111111})"
 
 
-def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parity_column(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bits of :func:`parities` for sets of the given sizes, from their members one after another."""
     bits = 64 * PARITY_WORDS
+    places = np.repeat(np.arange(len(sizes)) * bits, sizes) + (mix(values) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(places, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+    return list_column(np.packbits(odd).view(np.int64), np.full(len(sizes), PARITY_WORDS))
+
+
+def parity_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`parities` of the sets in Arrow batches."""
     for batch in small_batches(batches):
         lists = batch.column("shingles")
         sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        values = mix(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)) % np.uint64(bits)
-        places = np.repeat(np.arange(len(sizes)) * bits, sizes) + values.astype(np.int64)
-        odd = (np.bincount(places, minlength=len(sizes) * bits) & 1).astype(np.uint8)
-        yield pa.RecordBatch.from_pydict({
-            "item": batch.column("item"), "n": sizes,
-            "parity": list_column(np.packbits(odd).view(np.int64), np.full(len(sizes), PARITY_WORDS)),
-        })
+        values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        yield pa.RecordBatch.from_pydict({"item": batch.column("item"), "n": sizes, "parity": parity_column(values, sizes)})
 
 
 def parities(sets: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def parities(sets: DataFrame) -> DataFrame:
 
     Two sets differ in at least as many members as these bits differ.
     """
-    return sets.mapInArrow(_parities, "item bigint, n bigint, parity array<bigint>")
+    return sets.mapInArrow(parity_rows, PARITY_SCHEMA)
 
 
 def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent: int, apart: int,
@@ -95,8 +99,8 @@ def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent:
     ``groups`` has ``item, component`` for linked items; ``codes`` has ``item`` and a signature of 32 four-bit
     slots in ``code_a`` and ``code_b``.  In each bucket the items outside its largest component are held against
     all items of other components.  Pairs stay whose sizes allow an overlap of ``percent`` and whose signatures
-    differ in at most ``apart`` slots.  With ``sets`` (``item, shingles``) pairs must also have :func:`parities` that
-    allow the overlap: this loses no similar pair and drops nearly all others, of which a large crowd has very many.
+    differ in at most ``apart`` slots.  With ``sets`` (``item, shingles``, or their parities) pairs must also have
+    :func:`parities` that allow the overlap: this loses no similar pair and drops nearly all others, of which a large crowd has very many.
     A large bucket is dealt out in blocks of about ``BLOCK`` items.
     """
     crowd = shared.where(F.col("members") > small).join(groups, "item", "left").withColumn(
@@ -109,7 +113,8 @@ def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent:
              f"{slots_apart('r.code_a', 'w.code_a')} + {slots_apart('r.code_b', 'w.code_b')} <= {apart}")
     if sets is not None:
         mixed = materialize(mixed, "crowds")
-        known = parities(sets.join(mixed.select("item").distinct(), "item", "left_semi"))
+        # Parities are joined and not sets, which take many times the space.
+        known = sets if "parity" in sets.columns else parities(sets)
         codes = codes.join(known.select("item", "n", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)]), "item")
         differing = " + ".join(f"bit_count(r.p{i} ^ w.p{i})" for i in range(PARITY_WORDS))
         alike += (f" and 100 * least(r.n, w.n) >= {percent} * greatest(r.n, w.n)"

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, multipliers, shingle_sets, slot_minima, small_batches
 from keyflux.llm.links import (
+    PARITY_SCHEMA,
     bucket_pairs,
     connected_components,
     crowd_pairs,
     list_column,
+    parity_column,
     shared_entries,
     similar_crowd_pairs,
     similar_pairs,
@@ -76,9 +78,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
         values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        sizes = np.array([len(s) for s in sets], np.int64)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"),
-            "shingles": list_column(values.view(np.int64), np.array([len(s) for s in sets], np.int64)),
+            "item": batch.column("doc_id"), "n": sizes, "parity": parity_column(values, sizes),
+            "shingles": list_column(values.view(np.int64), sizes),
         })
 
 
@@ -110,7 +113,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id bigint, shingles array<bigint>"), "near-duplicates").withColumnRenamed("doc_id", "item")
+        _sets, f"{PARITY_SCHEMA}, shingles array<bigint>"), "near-duplicates")
+    parities, sets = sets.select("item", "n", "parity"), sets.select("item", "shingles")
     links = similar_pairs(pairs, sets, percent)
     # Rows of one id with different texts belong to several classes, which their id ties together.
     ties = filled.join(classes, content).where("doc_id <> class_id").groupBy("doc_id").agg(
@@ -120,7 +124,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Members of crowds that their hubs did not link are held against the whole crowd; all of these have their sets ready.
     codes = filled.select(F.col("doc_id").alias("item"), "code_a", "code_b").distinct()
     late = similar_crowd_pairs(
-        materialize(crowd_pairs(shared, groups, codes, percent, MOST_APART, sets=sets), "near-duplicates"), sets, percent)
+        materialize(crowd_pairs(shared, groups, codes, percent, MOST_APART, sets=parities), "near-duplicates"), sets, percent)
     for end in ("a", "b"):
         late = late.join(groups.select(F.col("item").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
     merged = connected_components(late.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
