@@ -124,6 +124,16 @@ def test_a_crowd_of_unlike_members_gives_only_its_similar_pairs(spark):
     assert [tuple(p) for p in links.crowd_pairs(shared, none, codes, 75, 0, sets=shingles).collect()] == [(3, 4)]
 
 
+def test_a_crowd_needs_only_the_parities_of_its_sets(spark):
+    sets = {i: [*range(60), *range(1000 * i, 1000 * i + 40)] for i in range(1, 30)}
+    sets[4] = sorted({*sets[3][:95], *range(9000, 9005)})
+    shared = spark.createDataFrame([(1, i, 1, 29) for i in sets], "bucket int, item bigint, size int, members int")
+    codes = spark.createDataFrame([(i, 0, 0) for i in sets], "item bigint, code_a bigint, code_b bigint")
+    parities = links.parities(spark.createDataFrame([*sets.items()], "item bigint, shingles array<bigint>"))
+    none = spark.createDataFrame([], "item bigint, component bigint")
+    assert [tuple(p) for p in links.crowd_pairs(shared, none, codes, 75, 0, sets=parities).collect()] == [(3, 4)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 3), (None, 5)], "a bigint, b bigint")
     got = {r.item: r.component for r in links.connected_components(chain).collect()}
