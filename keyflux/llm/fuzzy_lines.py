@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from keyflux.llm.hashing import mix, multipliers, slot_minima, small_batches
 from keyflux.llm.links import (
     PARITY_SCHEMA,
+    SMALL_BUCKET,
     bucket_pairs,
     connected_components,
-    crowd_pairs,
+    join_crowds,
     list_column,
     parity_rows,
     shared_entries,
-    similar_crowd_pairs,
 )
 from keyflux.llm.near_duplicates import slot_codes
 from keyflux.session import materialize
@@ -163,11 +163,11 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     lines = materialize(keyed.select("doc_id", "row_key", "text").mapInArrow(
         _line_rows, "doc_id bigint, row_key bigint, line_no int, line bigint, bands array<bigint>, "
                     "codes array<bigint>"), "fuzzy-lines")
-    # Dealt out once, the entries serve their own reduction to distinct lines, the count of each bucket and the join with it.
+    # Dealt out once, the entries serve both the search for shared buckets and the join with them.
     entries = lines.select(F.col("line").alias("item"), F.lit(1).alias("size"), F.explode("bands").alias("bucket")).repartition(
-        "bucket").distinct()
+        "bucket")
     shared = shared_entries(entries)
-    # One hub will do, since crowd_pairs finds what it misses.
+    # One hub will do, since join_crowds finds what it misses.
     pairs = materialize(bucket_pairs(shared, hubs_per_step=1), "fuzzy-lines")
 
     # Joins with texts are merge joins at every size, so that a small run shows what a large one costs.
@@ -183,18 +183,18 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("in_a")), "a").join(
         texts.select(F.col("item").alias("b"), F.col("text").alias("in_b")), "b").where(
         _resemble(percent)("in_a", "in_b")).select("a", "b")
-    linked = materialize(links, "fuzzy-lines")
 
-    # Lines of a crowd that its hub did not link are held against the whole crowd; all of these have their texts ready.
+    # Lines of a crowd that its hub did not link are held against the crowd; all of these have their texts ready.
+    crowd = materialize(shared.where(F.col("members") > SMALL_BUCKET).select("item").distinct(), "fuzzy-lines")
     codes = lines.where("size(codes) > 0").select(
-        F.col("line").alias("item"), F.col("codes")[0].alias("code_a"), F.col("codes")[1].alias("code_b")).distinct()
-    crowded = materialize(crowd_pairs(shared, connected_components(linked), codes, percent, MOST_APART,
-                                      sets=texts.mapInArrow(_run_parities, PARITY_SCHEMA)), "fuzzy-lines")
+        F.col("line").alias("item"), F.col("codes")[0].alias("code_a"), F.col("codes")[1].alias("code_b")).join(
+        crowd, "item", "left_semi").distinct()
+    parities = texts.join(crowd, "item", "left_semi").mapInArrow(_run_parities, PARITY_SCHEMA)
     # Texts are chosen before they become sets, which take eight times the space.
-    late_ends = crowded.select(F.col("a").alias("item")).union(crowded.select("b")).distinct()
-    late = similar_crowd_pairs(crowded, texts.join(late_ends, "item", "left_semi").mapInArrow(
-        _run_sets, "item bigint, shingles array<bigint>"), percent)
-    groups = connected_components(linked.union(late))
+    groups = join_crowds(
+        shared, materialize(connected_components(links), "fuzzy-lines"), materialize(codes, "fuzzy-lines"),
+        materialize(parities, "fuzzy-lines"), lambda ends: texts.join(ends, "item", "left_semi").mapInArrow(
+            _run_sets, "item bigint, shingles array<bigint>"), percent, MOST_APART)
 
     placed = lines.select("doc_id", "row_key", "line_no", "line").join(
         groups.withColumnRenamed("item", "line"), "line", "left").select(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflux.llm.hashing import mix, small_batches
@@ -17,6 +17,8 @@ from keyflux.session import materialize
 SMALL_BUCKET = 16
 HUBS = 3
 BLOCK = 4096
+# A crowd is first compared with a part of at most this many members, then with parts this many times as large.
+FIRST_PART, PART_GROWTH = 128, 16
 CELL_SHINGLES, CELL_PAIRS = 1 << 20, 1 << 16
 # Sizes of one step differ by up to an eighth; those of similar sets lie within three steps.
 STEPS, NEAR_STEPS = 8, 3
@@ -25,15 +27,15 @@ PARITY_SCHEMA = "item bigint, n bigint, parity array<bigint>"
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:
-    """The rows ``(bucket, item, size)`` whose bucket holds several items, with its count of ``members``.
+    """The distinct rows ``(bucket, item, size)`` whose bucket holds several items, with its count of ``members``.
 
     Rows with a null bucket or item are left out.
     """
     entries = entries.select("bucket", "item", "size").dropna()
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("item").alias("lo"),
-                                          F.max("item").alias("hi")).where("lo < hi").select("bucket", "members")
-    # Few buckets are shared, so their counts fit a hash table and the entries need no sort.
-    return materialize(entries.join(sizes.hint("shuffle_hash"), "bucket"), "shared-buckets")
+    several = entries.groupBy("bucket").agg(F.min("item").alias("lo"), F.max("item").alias("hi")).where("lo < hi").select("bucket")
+    # Few buckets are shared, so they fit a hash table; only their entries are made distinct and sorted.
+    return materialize(entries.join(several.hint("shuffle_hash"), "bucket").distinct().withColumn(
+        "members", F.count("*").over(Window.partitionBy("bucket"))), "shared-buckets")
 
 
 def bucket_pairs(shared: DataFrame, small: int = SMALL_BUCKET, hubs_per_step: int = HUBS) -> DataFrame:
@@ -44,7 +46,7 @@ def bucket_pairs(shared: DataFrame, small: int = SMALL_BUCKET, hubs_per_step: in
     sizes.  A hub is the member that lies in most large buckets: for a crowd of
     edited copies, the copy closest to what they share.  The number of pairs thus
     grows with the entries, not with the square of a crowd.  Similar items that no
-    hub brings together are left to :func:`crowd_pairs`.
+    hub brings together are left to :func:`join_crowds`.
     """
     few = shared.where(F.col("members") <= small)
     pairs = few.select("bucket", F.col("item").alias("a")).join(
@@ -93,7 +95,7 @@ def parities(sets: DataFrame) -> DataFrame:
 
 
 def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent: int, apart: int,
-                small: int = SMALL_BUCKET, sets: DataFrame | None = None) -> DataFrame:
+                small: int = SMALL_BUCKET, sets: DataFrame | None = None, part: int = 1) -> DataFrame:
     """Pairs ``(a, b)`` in buckets of more than ``small`` items that ``groups`` leaves in different components.
 
     ``groups`` has ``item, component`` for linked items; ``codes`` has ``item`` and a signature of 32 four-bit
@@ -101,7 +103,8 @@ def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent:
     all items of other components.  Pairs stay whose sizes allow an overlap of ``percent`` and whose signatures
     differ in at most ``apart`` slots.  With ``sets`` (``item, shingles``, or their parities) pairs must also have
     :func:`parities` that allow the overlap: this loses no similar pair and drops nearly all others, of which a large crowd has very many.
-    A large bucket is dealt out in blocks of about ``BLOCK`` items.
+    A large bucket is dealt out in blocks of about ``BLOCK`` items.  With ``part`` above 1 the items are held against
+    one in ``part`` of the others only.
     """
     crowd = shared.where(F.col("members") > small).join(groups, "item", "left").withColumn(
         "component", F.coalesce("component", "item"))
@@ -119,9 +122,10 @@ def crowd_pairs(shared: DataFrame, groups: DataFrame, codes: DataFrame, percent:
         differing = " + ".join(f"bit_count(r.p{i} ^ w.p{i})" for i in range(PARITY_WORDS))
         alike += (f" and 100 * least(r.n, w.n) >= {percent} * greatest(r.n, w.n)"
                   f" and {100 + percent} * ({differing}) <= {100 - percent} * (r.n + w.n)")
-    mixed = mixed.join(codes, "item").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+    mixed = mixed.join(codes, "item").withColumn("blocks", F.ceil(F.col("members") / (BLOCK * part)))
     rest = mixed.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    whole = mixed.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
+    whole = mixed.where(F.pmod(F.xxhash64("item", F.lit(part)), F.lit(part)) == 0).withColumn(
+        "block", F.pmod(F.xxhash64("item"), F.col("blocks")))
     return rest.alias("r").join(whole.alias("w"), ["bucket", "block"]).where(
         "r.component <> w.component and (w.component = w.main or r.item < w.item)").where(alike).select(
         F.least("r.item", "w.item").alias("a"), F.greatest("r.item", "w.item").alias("b")).distinct()
@@ -185,6 +189,36 @@ def similar_crowd_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> Data
         _overlaps(percent), "a bigint, b bigint")
 
 
+def join_crowds(shared: DataFrame, groups: DataFrame, codes: DataFrame, parities: DataFrame,
+                sets_of: Callable[[DataFrame], DataFrame], percent: int, apart: int) -> DataFrame:
+    """``groups`` (``item, component``) after all similar items of large buckets are linked too.
+
+    An item that resembles many of a crowd needs a link to one of them only.  So :func:`crowd_pairs` first holds the items
+    that are left over against a small part of their crowd, and those that find no link there against ever larger parts, at last
+    the whole.  The similar pairs thus grow with the items left over, not with the square of a crowd, and no link
+    between components is lost.  ``sets_of`` gives the sets (``item, shingles``) of the items it is given.
+    """
+    largest, part = shared.agg(F.max("members")).first()[0] or 0, 1
+    while largest > FIRST_PART * part:
+        part *= PART_GROWTH
+    while part:
+        pairs = materialize(crowd_pairs(shared, groups, codes, percent, apart, sets=parities, part=part), "crowd-pairs")
+        ends = pairs.select(F.col("a").alias("item")).union(pairs.select("b")).distinct()
+        groups = materialize(merge_components(groups, similar_crowd_pairs(pairs, sets_of(ends), percent)), "crowd-groups")
+        part //= PART_GROWTH
+    return groups
+
+
+def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (``item, component``) of ``groups`` after more ``links`` (``a, b``) between any items."""
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("item").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+    merged = connected_components(links.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
+    moved = groups.join(merged.select(F.col("item").alias("component"), F.col("component").alias("merged")), "component", "left")
+    return moved.select("item", F.coalesce("merged", "component").alias("component")).union(
+        merged.join(groups, "item", "left_anti").select("item", "component"))
+
+
 def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """The component of every linked item: rows ``(item, component)`` from links ``(a, b)``.
 

@@ -24,11 +24,10 @@ from keyflux.llm.links import (
     PARITY_SCHEMA,
     bucket_pairs,
     connected_components,
-    crowd_pairs,
+    join_crowds,
     list_column,
     parity_column,
     shared_entries,
-    similar_crowd_pairs,
     similar_pairs,
 )
 from keyflux.session import materialize
@@ -108,7 +107,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     entries = signed.join(classes, content).where("doc_id = class_id").select(
         F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     shared = shared_entries(entries)
-    # One hub for each size will do, since crowd_pairs finds what it misses.
+    # One hub for each size will do, since join_crowds finds what it misses.
     pairs = materialize(bucket_pairs(shared, hubs_per_step=1), "near-duplicates")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -121,18 +120,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a <> b").select("a", "b")
     groups = materialize(connected_components(links.union(ties)), "near-duplicates")
 
-    # Members of crowds that their hubs did not link are held against the whole crowd; all of these have their sets ready.
+    # Members of crowds that their hubs did not link are held against the crowd; all of these have their sets ready.
     codes = filled.select(F.col("doc_id").alias("item"), "code_a", "code_b").distinct()
-    late = similar_crowd_pairs(
-        materialize(crowd_pairs(shared, groups, codes, percent, MOST_APART, sets=parities), "near-duplicates"), sets, percent)
-    for end in ("a", "b"):
-        late = late.join(groups.select(F.col("item").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
-    merged = connected_components(late.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
-
-    reached = F.coalesce("component", "class_id")
-    placed = classes.join(groups, F.col("class_id") == F.col("item"), "left").select(*content, reached.alias("reached")).join(
-        merged.select(F.col("item").alias("reached"), F.col("component").alias("merged")), "reached", "left").select(
-        *content, F.coalesce("merged", "reached").alias("reached"))
+    groups = join_crowds(shared, groups, codes, parities, lambda ends: sets, percent, MOST_APART)
+
+    placed = classes.join(groups, F.col("class_id") == F.col("item"), "left").select(
+        *content, F.coalesce("component", "class_id").alias("reached"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("reached", "doc_id"))
     return signed.select("doc_id", *content).join(placed, content, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),

@@ -134,6 +134,30 @@ def test_a_crowd_needs_only_the_parities_of_its_sets(spark):
     assert [tuple(p) for p in links.crowd_pairs(shared, none, codes, 75, 0, sets=parities).collect()] == [(3, 4)]
 
 
+def test_a_crowd_of_similar_members_is_joined_without_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(links, "FIRST_PART", 8)
+    monkeypatch.setattr(links, "PART_GROWTH", 4)
+    compared, every = [], links.crowd_pairs
+    monkeypatch.setattr(links, "crowd_pairs", lambda *a, **k: compared.append(every(*a, **k)) or compared[-1])
+    # All but the last two resemble one another; half of them are linked already.  The last two resemble only each other.
+    sets = {i: [*range(40), 1000 + i] for i in range(298)} | {i: [*range(500, 540), i] for i in (298, 299)}
+    shared = spark.createDataFrame([(1, i, 41, 300) for i in sets], "bucket int, item bigint, size int, members int")
+    codes = spark.createDataFrame([(i, 0, 0) for i in sets], "item bigint, code_a bigint, code_b bigint")
+    shingles = spark.createDataFrame([*sets.items()], "item bigint, shingles array<bigint>")
+    groups = spark.createDataFrame([(i, 0) for i in range(150)], "item bigint, component bigint")
+    joined = links.join_crowds(shared, groups, codes, links.parities(shingles), lambda ends: shingles, 75, 0)
+    assert {tuple(r) for r in joined.collect()} == {(i, 0) for i in range(298)} | {(298, 298), (299, 298)}
+    # All pairs between components would be 33,227.
+    assert len(compared) > 1 and sum(pairs.count() for pairs in compared) < 10 * len(sets)
+
+
+def test_entries_of_shared_buckets_are_counted_once(spark):
+    entries = spark.createDataFrame([(1, 5, 2), (1, 5, 2), (1, 6, 2), (2, 7, 2), (2, 7, 2), (None, 7, 2), (3, None, 2)],
+                                    "bucket int, item bigint, size int")
+    got = links.shared_entries(entries).select("bucket", "item", "size", "members").collect()
+    assert sorted(map(tuple, got)) == [(1, 5, 2, 2), (1, 6, 2, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 3), (None, 5)], "a bigint, b bigint")
     got = {r.item: r.component for r in links.connected_components(chain).collect()}
