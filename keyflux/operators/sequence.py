Find user view sessions in slots of time, with one read of the views

Symptom: user_view_sessions wrote 639 MB of shuffle for 3.3 million views (60 MB of Parquet) and read the table three times.
Evidence: both scans cut users by the hour, which left nearly as many pieces as visits; rows and pieces were shuffled and joined twice, and shuffled again to form the visits.
Fix: combine views by user and slot of half an hour first, as views in one slot always share a visit, then scan each user's slots whole (width=None in with_previous and running). A user has at most one row for each slot of time, however many views.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 510 s, shuffle 6.71 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.62 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 419 -> 403 MB; at 6 GB of input CPU 4537 -> 2165 s, shuffle 40.46 -> 13.96 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 3.71 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 949 -> 461 s, shuffle 6.00 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.56 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 554 -> 436 MB.

@@ -16,6 +16,9 @@ consecutive arrivals, whatever the key.
 4. The offsets join back on ``(key, bucket)``; the row side is already
    partitioned on those columns, so only the small side moves.
 
+Where every key is known to have few rows, whatever the size of the table, ``width=None``
+scans each key whole: one shuffle by key, one read of the input and no pieces to join.
+
 On a stream each micro-batch is scanned like a table, and the totals of earlier
 micro-batches enter as one more piece before all others (``before``).
 
@@ -54,6 +57,14 @@ def order_bucket(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
+def _present(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Rows with a non-null key and order."""
+    present = F.col(order[0]).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.filter(present)
+
+
 def _partitioned(df: DataFrame, keys: list[str], order: list[str], width: int) -> DataFrame:
     """Rows with a non-null key and order, tagged with their bucket.
 
@@ -62,14 +73,11 @@ def _partitioned(df: DataFrame, keys: list[str], order: list[str], width: int) -
     piece totals, which combine map-side before their small shuffle.  Jobs
     whose input is costly to compute write it out first.
     """
-    present = F.col(order[0]).isNotNull()
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return df.filter(present).withColumn(BUCKET, order_bucket(order[0], width))
+    return _present(df, keys, order).withColumn(BUCKET, order_bucket(order[0], width))
 
 
 def _local_window(keys, order, exclusive):
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(o) for o in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(o) for o in order])
     if exclusive:
         return w.rangeBetween(Window.unboundedPreceding, -1)
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,7 +107,7 @@ def totals_after(df: DataFrame, keys: list[str], order: list[str], measures: lis
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure],
-            width: int = DEFAULT_BUCKET_WIDTH, exclusive: bool = False, totals: list[str] = (),
+            width: int | None = DEFAULT_BUCKET_WIDTH, exclusive: bool = False, totals: list[str] = (),
             before: DataFrame | None = None) -> DataFrame:
     """Add one column per measure holding its value over the key's rows up to this one.
 
@@ -108,18 +116,24 @@ def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Mea
     smaller (single, integer) order value instead of rows up to and
     including this one.  Names in ``totals`` also get ``<name>_total``,
     the measure over all of the key's rows.  ``before`` holds totals of earlier rows
-    (:func:`totals_after`), on which the measures go on.
+    (:func:`totals_after`), on which the measures go on; it needs a ``width``.
     """
     for m in measures:
         if m.kind not in _PIECE_AGG:
             raise ValueError(f"unknown measure kind {m.kind!r}")
+    w_all = Window.partitionBy(*keys)
+    if width is None:
+        w = _local_window(keys, order, exclusive)
+        return _present(df, keys, order).select(
+            *df.columns,
+            *[_combine(m.kind, _PIECE_AGG[m.kind](m.expr).over(w), F.lit(None)).alias(m.name) for m in measures],
+            *[_PIECE_AGG[m.kind](m.expr).over(w_all).alias(f"{m.name}_total") for m in measures if m.name in totals])
     staged = _partitioned(df, keys, order, width)
-    w_local = _local_window(keys, order, exclusive)
+    w_local = _local_window([*keys, BUCKET], order, exclusive)
     local = staged.select(
         "*", *[_PIECE_AGG[m.kind](m.expr).over(w_local).alias(f"_kf_l_{m.name}") for m in measures])
     pieces = _pieces(staged, keys, measures, before)
     w_before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
     offsets = pieces.select(
         *keys, BUCKET,
         *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_before).alias(f"_kf_o_{m.name}") for m in measures],
@@ -143,10 +157,12 @@ def with_position(df: DataFrame, keys: list[str], order: list[str], name: str =
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str], name: str = "prev",
-                  width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                  width: int | None = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``name``: a struct of ``cols`` from the key's previous row in ``order``, null for the first row."""
-    staged = _partitioned(df, keys, order, width)
     row = F.struct(*[F.col(c) for c in cols])
+    if width is None:
+        return _present(df, keys, order).withColumn(name, F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
+    staged = _partitioned(df, keys, order, width)
     w_local = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(o) for o in order])
     local = staged.select("*", F.lag(row).over(w_local).alias("_kf_lag"))
     pieces = staged.groupBy(*keys, BUCKET).agg(

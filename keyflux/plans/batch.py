@@ -444,20 +444,22 @@ def worker_tagged_readings(spark: SparkSession, folder: str) -> DataFrame:
 def user_view_sessions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Each user's visits: runs of views with no silence above ``gap_ms`` between them, by event time.
 
-    Both scans cut a user's views by the hour, so a busy user is spread over many tasks.
+    Views at most a gap apart belong to one visit, so they are first combined by slots of time of that length.  Even the
+    busiest user has at most one row for each slot, so both scans and the visits share one shuffle by user.
     """
-    hour = 3_600_000
     order = ["event_ms", "view_id"]
     views = read_table(spark, folder, "page_views").select("user_name", "url", *order).where("user_name is not null")
-    timed = with_previous(views, ["user_name"], order, ["event_ms"], "before", hour)
-    follows = F.when(F.col("event_ms") - F.col("before.event_ms") <= gap_ms, F.lit(1)).otherwise(F.lit(0))
-    # A repeated view comes after the copy that starts the visit.
-    visits = running(timed.withColumn("follows", follows), ["user_name"], [*order, "follows"],
-                     [Measure("visit", "sum", 1 - F.col("follows"))], hour)
     place = F.struct(*order)
+    slots = views.groupBy("user_name", F.floor(F.col("event_ms") / (gap_ms + 1)).alias("slot")).agg(
+        F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), F.count("*").alias("views"),
+        F.min_by("url", place).alias("entry_url"), F.max_by("url", place).alias("exit_url"))
+    timed = with_previous(slots, ["user_name"], ["slot"], ["last_ms"], "before", width=None)
+    starts = F.when(F.col("first_ms") - F.col("before.last_ms") <= gap_ms, F.lit(0)).otherwise(F.lit(1))
+    visits = running(timed, ["user_name"], ["slot"], [Measure("visit", "sum", starts)], width=None)
     return visits.groupBy("user_name", "visit").agg(
-        F.timestamp_millis(F.min("event_ms")).alias("session_start"), F.timestamp_millis(F.max("event_ms")).alias("session_end"),
-        F.count("*").alias("views"), F.min_by("url", place).alias("entry_url"), F.max_by("url", place).alias("exit_url")).drop("visit")
+        F.timestamp_millis(F.min("first_ms")).alias("session_start"), F.timestamp_millis(F.max("last_ms")).alias("session_end"),
+        F.sum("views").alias("views"), F.min_by("entry_url", "slot").alias("entry_url"),
+        F.max_by("exit_url", "slot").alias("exit_url")).drop("visit")
 
 
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

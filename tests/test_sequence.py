@@ -33,7 +33,7 @@ def rows():
     return make_rows()
 
 
-@pytest.mark.parametrize("width", [1, 3, 17, 1 << 20])
+@pytest.mark.parametrize("width", [1, 3, 17, 1 << 20, None])
 def test_running_measures_match_whole_key_scan(spark, rows, width):
     df = spark.createDataFrame(rows)
     out = running(df, ["k"], ["o"], [Measure("n", "count"), Measure("s", "sum", F.col("v")),
@@ -54,7 +54,7 @@ def test_running_measures_match_whole_key_scan(spark, rows, width):
         assert got.groupby(["k", "o"])[c].apply(sorted).tolist() == exp.groupby(["k", "o"])[c].apply(sorted).tolist()
 
 
-@pytest.mark.parametrize("width", [2, 9, 1 << 20])
+@pytest.mark.parametrize("width", [2, 9, 1 << 20, None])
 def test_previous_row_crosses_pieces(spark, rows, width):
     uniq = rows.drop_duplicates("o")
     out = with_previous(spark.createDataFrame(uniq), ["k"], ["o"], ["o", "v"], "prev", width).toPandas()
