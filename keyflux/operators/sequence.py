@@ -39,6 +39,8 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 BUCKET = "_kf_bucket"
 # Comes before the bucket of any order value.
 FIRST_BUCKET = -(2 ** 63)
+# The last bucket in which the key has rows.
+LAST_BUCKET = "_kf_last_bucket"
 
 _PIECE_AGG = {"count": lambda e: F.count(F.lit(1)), "sum": F.sum, "max": F.max, "min": F.min}
 _ACROSS = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
@@ -99,31 +101,50 @@ def _pieces(staged: DataFrame, keys: list[str], measures: list[Measure], before:
         *keys, F.lit(FIRST_BUCKET).alias(BUCKET), *[F.col(m.name).alias(f"_kf_p_{m.name}") for m in measures]))
 
 
-def totals_after(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure],
-                 before: DataFrame | None = None) -> DataFrame:
-    """Totals of every key over ``df`` and ``before``, in a column for each measure, to pass on as the next ``before``."""
-    pieces = _pieces(_partitioned(df, keys, order, DEFAULT_BUCKET_WIDTH), keys, measures, before)
-    return pieces.groupBy(*keys).agg(*[_ACROSS[m.kind](f"_kf_p_{m.name}").alias(m.name) for m in measures])
+def piece_offsets(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure], width: int,
+                  totals: list[str] = (), before: DataFrame | None = None) -> DataFrame:
+    """One row for each key and bucket with the measures over all earlier pieces of the key.
+
+    Names in ``totals`` also get ``<name>_total``, the measure over all pieces.  ``before`` holds totals of earlier rows
+    (:func:`totals_after`), on which the measures go on.
+    """
+    pieces = _pieces(_partitioned(df, keys, order, width), keys, measures, before)
+    w_before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*keys)
+    return pieces.select(
+        *keys, BUCKET,
+        *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_before).alias(f"_kf_o_{m.name}") for m in measures],
+        *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_all).alias(f"{m.name}_total")
+          for m in measures if m.name in totals],
+        F.max(BUCKET).over(w_all).alias(LAST_BUCKET))
+
+
+def totals_after(offsets: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
+    """Totals of every key in ``offsets``, in a column for each measure, to pass on as the next ``before``.
+
+    ``offsets`` are :func:`piece_offsets` with the totals of all measures.
+    """
+    return offsets.filter(F.col(BUCKET) == F.col(LAST_BUCKET)).select(
+        *keys, *[F.col(f"{m.name}_total").alias(m.name) for m in measures])
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Measure],
             width: int | None = DEFAULT_BUCKET_WIDTH, exclusive: bool = False, totals: list[str] = (),
-            before: DataFrame | None = None) -> DataFrame:
+            offsets: DataFrame | None = None) -> DataFrame:
     """Add one column per measure holding its value over the key's rows up to this one.
 
     ``order`` lists the columns that order rows within a key; the first is
     bucketed.  With ``exclusive`` the frame holds rows with a strictly
     smaller (single, integer) order value instead of rows up to and
     including this one.  Names in ``totals`` also get ``<name>_total``,
-    the measure over all of the key's rows.  ``before`` holds totals of earlier rows
-    (:func:`totals_after`), on which the measures go on; it needs a ``width``.
+    the measure over all of the key's rows.  ``offsets`` are the :func:`piece_offsets` of
+    the same rows and ``width``, for a caller that has them already.
     """
     for m in measures:
         if m.kind not in _PIECE_AGG:
             raise ValueError(f"unknown measure kind {m.kind!r}")
-    w_all = Window.partitionBy(*keys)
     if width is None:
-        w = _local_window(keys, order, exclusive)
+        w, w_all = _local_window(keys, order, exclusive), Window.partitionBy(*keys)
         return _present(df, keys, order).select(
             *df.columns,
             *[_combine(m.kind, _PIECE_AGG[m.kind](m.expr).over(w), F.lit(None)).alias(m.name) for m in measures],
@@ -132,13 +153,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], measures: list[Mea
     w_local = _local_window([*keys, BUCKET], order, exclusive)
     local = staged.select(
         "*", *[_PIECE_AGG[m.kind](m.expr).over(w_local).alias(f"_kf_l_{m.name}") for m in measures])
-    pieces = _pieces(staged, keys, measures, before)
-    w_before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
-        *keys, BUCKET,
-        *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_before).alias(f"_kf_o_{m.name}") for m in measures],
-        *[_ACROSS[m.kind](f"_kf_p_{m.name}").over(w_all).alias(f"{m.name}_total")
-          for m in measures if m.name in totals])
+    if offsets is None:
+        offsets = piece_offsets(df, keys, order, measures, width, totals)
     joined = local.join(offsets, on=[*keys, BUCKET], how="inner")
     out = joined.select(
         *[c for c in df.columns],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflux.operators.sequence import Measure, running, totals_after
+from keyflux.operators.sequence import FIRST_BUCKET, LAST_BUCKET, Measure, piece_offsets, running, totals_after
 
 # After so many micro-batches the totals of all keys are written together.
 FULL_EVERY = 10
@@ -24,11 +24,13 @@ class CarriedTotals:
 
     It reads only what earlier micro-batches wrote and :meth:`save` replaces what this one wrote, so a replayed micro-batch
     gives the same rows and totals again.  Folders of ``path`` older than the last full one are no longer read.
+    The rows and the new totals come from the same pieces, which are kept until :meth:`release`.
     """
 
     def __init__(self, path: str, batch_id: int, width: int = PIECE_WIDTH):
         self.path, self.batch_id, self.width = path, batch_id, width
         self.after: DataFrame | None = None
+        self.kept: list[DataFrame] = []
 
     def _before(self, df: DataFrame, keys: list[str]) -> DataFrame | None:
         if self.batch_id == 0:
@@ -41,16 +43,29 @@ class CarriedTotals:
         return latest.select(*keys, "t.*")
 
     def __call__(self, df: DataFrame, keys: list[str], order: list[str], measures: list[Measure], width: int) -> DataFrame:
-        before = self._before(df, keys)
-        self.after = totals_after(df, keys, order, measures, before)
-        if self.batch_id % FULL_EVERY:
-            self.after = self.after.join(df.select(*keys).distinct(), keys, "left_semi")
-        return running(df, keys, order, measures, min(width, self.width), before=before)
+        width = min(width, self.width)
+        offsets = piece_offsets(df, keys, order, measures, width, [m.name for m in measures], self._before(df, keys))
+        if self.batch_id % FULL_EVERY:  # only keys with rows in this micro-batch
+            offsets = offsets.filter(F.col(LAST_BUCKET) > FIRST_BUCKET)
+        offsets = self.keep(offsets)
+        self.after = totals_after(offsets, keys, measures)
+        return running(df, keys, order, measures, width, offsets=offsets)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed once for everything that this micro-batch writes from them."""
+        self.kept.append(rows.persist())
+        return self.kept[-1]
+
+    def release(self) -> None:
+        """Free what was kept."""
+        while self.kept:
+            self.kept.pop().unpersist()
 
     def save(self) -> None:
         """Write the totals after this micro-batch."""
         kind = "changed" if self.batch_id % FULL_EVERY else "full"
-        self.after.withColumn("saved_by", F.lit(self.batch_id)).write.mode("overwrite").parquet(
+        # Few files, whatever the number of partitions that the pieces lie in.
+        self.after.withColumn("saved_by", F.lit(self.batch_id)).hint("rebalance").write.mode("overwrite").parquet(
             f"{self.path}/{kind}/{self.batch_id}")
 
 

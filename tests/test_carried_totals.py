@@ -52,6 +52,23 @@ def test_many_micro_batches_equal_one_table(spark, tmp_path, monkeypatch):
     assert (sorted(counts), sorted(means), sorted(best)) == want
 
 
+def steps_above_kept_rows(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
+def test_new_totals_come_from_the_pieces_of_the_scan(spark, tmp_path):
+    batch = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (None, "c"), (4, None)], "i bigint, k string")
+    for batch_id in (0, 1):
+        scan = CarriedTotals(str(tmp_path), batch_id)
+        part = batch.filter("k = 'a' or i is null") if batch_id else batch
+        running_count(part, "k", "i", scan=scan).collect()
+        steps = steps_above_kept_rows(scan.after)
+        assert "InMemoryTableScan" in steps and "Exchange" not in steps and "Join" not in steps
+        assert sorted(map(tuple, scan.after.collect())) == ([("a", 4)] if batch_id else [("a", 2), ("b", 1)])
+        scan.save()
+        scan.release()
+
+
 def test_a_hot_key_is_scanned_in_pieces(spark, tmp_path):
     batch = spark.range(1_000).select(F.col("id").alias("i"), F.lit("hot").alias("k"))
     scan = CarriedTotals(str(tmp_path), 0, width=100)
