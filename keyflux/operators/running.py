Number the views of a micro-batch once for full chunks and waiting rows

Symptom: buffered_chunk_writer_restart wrote 762 MB of shuffle for 3.3 million views (60 MB of Parquet).
Evidence: writing the full chunks and writing the rows that wait were two jobs that each numbered all views of the micro-batch, and each shuffled all views again to count the rows of every chunk.
Fix: a chunk is full once its user has had as many views as its last place, and the numbering already knows that total, so no rows are shuffled to count. The numbered rows are kept while both outputs are written. Only waiting rows, fewer than a chunk for each user, are joined with the totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1343 -> 962 s, shuffle 7.31 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 16.44 -> 10.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 122 MB; at 6 GB of input CPU 5192 -> 4167 s, shuffle 43.66 -> 12.55 GB, spill 2.91 -> 1.13 GB, read 75.05 -> 62.07 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1103 -> 1013 s, shuffle 6.68 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 15.94 -> 9.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 176 -> 120 MB.

@@ -15,9 +15,13 @@ from keyflux.operators.sequence import DEFAULT_BUCKET_WIDTH, Measure, running
 
 
 def running_count(df: DataFrame, key: str, order: str | list[str], name: str = "n",
-                  width: int = DEFAULT_BUCKET_WIDTH, scan=running) -> DataFrame:
-    """Add ``name``: how many rows the key has had so far, this one included (1, 2, ...)."""
-    return scan(df, [key], [order] if isinstance(order, str) else order, [Measure(name, "count")], width)
+                  width: int = DEFAULT_BUCKET_WIDTH, scan=running, total: bool = False) -> DataFrame:
+    """Add ``name``: how many rows the key has had so far, this one included (1, 2, ...).
+
+    With ``total`` also add ``<name>_total``, the number of all its rows.
+    """
+    return scan(df, [key], [order] if isinstance(order, str) else order, [Measure(name, "count")], width,
+                totals=[name] if total else [])
 
 
 def running_max_latest(df: DataFrame, key: str, value: str, order: str, name: str = "max_value",

@@ -294,16 +294,19 @@ def chunk_writer(views: DataFrame, out: str, checkpoint: str, threshold: int = 1
                  trigger: dict | None = None) -> StreamingQuery:
     """Write each user's views in chunks of exactly ``threshold``; the rows of a short tail wait until their chunk is full.
 
-    A chunk is never written twice or in part.
+    A chunk is never written twice or in part.  It is full once its user has had as many views as its last place.
     """
     v = views.filter(F.col("user_name").isNotNull()).select("user_name", "view_id", "url", "event_ms")
-    chunk = Window.partitionBy("user_name", "chunk_no")
+    full = F.coalesce(F.col("pos_total") >= (F.col("chunk_no") + 1) * threshold, F.lit(False))
 
     def step(batch: DataFrame, scan: CarriedTotals, waiting: CarriedRows) -> tuple[DataFrame, DataFrame]:
-        placed = running_count(batch, "user_name", "view_id", "pos", scan=scan).select(
-            "user_name", "pos", F.floor((F.col("pos") - 1) / threshold).cast("bigint").alias("chunk_no"), "view_id", "url", "event_ms")
-        rows = waiting.added_to(placed).withColumn("_c", F.count(F.lit(1)).over(chunk))
-        return rows.filter(F.col("_c") == threshold).drop("_c"), rows.filter(F.col("_c") < threshold).drop("_c")
+        placed = running_count(batch, "user_name", "view_id", "pos", scan=scan, total=True).select(
+            "user_name", "pos", F.floor((F.col("pos") - 1) / threshold).cast("bigint").alias("chunk_no"), "view_id", "url", "event_ms",
+            "pos_total")
+        totals = scan.after.select("user_name", F.col("pos").alias("pos_total"))
+        rows = waiting.added_to(placed, lambda earlier: earlier.drop("pos_total").join(totals, "user_name", "left"))
+        rows = scan.keep(rows.withColumn("_full", full).drop("pos_total"))
+        return rows.filter("_full").drop("_full"), rows.filter("not _full").drop("_full")
 
     return _start_carrying(v, step, out, checkpoint, trigger)
 

@@ -8,6 +8,8 @@ micro-batch changed, and every few micro-batches the totals of all keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,15 @@ class CarriedTotals:
         latest = saved.groupBy(*keys).agg(F.max_by(F.struct(*names), "saved_by").alias("t"))
         return latest.select(*keys, "t.*")
 
-    def __call__(self, df: DataFrame, keys: list[str], order: list[str], measures: list[Measure], width: int) -> DataFrame:
+    def __call__(self, df: DataFrame, keys: list[str], order: list[str], measures: list[Measure], width: int,
+                 totals: list[str] = ()) -> DataFrame:
         width = min(width, self.width)
         offsets = piece_offsets(df, keys, order, measures, width, [m.name for m in measures], self._before(df, keys))
         if self.batch_id % FULL_EVERY:  # only keys with rows in this micro-batch
             offsets = offsets.filter(F.col(LAST_BUCKET) > FIRST_BUCKET)
         offsets = self.keep(offsets)
         self.after = totals_after(offsets, keys, measures)
-        return running(df, keys, order, measures, width, offsets=offsets)
+        return running(df, keys, order, measures, width, totals=totals, offsets=offsets)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """``rows``, computed once for everything that this micro-batch writes from them."""
@@ -78,11 +81,11 @@ class CarriedRows:
     def __init__(self, path: str, batch_id: int):
         self.path, self.batch_id = path, batch_id
 
-    def added_to(self, rows: DataFrame) -> DataFrame:
-        """``rows`` and those that wait."""
+    def added_to(self, rows: DataFrame, renewed: Callable[[DataFrame], DataFrame] = lambda waiting: waiting) -> DataFrame:
+        """``rows`` and those that wait, after ``renewed`` has brought these up to date."""
         if self.batch_id == 0:
             return rows
-        return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{self.batch_id - 1}"))
+        return rows.unionByName(renewed(rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{self.batch_id - 1}")))
 
     def save(self, rows: DataFrame) -> None:
         """Let ``rows`` wait, and none but them."""

@@ -10,7 +10,8 @@ from keyflux.operators.running import cumulative_average_every, running_count, r
 from keyflux.operators.sequence import BUCKET
 from keyflux.operators.windows import count_window_min_by, sliding_count_window_min_by
 from keyflux.streaming import jobs, totals
-from keyflux.streaming.totals import CarriedTotals
+from keyflux.streaming.totals import CarriedRows, CarriedTotals
+from keyflux.tables import SCHEMAS
 
 FIELDS = ["msg_id", "reading_time", "num"]
 ROWS = "i bigint, k string, v bigint"
@@ -92,3 +93,25 @@ def test_count_windows_span_micro_batches(spark, tmp_path, name, job, batch_job)
     want = batch_job(parse_readings(spark.createDataFrame(rows, schema)))
     got = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
     assert got.count() == want.count() > 15 and got.exceptAll(want).count() == 0
+
+
+def test_chunks_fill_over_micro_batches_and_are_computed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "FULL_EVERY", 2)
+    save, plans = CarriedRows.save, []
+    monkeypatch.setattr(CarriedRows, "save", lambda self, rows: (plans.append(steps_above_kept_rows(rows)), save(self, rows)))
+    r = random.Random(5)
+    rows = [(i, r.choice(["hot", "hot", "a", "b", None]), r.choice([None, "/x"]), i * 7) for i in range(60)]
+    rows += [(i, "a", "/x", 0) for i in (60, 60, 60)] + [(70, "rare", None, None), (80, "hot", "/x", 1), (90, "rare", "/y", 2), (91, "rare", "/z", 3)]
+    # The third slice fills no chunk of the users before, who wait through it.
+    for lo, hi in ((0, 20), (20, 70), (70, 80), (80, 91), (91, 99)):
+        part = [x for x in rows if lo <= x[0] < hi]
+        spark.createDataFrame(part, SCHEMAS["page_views"]).write.mode("append").parquet(f"{tmp_path}/in")
+        jobs.chunk_writer(spark.readStream.schema(SCHEMAS["page_views"]).parquet(f"{tmp_path}/in"), f"{tmp_path}/out",
+                          f"{tmp_path}/check", 3, {"availableNow": True}).awaitTermination()
+    want = []
+    for user in ("hot", "a", "b", "rare"):
+        views = [x for x in rows if x[1] == user]
+        want += [(user, n + 1, n // 3, i, url, ms) for n, (i, _, url, ms) in enumerate(views[:len(views) // 3 * 3])]
+    got = spark.read.parquet(f"{tmp_path}/out").select("user_name", "pos", "chunk_no", "view_id", "url", "event_ms").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert len(plans) == 5 and not any("Exchange" in p or "Window" in p for p in plans)
